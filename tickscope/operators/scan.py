@@ -183,20 +183,27 @@ def number_rows(
     *,
     order: str = "ts",
     index: str = "t",
+    totals: Sequence[str] = (),
     chunk_seconds: int = DEFAULT_CHUNK_SECONDS,
 ) -> DataFrame:
     """Add ``index``: the 0-based position of each row in its ``group`` by ``order``.
 
     Rows are counted per (group, chunk) and the counts are summed across chunks, so the
     numbering never sorts a whole group in one task. ``order`` must be unique within a
-    group and increase with ``ts``.
+    group and increase with ``ts``. Also adds ``group_n``, the number of rows of the
+    group, and ``group_sum_<c>`` for each column in ``totals``, from the same summary.
     """
     df = with_chunk(df, chunk_seconds)
     local = df.withColumn("_rn", F.row_number().over(_local(group, order)) - 1)
-    counts = df.groupBy(*group, CHUNK).agg(F.count(F.lit(1)).alias("_n"))
+    counts = df.groupBy(*group, CHUNK).agg(
+        F.count(F.lit(1)).alias("_n"), *[F.sum(c).alias(f"_t_{c}") for c in totals]
+    )
+    whole = _across(group).rowsBetween(_UNB, Window.unboundedFollowing)
     offsets = counts.select(
         *group, CHUNK,
         F.coalesce(F.sum("_n").over(_across(group).rowsBetween(_UNB, -1)), F.lit(0)).alias("_off"),
+        F.sum("_n").over(whole).alias("group_n"),
+        *[F.sum(f"_t_{c}").over(whole).alias(f"group_sum_{c}") for c in totals],
     )
     return (
         local.join(offsets, [*group, CHUNK], "left")
