@@ -19,7 +19,9 @@ from tickscope.operators import profile as pf
 from tickscope.operators import response as rs
 from tickscope.operators import signing as sg
 from tickscope.operators.layout import DEFAULT_CHUNK_SECONDS
+from tickscope.session import new_work_dir
 from tickscope.sources import catalog as ct
+from tickscope.sources import store as st
 from tickscope.sources.tables import read_archive_members, read_quotes, read_trades
 
 SIGNED_COLUMNS = sg.SIGNED_COLUMNS
@@ -232,3 +234,47 @@ def tick_file_catalog(spark, tables_dir, start=ct.DEFAULT_START, end=ct.DEFAULT_
 
 def archive_type_counts(spark, tables_dir):
     return ct.archive_type_counts(read_archive_members(spark, tables_dir))
+
+
+# Saved datasets -----------------------------------------------------------------------
+
+def build_events(spark, tables_dir, out_dir: str | None = None, fmt: str = "parquet", **kw):
+    """Build the event table, save it (Parquet partitioned by ticker and session_date by
+    default) and return it read back from the saved files.
+
+    ``out_dir`` defaults to a fresh folder under the shared checkpoint folder.
+    """
+    st.check_format(fmt)
+    out_dir = out_dir or new_work_dir(spark, "events")
+    e = events(spark, tables_dir, **kw)
+    ev.require_event_columns(e)
+    st.write_events(e, out_dir, fmt)
+    return st.read_events(spark, out_dir, fmt)
+
+
+def export_events_arrow(spark, tables_dir, out_dir: str | None = None, **kw):
+    """Save the event table as Arrow IPC files (one folder per ticker); read them back."""
+    out_dir = out_dir or new_work_dir(spark, "events-arrow")
+    st.write_events_arrow(events(spark, tables_dir, **kw), out_dir)
+    return st.read_events_arrow(spark, out_dir)
+
+
+def partition_raw_ticks(spark, tables_dir, out_dir: str | None = None):
+    """Save raw trade and quote lines as two datasets partitioned by ticker and
+    year-month, and return one row per saved line read back from them."""
+    out_dir = out_dir or new_work_dir(spark, "raw-ticks")
+    trades_path, quotes_path = f"{out_dir}/trade", f"{out_dir}/bbo"
+    st.write_raw_ticks(read_trades(spark, tables_dir), trades_path)
+    st.write_raw_ticks(read_quotes(spark, tables_dir), quotes_path)
+
+    def back(path: str, kind: str, values: list[str]):
+        df = spark.read.parquet(path)
+        n_values = sum(F.col(c).isNotNull().cast("int") for c in values)
+        return df.select(
+            F.lit(kind).alias("kind"), "ticker", "year_month", "file", "seq", "ts",
+            session_date("ts").alias("session_date"), n_values.cast("int").alias("n_values"),
+        )
+
+    return back(trades_path, "trade", ["trade_price", "trade_volume"]).unionByName(
+        back(quotes_path, "bbo", ["bid_price", "bid_volume", "ask_price", "ask_volume"])
+    )
