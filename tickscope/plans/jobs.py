@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickscope.functions.timefn import serial_to_timestamp, session_date
+from tickscope.operators import detect as dt
 from tickscope.operators import events as ev
 from tickscope.operators import labels as lb
 from tickscope.operators import profile as pf
@@ -278,3 +279,105 @@ def partition_raw_ticks(spark, tables_dir, out_dir: str | None = None):
     return back(trades_path, "trade", ["trade_price", "trade_volume"]).unionByName(
         back(quotes_path, "bbo", ["bid_price", "bid_volume", "ask_price", "ask_volume"])
     )
+
+
+# Crash detection ----------------------------------------------------------------------
+
+def detection_scores(spark, tables_dir, k: int = dt.DEFAULT_K, start_time: str | None = None,
+                     with_dtw: bool = True, block_steps: int | None = None, **kw):
+    return dt.score_steps(bars(spark, tables_dir, **kw), k=k, start_time=start_time, with_dtw=with_dtw,
+                          block_steps=block_steps)
+
+
+def window_response(spark, tables_dir, k: int = dt.DEFAULT_K, start_time: str | None = None, **kw):
+    """Per step, the window's response curve y (length k, y[0] = 0)."""
+    s = dt.score_steps(bars(spark, tables_dir, **kw), k=k, start_time=start_time, with_dtw=False, curves=True)
+    return s.select("ticker", "session_date", "step", "target_ts", "y")
+
+
+def rolling_regression(spark, tables_dir, k: int = dt.DEFAULT_K, start_time: str | None = None, **kw):
+    """Per step, the step whose fit is in force, its coefficients and the predicted curve."""
+    s = dt.score_steps(bars(spark, tables_dir, **kw), k=k, start_time=start_time, with_dtw=False, curves=True)
+    return s.select("ticker", "session_date", "step", "clean", "fit_step", "beta", "yhat")
+
+
+def welch_test(spark, tables_dir, **kw):
+    s = detection_scores(spark, tables_dir, with_dtw=False, **kw)
+    return s.select("ticker", "session_date", "step", "t_stat", "t_df", "p_t")
+
+
+def rank_sum_test(spark, tables_dir, **kw):
+    s = detection_scores(spark, tables_dir, with_dtw=False, **kw)
+    return s.select("ticker", "session_date", "step", "rank_sum", "z", "p_u")
+
+
+def pvalue_score(spark, tables_dir, **kw):
+    s = detection_scores(spark, tables_dir, with_dtw=False, **kw)
+    return s.select("ticker", "session_date", "step", "p_t", "p_u", "pvalue_score")
+
+
+def stability_score(spark, tables_dir, **kw):
+    s = detection_scores(spark, tables_dir, with_dtw=False, **kw)
+    return s.select("ticker", "session_date", "step", "pvalue_score", "cv_true", "cv_pred", "cv_gap",
+                    "stability_score")
+
+
+def dtw_score(spark, tables_dir, **kw):
+    s = detection_scores(spark, tables_dir, with_dtw=True, **kw)
+    return s.select("ticker", "session_date", "step", "dtw")
+
+
+def trailing_baseline(spark, tables_dir, baseline: int = dt.DEFAULT_BASELINE, **kw):
+    """Baselines of the two scores that use one: the stability score and the DTW distance."""
+    s = detection_scores(spark, tables_dir, with_dtw=True, **kw)
+    parts = []
+    for model, col in (("three_sigma", "stability_score"), ("dtw", "dtw")):
+        b = dt.trailing_baseline(s, col, baseline)
+        parts.append(b.select(F.lit(model).alias("model"), "ticker", "session_date", "step", "target_label",
+                              F.col(col).alias("score"), "base_n", "base_mean", "base_std"))
+    return parts[0].unionByName(parts[1])
+
+
+def _trace(model: str, with_dtw: bool):
+    def job(spark, tables_dir, baseline: int = dt.DEFAULT_BASELINE, **kw):
+        s = detection_scores(spark, tables_dir, with_dtw=with_dtw, **kw)
+        return dt.detector_trace(s, model, baseline)
+    job.__name__ = f"detect_{model}"
+    job.__doc__ = f"Detector trace of the {model.replace('_', ' ')} model: one row per step."
+    return job
+
+
+detect_one_sided = _trace("one_sided", False)
+detect_two_sided = _trace("two_sided", False)
+detect_three_sigma = _trace("three_sigma", False)
+detect_dtw = _trace("dtw", True)
+
+
+def detector_evaluation(spark, tables_dir, baseline: int = dt.DEFAULT_BASELINE, **kw):
+    s = detection_scores(spark, tables_dir, with_dtw=True, **kw)
+    return dt.evaluate(dt.all_traces(s, baseline))
+
+
+def alarm_log(spark, tables_dir, k: int = dt.DEFAULT_K, start_time: str | None = None,
+              baseline: int = dt.DEFAULT_BASELINE, **kw):
+    b = bars(spark, tables_dir, **kw)
+    s = dt.score_steps(b, k=k, start_time=start_time, with_dtw=True)
+    return dt.alarm_log(s, b, k=k, start_time=start_time, baseline=baseline)
+
+
+def crash_detection(spark, tables_dir, k: int = dt.DEFAULT_K, start_time: str | None = None,
+                    baseline: int = dt.DEFAULT_BASELINE, out_dir: str | None = None, **kw):
+    """The whole detection job: labels, bars, scores, four detectors and their evaluation.
+
+    Bars, scores and traces are saved under ``out_dir`` (a fresh folder under the shared
+    checkpoint folder by default), which also cuts the lineage between the stages; the
+    evaluation per model and session is returned.
+    """
+    out_dir = out_dir or new_work_dir(spark, "crash-detection")
+    bars(spark, tables_dir, **kw).write.mode("overwrite").parquet(f"{out_dir}/bars")
+    saved_bars = spark.read.parquet(f"{out_dir}/bars")
+    dt.score_steps(saved_bars, k=k, start_time=start_time, with_dtw=True).write.mode("overwrite").parquet(
+        f"{out_dir}/scores")
+    scores = spark.read.parquet(f"{out_dir}/scores")
+    dt.all_traces(scores, baseline).write.mode("overwrite").parquet(f"{out_dir}/traces")
+    return dt.evaluate(spark.read.parquet(f"{out_dir}/traces"))
