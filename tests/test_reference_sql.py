@@ -14,7 +14,7 @@ from tickscope.plans import jobs
 from tickscope.plans.reference_sql import QUERY_SQL
 
 KEYS = {
-    "load_trades": ["ticker", "ts"], "load_quotes": ["ticker", "ts"], "build_events": ["ticker", "ts"],
+    "load_trades": ["ticker", "ts"], "load_quotes": ["ticker", "ts"], "build_events": ["ticker", "ts"], "event_table": ["ticker", "ts"],
     "export_events_arrow": ["ticker", "ts"], "prevailing_quote": ["ticker", "ts"],
     "signed_trades": ["ticker", "ts"], "lagged_quote_signs": ["ticker", "ts"],
     "fill_trade_quotes": ["ticker", "ts"], "quote_spread": ["ticker", "ts"],

@@ -378,6 +378,7 @@ QUERY_SQL = {
     "load_trades": LOAD_TRADES_SQL,
     "load_quotes": LOAD_QUOTES_SQL,
     "build_events": EVENTS_SQL,
+    "event_table": EVENTS_SQL,
     "export_events_arrow": EVENTS_SQL,
     "prevailing_quote": PREVAILING_QUOTE_SQL,
     "signed_trades": SIGNED_TRADES_SQL,
