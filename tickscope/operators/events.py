@@ -133,7 +133,7 @@ def quote_lines(
 
 def _last_in_file_order(c: str) -> Column:
     """Last non-null value of a column in file order (file name, then line)."""
-    return F.max(F.when(F.col(c).isNotNull(), F.struct("file", "seq", F.col(c).alias("v"))))["v"].alias(c)
+    return F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.struct("file", "seq"))).alias(c)
 
 
 def _trade_aggs() -> list[Column]:

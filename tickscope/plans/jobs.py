@@ -28,29 +28,45 @@ from tickscope.sources.tables import read_archive_members, read_quotes, read_tra
 SIGNED_COLUMNS = sg.SIGNED_COLUMNS
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Save a table that several branches of a job read, and cut its lineage there.
+
+    Uses a reliable checkpoint in the shared ``spark.checkpoint.dir``: each branch then
+    reads the saved rows instead of recomputing the scans and shuffles below them, the
+    hash layout of the rows is kept, and a lost executor costs a re-read, not a rerun.
+    Without a checkpoint folder the table is left lazy.
+    """
+    spark = df.sparkSession
+    if not (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()):
+        return df
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(spark.conf.get("spark.checkpoint.dir"))
+    return df.checkpoint(eager=True)
+
+
 def events(spark: SparkSession, tables_dir: str, *, tickers=None, start=None, end=None,
            chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
     """The merged event table, keeping its (ticker, session_date, chunk) layout."""
-    return ev.build_events(read_trades(spark, tables_dir), read_quotes(spark, tables_dir),
-                           tickers=tickers, start=start, end=end, chunk_seconds=chunk_seconds)
+    return materialize(ev.build_events(read_trades(spark, tables_dir), read_quotes(spark, tables_dir),
+                                       tickers=tickers, start=start, end=end, chunk_seconds=chunk_seconds))
 
 
 def signed(spark: SparkSession, tables_dir: str, **kw) -> DataFrame:
-    return sg.signed_trades(events(spark, tables_dir, **kw))
+    return materialize(sg.signed_trades(events(spark, tables_dir, **kw)))
 
 
 def lagged_signs(spark: SparkSession, tables_dir: str, **kw) -> DataFrame:
-    return sg.lagged_quote_signs(events(spark, tables_dir, **kw))
+    return materialize(sg.lagged_quote_signs(events(spark, tables_dir, **kw)))
 
 
 def labelled(spark: SparkSession, tables_dir: str, *, width_seconds: int = lb.DEFAULT_WIDTH_SECONDS,
              threshold: float = lb.DEFAULT_THRESHOLD, **kw) -> DataFrame:
-    filled = sg.fill_trade_quotes(events(spark, tables_dir, **kw))
+    filled = materialize(sg.fill_trade_quotes(events(spark, tables_dir, **kw)))
     return lb.crash_labels(filled, width_seconds=width_seconds, threshold=threshold)
 
 
 def bars(spark: SparkSession, tables_dir: str, **kw) -> DataFrame:
-    return lb.time_bars(labelled(spark, tables_dir, **kw))
+    return materialize(lb.time_bars(labelled(spark, tables_dir, **kw)))
 
 
 def first_session(spark: SparkSession, tables_dir: str) -> _dt.date:
