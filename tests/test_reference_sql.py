@@ -34,6 +34,9 @@ KEYS = {
     "time_bars": ["ticker", "bar_ts"], "label_shares": ["level", "ticker", "is_crash"],
     "walk_forward_windows": ["ticker", "session_date", "step"],
     "tick_file_catalog": ["archive", "member"], "archive_type_counts": ["ext"],
+    "partition_raw_ticks": ["kind", "file", "seq"], "intraday_series": ["ticker", "ts"],
+    "response_by_day": ["ticker", "session_date", "tau"],
+    "response_half_hour_marks": ["ticker", "session_date", "bucket_start", "tau"],
 }
 
 

@@ -374,6 +374,54 @@ SELECT ext, count(*) AS members, count(DISTINCT archive) AS archives FROM e GROU
 UNION ALL
 SELECT NULL AS ext, (SELECT count(*) FROM f) AS members, count(DISTINCT archive) AS archives FROM archive_members"""
 
+PARTITION_RAW_TICKS_SQL = """
+WITH t AS (
+  SELECT 'trade' AS kind, ticker, file, seq, xltime,
+         (CASE WHEN isnan(trade_price) THEN NULL ELSE trade_price END IS NOT NULL)::INTEGER
+         + (trade_volume IS NOT NULL)::INTEGER AS n_values
+  FROM tick_trades
+  UNION ALL
+  SELECT 'bbo' AS kind, ticker, file, seq, xltime,
+         (CASE WHEN isnan(bid_price) THEN NULL ELSE bid_price END IS NOT NULL)::INTEGER
+         + (bid_volume IS NOT NULL)::INTEGER
+         + (CASE WHEN isnan(ask_price) THEN NULL ELSE ask_price END IS NOT NULL)::INTEGER
+         + (ask_volume IS NOT NULL)::INTEGER AS n_values
+  FROM tick_quotes
+),
+s AS (
+  SELECT *, make_timestamp(CAST((floor(xltime) - 25569) * 86400000000
+            + round((xltime - floor(xltime)) * 86400e6) AS BIGINT)) AS ts FROM t
+)
+SELECT kind, ticker, strftime(CAST(timezone('America/New_York', timezone('UTC', ts)) AS DATE), '%Y_%m') AS year_month,
+       file, seq, ts, CAST(timezone('America/New_York', timezone('UTC', ts)) AS DATE) AS session_date,
+       CAST(n_values AS INTEGER) AS n_values
+FROM s"""
+
+INTRADAY_SERIES_SQL = "WITH" + _LINES + """
+SELECT ticker, ts, timezone('America/New_York', timezone('UTC', ts)) AS local_ts,
+       trade_price, trade_volume, bid_price, bid_volume, ask_price, ask_volume
+FROM events WHERE ticker = (SELECT min(ticker) FROM tick_trades)"""
+
+_FIRST_SESSION = """(SELECT min(CAST(timezone('America/New_York', timezone('UTC', make_timestamp(CAST(
+    (floor(xltime) - 25569) * 86400000000 + round((xltime - floor(xltime)) * 86400e6) AS BIGINT)))) AS DATE))
+  FROM tick_trades)"""
+
+RESPONSE_BY_DAY_SQL = "WITH" + _SCANNED + "," + _curve_pairs(1000) + f"""
+SELECT ticker, session_date, CAST(tau AS INTEGER) AS tau, count(*) AS n, avg(v) AS r, stddev_pop(v) AS r_std
+FROM pairs
+WHERE session_date >= {_FIRST_SESSION} AND session_date < {_FIRST_SESSION} + INTERVAL 3 DAY
+GROUP BY ALL"""
+
+RESPONSE_HALF_HOUR_MARKS_SQL = "WITH" + _SCANNED + """,
+bk AS (SELECT *, row_number() OVER (PARTITION BY ticker, session_date, bucket_start ORDER BY ts) - 1 AS t
+       FROM (SELECT *, make_timestamp(epoch_us(ts) // 900000000 * 900000000) AS bucket_start FROM signed)),
+""" + _curve_pairs(1000, "ticker, session_date, bucket_start", "bk") + f"""
+SELECT ticker, session_date, bucket_start, CAST(tau AS INTEGER) AS tau, count(*) AS n, avg(v) AS r,
+       stddev_pop(v) AS r_std
+FROM pairs
+WHERE session_date = {_FIRST_SESSION} AND epoch_us(bucket_start) % 3600000000 IN (0, 1800000000)
+GROUP BY ALL"""
+
 QUERY_SQL = {
     "load_trades": LOAD_TRADES_SQL,
     "load_quotes": LOAD_QUOTES_SQL,
@@ -408,6 +456,10 @@ QUERY_SQL = {
     "time_bars": TIME_BARS_SQL,
     "label_shares": LABEL_SHARES_SQL,
     "walk_forward_windows": WALK_FORWARD_WINDOWS_SQL,
+    "partition_raw_ticks": PARTITION_RAW_TICKS_SQL,
+    "intraday_series": INTRADAY_SERIES_SQL,
+    "response_by_day": RESPONSE_BY_DAY_SQL,
+    "response_half_hour_marks": RESPONSE_HALF_HOUR_MARKS_SQL,
     "tick_file_catalog": TICK_FILE_CATALOG_SQL,
     "archive_type_counts": ARCHIVE_TYPE_COUNTS_SQL,
 }
