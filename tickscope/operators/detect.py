@@ -92,52 +92,49 @@ def _block_scorer(k: int, with_dtw: bool, radius: int, curves: bool, schema: T.S
         curves_y = dk.window_response(signs, mid[pos])
         row_of = {s: r for r, s in enumerate(needed)}
 
-        def design(r: int) -> np.ndarray:
-            return np.column_stack([dense[pos[r]], signs[r]])
-
-        betas: dict[int, np.ndarray] = {}
-        out = {n: [] for n in names}
-        preds, trues, keep = [], [], []
-        for s, f in zip(step_ids, fit_ids):
-            s = int(s)
-            r = row_of[s]
-            beta = None
-            if not np.isnan(f):
-                f = int(f)
-                if f not in betas:
-                    rf = row_of[f]
-                    betas[f] = dk.fit_least_squares(design(rf), curves_y[rf])
-                beta = betas[f]
-            y = curves_y[r]
-            scores = dict.fromkeys((n for n, _ in SCORE_FIELDS), float("nan"))
-            yhat = None
-            if beta is not None:
-                yhat = dk.predict(design(r), beta)
-                t, df, p_t = dk.welch_test(yhat, y)
-                rs_, z, p_u = dk.rank_sum_test(yhat, y)
-                p_score = dk.pvalue_score(p_t, p_u)
-                cv_t, cv_p = dk.coefficient_of_variation(y), dk.coefficient_of_variation(yhat)
-                gap = dk.stability_gap(yhat, y)
-                scores.update(t_stat=t, t_df=df, p_t=p_t, rank_sum=rs_, z=z, p_u=p_u, pvalue_score=p_score,
-                              cv_true=cv_t, cv_pred=cv_p, cv_gap=gap,
-                              stability_score=dk.stability_score(p_score, gap))
-                preds.append(yhat)
-                trues.append(y)
-                keep.append(len(out["step"]))
-            out["ticker"].append(bars["ticker"].iloc[0])
-            out["session_date"].append(bars["session_date"].iloc[0])
-            out["step"].append(s)
-            out["fit_step"].append(None if beta is None else f)
-            for n, _ in SCORE_FIELDS:
-                out[n].append(scores[n])
-            if curves:
-                out["y"].append(y.tolist())
-                out["yhat"].append(None if yhat is None else yhat.tolist())
-                out["beta"].append(None if beta is None else beta.tolist())
-        if with_dtw and keep:
-            dist = dk.fast_dtw(np.array(trues), np.array(preds), radius)[0]
-            for idx, d in zip(keep, dist):
-                out["dtw"][idx] = float(d)
+        def design(rows: np.ndarray) -> np.ndarray:
+            return np.concatenate([dense[pos[rows]], signs[rows][:, :, None]], axis=2)
+
+        fits = sorted({int(f) for f in fit_ids if not np.isnan(f)})
+        fit_rows = np.array([row_of[f] for f in fits], dtype=np.int64)
+        betas = dk.fit_least_squares_batch(design(fit_rows), curves_y[fit_rows]) if fits else np.empty((0, 11))
+        beta_of = {f: betas[i] for i, f in enumerate(fits)}
+
+        has_fit = ~np.isnan(fit_ids)
+        rows_all = np.array([row_of[int(s)] for s in step_ids], dtype=np.int64)
+        n_steps = len(step_ids)
+        score_cols = {n: np.full(n_steps, np.nan) for n, _ in SCORE_FIELDS}
+        yhat_all = np.full((n_steps, k), np.nan)
+        idx = np.flatnonzero(has_fit)
+        for a in range(0, len(idx), 128):
+            part = idx[a:a + 128]
+            b = np.stack([beta_of[int(fit_ids[j])] for j in part])
+            yhat_all[part] = b[:, :1] + np.einsum("rkf,rf->rk", design(rows_all[part]), b[:, 1:])
+        if len(idx):
+            y_fit, yhat_fit = curves_y[rows_all[idx]], yhat_all[idx]
+            t, df, p_t = dk.welch_test_batch(yhat_fit, y_fit)
+            rsum, z, p_u = dk.rank_sum_test_batch(yhat_fit, y_fit)
+            p_score = dk.pvalue_score(p_t, p_u)
+            gap = dk.stability_gap_batch(yhat_fit, y_fit)
+            values = dict(t_stat=t, t_df=df, p_t=p_t, rank_sum=rsum, z=z, p_u=p_u, pvalue_score=p_score,
+                          cv_true=dk.coefficient_of_variation_batch(y_fit),
+                          cv_pred=dk.coefficient_of_variation_batch(yhat_fit), cv_gap=gap,
+                          stability_score=dk.stability_score(p_score, gap))
+            if with_dtw:
+                values["dtw"] = dk.fast_dtw(y_fit, yhat_fit, radius)[0]
+            for n, v in values.items():
+                score_cols[n][idx] = v
+        out = {
+            "ticker": [bars["ticker"].iloc[0]] * n_steps,
+            "session_date": [bars["session_date"].iloc[0]] * n_steps,
+            "step": step_ids.astype("int32"),
+            "fit_step": pd.array([int(f) if not np.isnan(f) else None for f in fit_ids], dtype="Int32"),
+            **score_cols,
+        }
+        if curves:
+            out["y"] = [curves_y[r].tolist() for r in rows_all]
+            out["yhat"] = [yhat_all[j].tolist() if has_fit[j] else None for j in range(n_steps)]
+            out["beta"] = [beta_of[int(f)].tolist() if not np.isnan(f) else None for f in fit_ids]
         frame = pd.DataFrame(out)
         for n, _ in SCORE_FIELDS:
             frame[n] = frame[n].astype("float64").replace([np.inf, -np.inf], np.nan)

@@ -196,54 +196,132 @@ def stability_score(p_score: float, gap: float, weight_test: float = 0.5, weight
     return p_score * weight_test + gap * weight_stability
 
 
+def fit_least_squares_batch(x: np.ndarray, y: np.ndarray, chunk: int = 128) -> np.ndarray:
+    """:func:`fit_least_squares` for a stack of problems: x (R, k, p), y (R, k) -> (R, p + 1).
+
+    Uses the pseudo-inverse with the same cut-off on small singular values as a
+    least-squares solver (machine epsilon times the larger dimension), so collinear
+    features get the same minimum-norm solution.
+    """
+    r_all, k, p = x.shape
+    out = np.empty((r_all, p + 1))
+    cut = np.finfo("float64").eps * max(k, p)
+    for a in range(0, r_all, chunk):
+        xs, ys = x[a:a + chunk], y[a:a + chunk]
+        xm = xs.mean(axis=1, keepdims=True)
+        ym = ys.mean(axis=1, keepdims=True)
+        coef = np.einsum("rpk,rk->rp", np.linalg.pinv(xs - xm, rcond=cut), ys - ym)
+        out[a:a + chunk, 0] = ym[:, 0] - np.einsum("rp,rp->r", xm[:, 0, :], coef)
+        out[a:a + chunk, 1:] = coef
+    return out
+
+
+def welch_test_batch(a: np.ndarray, b: np.ndarray):
+    """Row-wise :func:`welch_test`: arrays of t, degrees of freedom and lower-tail p."""
+    na, nb = a.shape[1], b.shape[1]
+    va, vb = a.var(axis=1, ddof=1) / na, b.var(axis=1, ddof=1) / nb
+    se2 = va + vb
+    with np.errstate(invalid="ignore", divide="ignore"):
+        t = np.where(se2 > 0, (a.mean(axis=1) - b.mean(axis=1)) / np.sqrt(se2), np.nan)
+        df = np.where(se2 > 0, se2 * se2 / (va * va / (na - 1) + vb * vb / (nb - 1)), np.nan)
+    p = np.array([t_cdf(float(ti), float(di)) for ti, di in zip(t, df)])
+    return t, df, p
+
+
+def rank_sum_test_batch(a: np.ndarray, b: np.ndarray):
+    """Row-wise :func:`rank_sum_test`, from pair counts: the rank sum of a with midranks is
+    n(n + 1)/2 plus the number of (a, b) pairs with a above b, ties counting one half."""
+    na, nb = a.shape[1], b.shape[1]
+    bs = np.sort(b, axis=1)
+    u = np.empty(a.shape[0])
+    for r in range(a.shape[0]):
+        below = np.searchsorted(bs[r], a[r], "left")
+        upto = np.searchsorted(bs[r], a[r], "right")
+        u[r] = below.sum() + 0.5 * (upto - below).sum()
+    s = u + na * (na + 1) / 2.0
+    z = (s - na * (na + nb + 1) / 2.0) / math.sqrt(na * nb * (na + nb + 1) / 12.0)
+    return s, z, np.array([normal_cdf(float(v)) for v in z])
+
+
+def coefficient_of_variation_batch(x: np.ndarray) -> np.ndarray:
+    mean = x.mean(axis=1)
+    with np.errstate(invalid="ignore", divide="ignore"):
+        return np.where(mean != 0, np.abs(x.std(axis=1) / mean), np.nan)
+
+
+def stability_gap_batch(pred: np.ndarray, true: np.ndarray) -> np.ndarray:
+    cv_t, cv_p = coefficient_of_variation_batch(true), coefficient_of_variation_batch(pred)
+    hi = np.fmax(cv_t, cv_p)
+    with np.errstate(invalid="ignore", divide="ignore"):
+        return np.where((hi > 0) & ~np.isnan(cv_t) & ~np.isnan(cv_p), np.abs(cv_t - cv_p) / hi, np.nan)
+
+
 # Dynamic time warping --------------------------------------------------------------------
 
+def _segmented_prefix_min(v: np.ndarray, start_of: np.ndarray, pos: np.ndarray, widest: int) -> np.ndarray:
+    """Running minimum inside each segment of a flat array (log-step scan)."""
+    d = 1
+    while d < widest:
+        ok = pos - d >= start_of
+        shifted = np.full_like(v, np.inf)
+        shifted[d:] = v[:-d]
+        v = np.minimum(v, np.where(ok, shifted, np.inf))
+        d *= 2
+    return v
+
+
 def _band_dtw(x: np.ndarray, y: np.ndarray, lo: np.ndarray, hi: np.ndarray, want_path: bool):
     """Constrained DTW of a batch of series pairs, row i limited to columns lo..hi.
 
     x: (B, n), y: (B, m), lo/hi: (B, n) inclusive column bounds. Cost is |x_i - y_j|.
     Returns the distances (B,) and, if asked, the warping paths as (B, L, 2) arrays padded
-    with -1. Rows are processed in order, each as a few vector operations over the batch
-    at that row's widest band; inside a row the left-neighbour recurrence is solved with a
-    running minimum.
+    with -1. Rows are processed in order; each row of the whole batch is one flat array
+    of the pairs' bands, so work follows the bands' real sizes. Inside a row the
+    left-neighbour recurrence is a segmented running minimum.
     """
     bsz, n = x.shape
     m = y.shape[1]
-    widths = (hi - lo).max(axis=0) + 1
-    offsets = np.concatenate([[0], np.cumsum(widths)])
-    moves = np.zeros((bsz, int(offsets[-1])), dtype=np.int8) if want_path else None
     rows = np.arange(bsz)
-    prev = None
-    prev_lo = None
+    widths = (hi - lo + 1).astype(np.int64)
+    row_len = widths.sum(axis=0)
+    row_base = np.concatenate([[0], np.cumsum(row_len)])
+    seg_starts = np.zeros((n, bsz), dtype=np.int64)
+    moves = np.zeros(int(row_base[-1]), dtype=np.int8) if want_path else None
+    prev = prev_lo = prev_w = prev_start = None
     with np.errstate(invalid="ignore"):
         for i in range(n):
-            w = int(widths[i])
-            cols = np.arange(w)[None, :]
-            j = lo[:, i, None] + cols
-            valid = (cols <= (hi[:, i] - lo[:, i])[:, None]) & (j < m)
-            jc = np.clip(j, 0, m - 1)
-            cost = np.where(valid, np.abs(x[:, i, None] - y[rows[:, None], jc]), 0.0)
+            w = widths[:, i]
+            start = np.concatenate([[0], np.cumsum(w)[:-1]])
+            seg_starts[i] = start
+            owner = np.repeat(rows, w)
+            pos = np.arange(int(w.sum()))
+            j = lo[owner, i] + (pos - start[owner])
+            inside = j < m
+            cost = np.where(inside, np.abs(x[owner, i] - y[owner, np.minimum(j, m - 1)]), 0.0)
             if prev is None:
-                up = np.full((bsz, w), np.inf)
+                up = np.full(len(pos), np.inf)
                 diag = np.where(j == 0, 0.0, np.inf)
             else:
-                pw = prev.shape[1]
-                off = j - prev_lo[:, None]
-                up = np.where((off >= 0) & (off < pw), prev[rows[:, None], np.clip(off, 0, pw - 1)], np.inf)
+                off = j - prev_lo[owner]
+                pw = prev_w[owner]
+                base = prev_start[owner]
+                up = np.where((off >= 0) & (off < pw), prev[np.clip(base + off, 0, len(prev) - 1)], np.inf)
                 od = off - 1
-                diag = np.where((od >= 0) & (od < pw), prev[rows[:, None], np.clip(od, 0, pw - 1)], np.inf)
+                diag = np.where((od >= 0) & (od < pw), prev[np.clip(base + od, 0, len(prev) - 1)], np.inf)
             best_in = np.minimum(up, diag)
-            csum = np.cumsum(cost, axis=1)
-            shifted = csum - cost
-            run = np.minimum.accumulate(best_in - shifted, axis=1)
-            cur = np.where(valid, csum + run, np.inf)
+            total = np.cumsum(cost)
+            seg_first = start[owner]
+            csum = total - (total[seg_first] - cost[seg_first])
+            run = _segmented_prefix_min(best_in - (csum - cost), seg_first, pos, int(w.max()))
+            cur = np.where(inside, csum + run, np.inf)
             if want_path:
-                left = np.concatenate([np.full((bsz, 1), np.inf), cur[:, :-1]], axis=1)
-                from_left = left < best_in
-                moves[:, offsets[i]:offsets[i] + w] = np.where(from_left, 1, np.where(diag <= up, 0, 2))
-            prev, prev_lo = cur, lo[:, i].astype(np.int64)
+                left = np.full(len(pos), np.inf)
+                left[1:] = cur[:-1]
+                left = np.where(pos > seg_first, left, np.inf)
+                moves[row_base[i]:row_base[i + 1]] = np.where(left < best_in, 1, np.where(diag <= up, 0, 2))
+            prev, prev_lo, prev_w, prev_start = cur, lo[:, i], w, start
     last = (m - 1) - lo[:, n - 1]
-    dist = prev[rows, np.clip(last, 0, prev.shape[1] - 1)]
+    dist = prev[prev_start + np.clip(last, 0, prev_w - 1)]
     if not want_path:
         return dist, None
     paths = np.full((bsz, n + m, 2), -1, dtype=np.int64)
@@ -256,7 +334,8 @@ def _band_dtw(x: np.ndarray, y: np.ndarray, lo: np.ndarray, hi: np.ndarray, want
         alive &= ~((ci == 0) & (cj == 0))
         if not alive.any():
             break
-        mv = moves[rows, offsets[ci] + np.clip(cj - lo[rows, ci], 0, widths[ci] - 1)]
+        k = row_base[ci] + seg_starts[ci, rows] + np.clip(cj - lo[rows, ci], 0, widths[rows, ci] - 1)
+        mv = moves[k]
         # 0 diagonal, 1 left, 2 up; on a border only one move is possible.
         mv = np.where(ci == 0, 1, np.where(cj == 0, 2, mv))
         ci = np.where(alive & (mv != 1), ci - 1, ci)

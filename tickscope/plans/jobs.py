@@ -28,45 +28,48 @@ from tickscope.sources.tables import read_archive_members, read_quotes, read_tra
 SIGNED_COLUMNS = sg.SIGNED_COLUMNS
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     """Save a table that several branches of a job read, and cut its lineage there.
 
-    Uses a reliable checkpoint in the shared ``spark.checkpoint.dir``: each branch then
-    reads the saved rows instead of recomputing the scans and shuffles below them, the
-    hash layout of the rows is kept, and a lost executor costs a re-read, not a rerun.
-    Without a checkpoint folder the table is left lazy.
+    The rows are written as Parquet to a fresh folder under the shared
+    ``spark.checkpoint.dir`` and read back: each branch then reads the saved rows
+    instead of recomputing the scans and shuffles below them, and a lost executor costs a
+    re-read, not a rerun. Parquet is compact and fast to write; the price is that the
+    hash layout is not kept, so the next keyed step shuffles once. Without a checkpoint
+    folder the table is left lazy.
     """
     spark = df.sparkSession
     if not (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()):
         return df
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(spark.conf.get("spark.checkpoint.dir"))
-    return df.checkpoint(eager=True)
+    path = new_work_dir(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def events(spark: SparkSession, tables_dir: str, *, tickers=None, start=None, end=None,
            chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
     """The merged event table, keeping its (ticker, session_date, chunk) layout."""
     return materialize(ev.build_events(read_trades(spark, tables_dir), read_quotes(spark, tables_dir),
-                                       tickers=tickers, start=start, end=end, chunk_seconds=chunk_seconds))
+                                       tickers=tickers, start=start, end=end, chunk_seconds=chunk_seconds),
+                       "events")
 
 
 def signed(spark: SparkSession, tables_dir: str, **kw) -> DataFrame:
-    return materialize(sg.signed_trades(events(spark, tables_dir, **kw)))
+    return materialize(sg.signed_trades(events(spark, tables_dir, **kw)), "signed")
 
 
 def lagged_signs(spark: SparkSession, tables_dir: str, **kw) -> DataFrame:
-    return materialize(sg.lagged_quote_signs(events(spark, tables_dir, **kw)))
+    return materialize(sg.lagged_quote_signs(events(spark, tables_dir, **kw)), "lagged-signs")
 
 
 def labelled(spark: SparkSession, tables_dir: str, *, width_seconds: int = lb.DEFAULT_WIDTH_SECONDS,
              threshold: float = lb.DEFAULT_THRESHOLD, **kw) -> DataFrame:
-    filled = materialize(sg.fill_trade_quotes(events(spark, tables_dir, **kw)))
+    filled = materialize(sg.fill_trade_quotes(events(spark, tables_dir, **kw)), "filled")
     return lb.crash_labels(filled, width_seconds=width_seconds, threshold=threshold)
 
 
 def bars(spark: SparkSession, tables_dir: str, **kw) -> DataFrame:
-    return materialize(lb.time_bars(labelled(spark, tables_dir, **kw)))
+    return materialize(lb.time_bars(labelled(spark, tables_dir, **kw)), "bars")
 
 
 def first_session(spark: SparkSession, tables_dir: str) -> _dt.date:
@@ -263,7 +266,7 @@ def build_events(spark, tables_dir, out_dir: str | None = None, fmt: str = "parq
     """
     st.check_format(fmt)
     out_dir = out_dir or new_work_dir(spark, "events")
-    e = events(spark, tables_dir, **kw)
+    e = ev.build_events(read_trades(spark, tables_dir), read_quotes(spark, tables_dir), **kw)
     ev.require_event_columns(e)
     st.write_events(e, out_dir, fmt)
     return st.read_events(spark, out_dir, fmt)
@@ -272,7 +275,8 @@ def build_events(spark, tables_dir, out_dir: str | None = None, fmt: str = "parq
 def export_events_arrow(spark, tables_dir, out_dir: str | None = None, **kw):
     """Save the event table as Arrow IPC files (one folder per ticker); read them back."""
     out_dir = out_dir or new_work_dir(spark, "events-arrow")
-    st.write_events_arrow(events(spark, tables_dir, **kw), out_dir)
+    st.write_events_arrow(ev.build_events(read_trades(spark, tables_dir), read_quotes(spark, tables_dir), **kw),
+                          out_dir)
     return st.read_events_arrow(spark, out_dir)
 
 
