@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 from tickscope.functions.timefn import clock_micros, local_time_of_day_micros
 from tickscope.operators import detect_kernels as dk
 from tickscope.operators.labels import walk_forward_windows
-from tickscope.operators.layout import SESSION_KEYS
+from tickscope.operators.layout import SESSION_KEYS, compute_partitions
 
 DEFAULT_K = 1000
 DEFAULT_BASELINE = 200
@@ -178,11 +178,15 @@ def score_steps(
     )
     wanted = own.unionByName(fit).distinct()
     numbered = _numbered_bars(bars, start_time)
-    block_bars = _fresh(wanted.join(numbered, [*SESSION_KEYS, "i"], "inner"))
+    # Both sides share one explicit hash layout on (session, block), so the cogroup needs
+    # no further shuffle and each task scores a few blocks.
+    n = compute_partitions(bars.sparkSession)
+    block_bars = _fresh(wanted.join(numbered, [*SESSION_KEYS, "i"], "inner")).repartition(n, *SESSION_KEYS, "block")
+    block_steps = _fresh(steps.select(*SESSION_KEYS, "block", "step", "fit_step")).repartition(n, *SESSION_KEYS, "block")
     schema = _result_schema(curves)
     scored = (
         block_bars.groupBy(*SESSION_KEYS, "block")
-        .cogroup(_fresh(steps.select(*SESSION_KEYS, "block", "step", "fit_step")).groupBy(*SESSION_KEYS, "block"))
+        .cogroup(block_steps.groupBy(*SESSION_KEYS, "block"))
         .applyInPandas(_block_scorer(k, with_dtw, radius, curves, schema), schema)
     )
     return scored.join(meta, [*SESSION_KEYS, "step"], "inner")

@@ -166,13 +166,20 @@ def walk_forward_windows(bars: DataFrame, *, k: int = 1000, start_time: str | No
     if start_time is not None:
         df = df.filter(local_time_of_day_micros("bar_ts") >= clock_micros(start_time))
     w = Window.partitionBy(*SESSION_KEYS).orderBy("bar_ts")
-    numbered = df.select(
+    # Labels inside bars i-k..i-1 as a difference of running totals: a k-row sliding
+    # frame would be re-aggregated row by row, k times the work.
+    running = df.select(
+        *SESSION_KEYS, "bar_ts", "is_crash",
+        F.sum(F.coalesce(F.col("is_crash").cast("long"), F.lit(0))).over(
+            w.rowsBetween(Window.unboundedPreceding, 0)).alias("_upto"),
+    )
+    numbered = running.select(
         *SESSION_KEYS, "bar_ts", "is_crash",
         (F.row_number().over(w) - 1).cast("int").alias("step"),
         F.lag("bar_ts", k).over(w).alias("window_start_ts"),
         F.lead("bar_ts", 1).over(w).alias("target_ts"),
         F.lead("is_crash", 1).over(w).alias("target_label"),
-        F.sum("is_crash").over(w.rowsBetween(-k, -1)).alias("_labels"),
+        (F.lag("_upto", 1, 0).over(w) - F.lag("_upto", k + 1, 0).over(w)).alias("_labels"),
     )
     steps = numbered.filter((F.col("step") >= k) & F.col("target_ts").isNotNull()).withColumn(
         "clean", F.coalesce(F.col("_labels"), F.lit(0)) == 0

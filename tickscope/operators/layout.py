@@ -42,3 +42,18 @@ def with_chunk(df: DataFrame, chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> Dat
 
 def drop_chunk(df: DataFrame) -> DataFrame:
     return df.drop(CHUNK) if CHUNK in df.columns else df
+
+
+def compute_partitions(spark) -> int:
+    """Partition count for stages whose cost is Python compute rather than bytes moved.
+
+    Adaptive execution sizes shuffle partitions by bytes, so a few megabytes of bars
+    that feed minutes of numpy work would be coalesced into one or two tasks. Those
+    stages repartition to an explicit count instead, which adaptive execution keeps:
+    at least the shuffle partition setting and four tasks per core of the cluster.
+    """
+    try:
+        shuffle = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    except (TypeError, ValueError):
+        shuffle = 0
+    return max(shuffle, 4 * spark.sparkContext.defaultParallelism, 1)

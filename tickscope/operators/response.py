@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickscope.functions.timefn import MICROS_PER_SECOND, floor_micros, local_hour, slot_start
-from tickscope.operators.layout import CHUNK, DEFAULT_CHUNK_SECONDS, SESSION_KEYS
+from tickscope.operators.layout import CHUNK, DEFAULT_CHUNK_SECONDS, SESSION_KEYS, compute_partitions
 from tickscope.operators.scan import number_rows
 
 RESPONSE = "response"          # s[t] * (m[t+tau] - m[t])
@@ -140,7 +140,9 @@ def lag_moments(
             out.insert(0, g, pdf[g].iloc[0])
         return out[[f.name for f in out_schema.fields]]
 
-    parts = copies.groupBy(*group, "_block").applyInPandas(per_block, out_schema)
+    # The blocks cost numpy time, not bytes: an explicit count keeps them spread over tasks.
+    n_parts = compute_partitions(rows.sparkSession)
+    parts = copies.repartition(n_parts, *group, "_block").groupBy(*group, "_block").applyInPandas(per_block, out_schema)
     return parts.groupBy(*group, "tau").agg(
         F.sum("n").alias("n"),
         F.sum("total").alias("total"),
