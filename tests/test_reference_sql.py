@@ -24,6 +24,7 @@ KEYS = {
     "response_curve": ["ticker", "session_date", "tau"], "response_band": ["ticker", "session_date", "tau"],
     "response_at_lag": ["ticker", "session_date"],
     "response_curve_complete_rows": ["ticker", "session_date", "tau"],
+    "response_curve_fft": ["ticker", "session_date", "tau"],
     "response_trend": ["ticker", "session_date"], "response_ccdf": ["ticker", "session_date", "tau"],
     "response_by_side": ["ticker", "session_date", "sign", "tau"],
     "response_by_hour": ["ticker", "session_date", "hour", "tau"],

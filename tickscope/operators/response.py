@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 import datetime as _dt
+import math
 
 import numpy as np
 import pandas as pd
@@ -77,6 +78,27 @@ def block_lag_moments(s: np.ndarray, m: np.ndarray, n_origin: int, lag_lo: int,
     return lags, n, total, m2
 
 
+def block_lag_sums_fft(s: np.ndarray, m: np.ndarray, n_origin: int, lag_lo: int, lag_hi: int):
+    """As :func:`block_lag_moments` for kind 'response' on rows with no unknown value, by FFT.
+
+    The sum over origins a of s[a] * m[a + tau] for every lag at once is one
+    cross-correlation; the sum of s[a] * m[a] over the origins a lag can reach is a
+    prefix sum. Mids are centred first, which leaves each difference unchanged and keeps
+    the FFT sums small. Returns lags, pair counts and sums (no spread: m2 is zero).
+    """
+    s = np.asarray(s, dtype="float64")
+    m = np.asarray(m, dtype="float64")
+    length = len(m)
+    mc = m - m.mean()
+    size = 1 << int(math.ceil(math.log2(max(n_origin + length, 2))))
+    cross = np.fft.irfft(np.conj(np.fft.rfft(s[:n_origin], size)) * np.fft.rfft(mc, size), size)
+    lags = np.arange(lag_lo, lag_hi + 1)
+    n = np.clip(np.minimum(n_origin, length - lags), 0, None).astype("int64")
+    own = np.concatenate([[0.0], np.cumsum(s[:n_origin] * mc[:n_origin])])
+    total = np.where(n > 0, cross[np.minimum(lags, size - 1)] - own[n], 0.0)
+    return lags, n, total, np.zeros(len(lags))
+
+
 def lag_moments(
     rows: DataFrame,
     group: Sequence[str],
@@ -88,15 +110,22 @@ def lag_moments(
     kind: str = RESPONSE,
     block_rows: int | None = None,
     chunk_seconds: int = DEFAULT_CHUNK_SECONDS,
+    method: str = "pairs",
 ) -> DataFrame:
     """Per (group, lag): n pairs, their sum, and their sum of squared deviations.
 
+    ``method`` 'pairs' works through the pairs of each block and skips unknown values;
+    'fft' correlates each block by FFT, for kind 'response' on rows with no unknown
+    value, and gives sums only (m2 is zero).
+
     ``rows`` needs ``ts`` (unique and increasing within a group), the ``group`` columns,
     ``weight`` (s) and ``value`` (m), and may carry ``t`` from :func:`scan.number_rows`.
     Lags run from ``lag_lo`` to ``lag_hi``; lags with no pair give no row.
     """
     if kind not in _KINDS:
         raise ValueError(f"kind must be one of {_KINDS}")
+    if method not in ("pairs", "fft") or (method == "fft" and kind != RESPONSE):
+        raise ValueError("method is 'pairs', or 'fft' for kind 'response'")
     if lag_lo < 0 or lag_hi < lag_lo:
         raise ValueError("need 0 <= lag_lo <= lag_hi")
     group = list(group)
@@ -133,7 +162,10 @@ def lag_moments(
             return pd.DataFrame({f.name: [] for f in out_schema.fields})
         s = pdf["_s"].to_numpy(dtype="float64", na_value=np.nan)
         m = pdf["_m"].to_numpy(dtype="float64", na_value=np.nan)
-        lags, n, total, m2 = block_lag_moments(s, m, n_origin, lag_lo, lag_hi, kind)
+        if method == "fft":
+            lags, n, total, m2 = block_lag_sums_fft(s, m, n_origin, lag_lo, lag_hi)
+        else:
+            lags, n, total, m2 = block_lag_moments(s, m, n_origin, lag_lo, lag_hi, kind)
         keep = n > 0
         out = pd.DataFrame({"tau": lags[keep].astype("int32"), "n": n[keep], "total": total[keep], "m2": m2[keep]})
         for g in group:
@@ -236,6 +268,25 @@ def response_curve_complete_rows(
     return response_curve(kept, tau_max=tau_max, group=group, std=None, **kw)
 
 
+def response_curve_fft(
+    signed: DataFrame, *, tau_max: int = 100, group: Sequence[str] = SESSION_KEYS, **kw,
+) -> DataFrame:
+    """Response curve by FFT cross-correlation over the trades with no missing column.
+
+    Lags count among the kept trades; a group of N trades gives lags 1..min(N, tau_max)-1.
+    Each block of trades is correlated in O(B log B) however long the lags, which pays off
+    for curves of thousands of lags.
+    """
+    value_cols = [c for c in ("trade_price", "trade_volume", "bid_price", "bid_volume", "ask_price",
+                              "ask_volume", "mid_price", "sign") if c in signed.columns]
+    if tau_max < 2:
+        raise ValueError("tau_max must be at least 2")
+    kept = signed.dropna(subset=value_cols)
+    m = lag_moments(kept, group, weight="sign", value="mid_price", lag_lo=1, lag_hi=tau_max - 1,
+                    method="fft", **kw)
+    return _curve(m, group, None)
+
+
 def response_by_day(
     signed: DataFrame, *, start_date: _dt.date | str, days: int = 3, tau_max: int = 1000,
     ticker: str | None = None, **kw,

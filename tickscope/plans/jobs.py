@@ -176,6 +176,11 @@ def response_curve_complete_rows(spark, tables_dir, tau_max: int = 100, complete
                                            complete_rows=complete_rows)
 
 
+def response_curve_fft(spark, tables_dir, tau_max: int = 100, **kw):
+    """Response curve of trades with every column known, computed by FFT per block."""
+    return rs.response_curve_fft(signed(spark, tables_dir, **kw), tau_max=tau_max)
+
+
 def response_by_day(spark, tables_dir, start_date=None, days: int = 3, tau_max: int = 1000,
                     ticker: str | None = None, **kw):
     start_date = start_date or first_session(spark, tables_dir)

@@ -244,6 +244,14 @@ kept AS (SELECT *, row_number() OVER (PARTITION BY ticker, session_date ORDER BY
          FROM signed WHERE mid_price IS NOT NULL),""" + _curve_pairs(100, source="kept") + """
 SELECT ticker, session_date, CAST(tau AS INTEGER) AS tau, count(*) AS n, avg(v) AS r FROM pairs GROUP BY ALL"""
 
+RESPONSE_CURVE_FFT_SQL = "WITH" + _SCANNED + """,
+kept AS (SELECT *, row_number() OVER (PARTITION BY ticker, session_date ORDER BY ts) - 1 AS t
+         FROM signed
+         WHERE trade_price IS NOT NULL AND trade_volume IS NOT NULL AND bid_price IS NOT NULL
+           AND bid_volume IS NOT NULL AND ask_price IS NOT NULL AND ask_volume IS NOT NULL
+           AND mid_price IS NOT NULL AND sign IS NOT NULL),""" + _curve_pairs(100, source="kept") + """
+SELECT ticker, session_date, CAST(tau AS INTEGER) AS tau, count(*) AS n, avg(v) AS r FROM pairs GROUP BY ALL"""
+
 RESPONSE_TREND_SQL = "WITH" + _SCANNED + "," + _curve_pairs(1000) + """,
 curve AS (SELECT ticker, session_date, tau, avg(v) AS r FROM pairs GROUP BY ALL)
 SELECT ticker, session_date, count(r) AS lags, regr_slope(r, tau - 1) AS slope,
@@ -443,6 +451,7 @@ QUERY_SQL = {
     "response_band": RESPONSE_BAND_SQL,
     "response_at_lag": RESPONSE_AT_LAG_SQL,
     "response_curve_complete_rows": RESPONSE_CURVE_COMPLETE_ROWS_SQL,
+    "response_curve_fft": RESPONSE_CURVE_FFT_SQL,
     "response_trend": RESPONSE_TREND_SQL,
     "response_ccdf": RESPONSE_CCDF_SQL,
     "response_by_side": RESPONSE_BY_SIDE_SQL,
