@@ -318,7 +318,9 @@ def _band_dtw(x: np.ndarray, y: np.ndarray, lo: np.ndarray, hi: np.ndarray, want
                 left = np.full(len(pos), np.inf)
                 left[1:] = cur[:-1]
                 left = np.where(pos > seg_first, left, np.inf)
-                moves[row_base[i]:row_base[i + 1]] = np.where(left < best_in, 1, np.where(diag <= up, 0, 2))
+                # On equal costs prefer up, then left, then the diagonal, as common FastDTW code does.
+                moves[row_base[i]:row_base[i + 1]] = np.where((up <= left) & (up <= diag), 2,
+                                                              np.where(left <= diag, 1, 0))
             prev, prev_lo, prev_w, prev_start = cur, lo[:, i], w, start
     last = (m - 1) - lo[:, n - 1]
     dist = prev[prev_start + np.clip(last, 0, prev_w - 1)]

@@ -399,7 +399,7 @@ def crash_detection(spark, tables_dir, k: int = dt.DEFAULT_K, start_time: str |
     evaluation per model and session is returned.
     """
     out_dir = out_dir or new_work_dir(spark, "crash-detection")
-    bars(spark, tables_dir, **kw).write.mode("overwrite").parquet(f"{out_dir}/bars")
+    lb.time_bars(labelled(spark, tables_dir, **kw)).write.mode("overwrite").parquet(f"{out_dir}/bars")
     saved_bars = spark.read.parquet(f"{out_dir}/bars")
     dt.score_steps(saved_bars, k=k, start_time=start_time, with_dtw=True).write.mode("overwrite").parquet(
         f"{out_dir}/scores")
