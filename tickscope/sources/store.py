@@ -1,7 +1,8 @@
 """Saving and reading event and raw tick datasets.
 
 * Events are saved as Parquet partitioned by ticker and session_date. Writes use dynamic
-  partition overwrite, so a rerun over some sessions replaces exactly those partitions.
+  partition overwrite, so a rerun over some sessions replaces exactly those partitions,
+  and rebalance rows on the folder keys first, so each folder gets few, sizeable files.
 * Raw trade and quote lines are saved as two Parquet datasets partitioned by ticker and
   year-month.
 * Events can also be exported as Arrow IPC files, one folder per ticker, for tools that
@@ -57,8 +58,12 @@ def write_events(events: DataFrame, path: str, fmt: str = "parquet") -> None:
     if fmt == "arrow":
         write_events_arrow(df, path)
         return
+    # Rebalance on the folder keys: about one file per session, with a heavy session split
+    # by adaptive execution into pieces of the advisory size, instead of one small file per
+    # session and task.
     (
-        df.sortWithinPartitions("ticker", "session_date", "ts")
+        df.hint("rebalance", "ticker", "session_date")
+        .sortWithinPartitions("ticker", "session_date", "ts")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("ticker", "session_date")
@@ -87,7 +92,9 @@ def write_raw_ticks(lines: DataFrame, path: str) -> None:
     """Save raw lines (all source columns plus ts) partitioned by ticker and year_month."""
     df = raw_with_time(lines).drop("session_date")
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", "ticker", "year_month")
+        .sortWithinPartitions("ticker", "year_month", "file", "seq")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("ticker", "year_month")
         .parquet(path)
