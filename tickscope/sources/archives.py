@@ -7,8 +7,9 @@ and one ticker can dominate, so work is split per member, not per archive:
 1. :func:`archive_manifest` lists each archive's members with the byte offset of their
    data (tar headers only; one task per archive reads the headers and seeks past data).
 2. :func:`read_tick_archives` keeps the tick files (catalog rules), spreads them over
-   tasks, and each task seeks to its members' data, decompresses and parses them,
-   numbering lines from 0 in file order.
+   tasks, and each task seeks to its members' data and streams it: a first pass checks
+   the gzip data to its end, a second parses it in pieces of bounded size, numbering
+   lines from 0 in file order. No member is held in memory whole.
 
 Files are opened through ``pyarrow.fs``, so paths may be local, HDFS or object stores. A
 damaged, empty or header-only file adds no rows; a damaged file adds none at all.
@@ -127,22 +128,54 @@ def _to_float(x) -> float:
         return float("nan")
 
 
-def _parse(kind: str, ticker: str, file: str, raw: bytes) -> pd.DataFrame | None:
+# Lines per parsed piece of a file: memory per task stays bounded however large a file is.
+CHUNK_ROWS = 200_000
+_READ_ERRORS = (OSError, EOFError, zlib.error, ValueError, UnicodeDecodeError,
+                pd.errors.ParserError, pd.errors.EmptyDataError)
+
+
+class ByteSlice(io.RawIOBase):
+    """A read-only stream over ``size`` bytes of an open file from ``offset``."""
+
+    def __init__(self, f, offset: int, size: int):
+        self._f, self._pos, self._end = f, offset, offset + size
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, b) -> int:
+        n = min(len(b), self._end - self._pos)
+        if n <= 0:
+            return 0
+        self._f.seek(self._pos)
+        data = self._f.read(n)
+        b[:len(data)] = data
+        self._pos += len(data)
+        return len(data)
+
+
+def gzip_intact(raw) -> bool:
+    """Whether a gzip stream decompresses to its end with a good checksum.
+
+    Streams in pieces, so a damaged file can be left out whole before any of its lines
+    are emitted, without holding it in memory.
+    """
     try:
-        text = gzip.decompress(raw)
+        with gzip.GzipFile(fileobj=raw) as z:
+            while z.read(1 << 20):
+                pass
+        return True
     except (OSError, EOFError, zlib.error):
-        return None
-    if not text.strip():
-        return None
-    try:
-        df = pd.read_csv(io.BytesIO(text), dtype=str, keep_default_na=False, na_values=[""])
-    except (pd.errors.ParserError, pd.errors.EmptyDataError, UnicodeDecodeError):
-        return None
+        return False
+
+
+def typed_lines(kind: str, ticker: str, file: str, df: pd.DataFrame, seq0: int = 0) -> pd.DataFrame:
+    """Vendor columns of one piece of a file, renamed and typed; seq counts from ``seq0``."""
     names = TRADE_COLUMNS if kind == "trade" else QUOTE_COLUMNS
-    df = df.rename(columns=names)[[c for c in names.values() if c in df.rename(columns=names).columns]]
-    out = pd.DataFrame({"kind": kind, "ticker": ticker, "file": file, "seq": range(len(df))})
+    df = df.rename(columns=names)
+    out = pd.DataFrame({"kind": kind, "ticker": ticker, "file": file, "seq": range(seq0, seq0 + len(df))})
     for c in names.values():
-        v = df[c] if c in df.columns else pd.Series([None] * len(df))
+        v = df[c] if c in df.columns else pd.Series([None] * len(df), index=df.index)
         t = _TYPES[c]
         if isinstance(t, T.DoubleType):
             out[c] = _exact_doubles(v)
@@ -153,21 +186,43 @@ def _parse(kind: str, ticker: str, file: str, raw: bytes) -> pd.DataFrame | None
     return out
 
 
+def parse_tick_csv(kind: str, ticker: str, file: str, text, chunk_rows: int = CHUNK_ROWS) -> Iterator[pd.DataFrame]:
+    """Typed lines of a vendor CSV stream, in pieces of ``chunk_rows`` lines.
+
+    An empty or unreadable stream gives nothing; a stream that breaks part way gives the
+    lines before the break.
+    """
+    seq = 0
+    try:
+        reader = pd.read_csv(text, dtype=str, keep_default_na=False, na_values=[""], chunksize=chunk_rows)
+        for piece in reader:
+            if len(piece):
+                yield typed_lines(kind, ticker, file, piece, seq)
+                seq += len(piece)
+    except _READ_ERRORS:
+        return
+
+
 _ARROW_TYPES = {T.StringType(): "string", T.LongType(): "int64", T.DoubleType(): "float64"}
+LINE_ARROW_SCHEMA = pa.schema([(f.name, _ARROW_TYPES[f.dataType]) for f in LINE_SCHEMA.fields])
+
+
+def to_line_batches(pieces: Iterator[pd.DataFrame]) -> Iterator[pa.RecordBatch]:
+    for piece in pieces:
+        yield from pa.Table.from_pandas(piece.reindex(columns=LINE_ARROW_SCHEMA.names), schema=LINE_ARROW_SCHEMA,
+                                        preserve_index=False).to_batches()
 
 
 def _line_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    schema = pa.schema([(f.name, _ARROW_TYPES[f.dataType]) for f in LINE_SCHEMA.fields])
     for batch in batches:
         for row in batch.to_pylist():
             fs, local = _fs(row["archive_path"])
+            offset, size = int(row["data_offset"]), int(row["member_size"])
             with fs.open_input_file(local) as f:
-                f.seek(int(row["data_offset"]))
-                raw = f.read(int(row["member_size"]))
-            parsed = _parse(row["kind"], row["ticker"], row["file"], raw)
-            if parsed is not None and len(parsed):
-                yield from pa.Table.from_pandas(parsed.reindex(columns=schema.names), schema=schema,
-                                                preserve_index=False).to_batches()
+                if not gzip_intact(io.BufferedReader(ByteSlice(f, offset, size))):
+                    continue
+                text = gzip.GzipFile(fileobj=io.BufferedReader(ByteSlice(f, offset, size)))
+                yield from to_line_batches(parse_tick_csv(row["kind"], row["ticker"], row["file"], text))
 
 
 def read_tick_archives(
