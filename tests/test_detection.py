@@ -85,6 +85,15 @@ def test_block_job_equals_sequential_loop(sf001_bars, sequential_scores, block_s
     assert checked > 100
 
 
+def test_exact_dtw_mode_bounds_fast_dtw(sf001_bars):
+    fast = de.score_steps(sf001_bars, k=K).select("ticker", "session_date", "step", "dtw")
+    exact = de.score_steps(sf001_bars, k=K, exact_dtw=True).select("ticker", "session_date", "step", "dtw")
+    both = fast.withColumnRenamed("dtw", "fast").join(exact.withColumnRenamed("dtw", "exact"),
+                                                      ["ticker", "session_date", "step"]).toPandas().dropna()
+    assert len(both) > 100
+    assert (both["exact"] <= both["fast"] + 1e-9).all()
+
+
 def pd_na():
     import pandas as pd
     return pd.NA

@@ -69,7 +69,8 @@ def _result_schema(curves: bool) -> T.StructType:
     return T.StructType(fields)
 
 
-def _block_scorer(k: int, with_dtw: bool, radius: int, curves: bool, schema: T.StructType):
+def _block_scorer(k: int, with_dtw: bool, radius: int, curves: bool, schema: T.StructType,
+                  exact_dtw: bool = False):
     names = [f.name for f in schema.fields]
 
     def score(bars: pd.DataFrame, steps: pd.DataFrame) -> pd.DataFrame:
@@ -121,7 +122,8 @@ def _block_scorer(k: int, with_dtw: bool, radius: int, curves: bool, schema: T.S
                           cv_pred=dk.coefficient_of_variation_batch(yhat_fit), cv_gap=gap,
                           stability_score=dk.stability_score(p_score, gap))
             if with_dtw:
-                values["dtw"] = dk.fast_dtw(y_fit, yhat_fit, radius)[0]
+                values["dtw"] = (dk.exact_dtw(y_fit, yhat_fit) if exact_dtw
+                                 else dk.fast_dtw(y_fit, yhat_fit, radius)[0])
             for n, v in values.items():
                 score_cols[n][idx] = v
         out = {
@@ -155,11 +157,13 @@ def score_steps(
     radius: int = 1,
     curves: bool = False,
     only_steps: DataFrame | None = None,
+    exact_dtw: bool = False,
 ) -> DataFrame:
     """Per walk-forward step: the window's fit in force and every score of the detectors.
 
     ``only_steps`` (ticker, session_date, step) limits the work to those steps, e.g. to
-    fetch curves of a few alarms. Blocks hold ``block_steps`` steps (k by default); a
+    fetch curves of a few alarms. ``exact_dtw`` replaces FastDTW by exact DTW, k times
+    the work, to measure the approximation. Blocks hold ``block_steps`` steps (k by default); a
     bar is copied into the k / block_steps + 1 blocks whose windows it is in.
     """
     size = int(block_steps or k)
@@ -187,7 +191,7 @@ def score_steps(
     scored = (
         block_bars.groupBy(*SESSION_KEYS, "block")
         .cogroup(block_steps.groupBy(*SESSION_KEYS, "block"))
-        .applyInPandas(_block_scorer(k, with_dtw, radius, curves, schema), schema)
+        .applyInPandas(_block_scorer(k, with_dtw, radius, curves, schema, exact_dtw), schema)
     )
     return scored.join(meta, [*SESSION_KEYS, "step"], "inner")
 

@@ -263,17 +263,19 @@ def archive_type_counts(spark, tables_dir):
 
 # Saved datasets -----------------------------------------------------------------------
 
-def build_events(spark, tables_dir, out_dir: str | None = None, fmt: str = "parquet", **kw):
+def build_events(spark, tables_dir, out_dir: str | None = None, fmt: str = "parquet",
+                 timestamp_type: str = "TIMESTAMP_MICROS", **kw):
     """Build the event table, save it (Parquet partitioned by ticker and session_date by
     default) and return it read back from the saved files.
 
-    ``out_dir`` defaults to a fresh folder under the shared checkpoint folder.
+    ``out_dir`` defaults to a fresh folder under the shared checkpoint folder;
+    ``timestamp_type`` 'INT96' stores Parquet timestamps in the older encoding.
     """
     st.check_format(fmt)
     out_dir = out_dir or new_work_dir(spark, "events")
     e = ev.build_events(read_trades(spark, tables_dir), read_quotes(spark, tables_dir), **kw)
     ev.require_event_columns(e)
-    st.write_events(e, out_dir, fmt)
+    st.write_events(e, out_dir, fmt, timestamp_type)
     return st.read_events(spark, out_dir, fmt)
 
 
@@ -309,9 +311,9 @@ def partition_raw_ticks(spark, tables_dir, out_dir: str | None = None):
 # Crash detection ----------------------------------------------------------------------
 
 def detection_scores(spark, tables_dir, k: int = dt.DEFAULT_K, start_time: str | None = None,
-                     with_dtw: bool = True, block_steps: int | None = None, **kw):
+                     with_dtw: bool = True, block_steps: int | None = None, exact_dtw: bool = False, **kw):
     return dt.score_steps(bars(spark, tables_dir, **kw), k=k, start_time=start_time, with_dtw=with_dtw,
-                          block_steps=block_steps)
+                          block_steps=block_steps, exact_dtw=exact_dtw)
 
 
 def window_response(spark, tables_dir, k: int = dt.DEFAULT_K, start_time: str | None = None, **kw):
@@ -347,8 +349,10 @@ def stability_score(spark, tables_dir, **kw):
                     "stability_score")
 
 
-def dtw_score(spark, tables_dir, **kw):
-    s = detection_scores(spark, tables_dir, with_dtw=True, **kw)
+def dtw_score(spark, tables_dir, exact_dtw: bool = False, **kw):
+    """Per step, the warping distance of the predicted from the actual curve (FastDTW, or
+    exact DTW with ``exact_dtw``)."""
+    s = detection_scores(spark, tables_dir, with_dtw=True, exact_dtw=exact_dtw, **kw)
     return s.select("ticker", "session_date", "step", "dtw")
 
 

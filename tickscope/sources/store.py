@@ -51,13 +51,36 @@ def check_format(fmt: str) -> str:
     return fmt
 
 
-def write_events(events: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Save an event table; Parquet partitioned by ticker and session_date, or Arrow."""
+TIMESTAMP_TYPES = ("TIMESTAMP_MICROS", "TIMESTAMP_MILLIS", "INT96")
+_TS_CONF = "spark.sql.parquet.outputTimestampType"
+
+
+def write_events(events: DataFrame, path: str, fmt: str = "parquet", timestamp_type: str = "TIMESTAMP_MICROS") -> None:
+    """Save an event table; Parquet partitioned by ticker and session_date, or Arrow.
+
+    ``timestamp_type`` picks how Parquet stores ``ts``: 64-bit microseconds by default,
+    or INT96 for readers that expect the older encoding.
+    """
     check_format(fmt)
+    if timestamp_type not in TIMESTAMP_TYPES:
+        raise ValueError(f"timestamp_type must be one of {TIMESTAMP_TYPES}")
     df = events.select(*EVENT_COLUMNS)
     if fmt == "arrow":
         write_events_arrow(df, path)
         return
+    spark = df.sparkSession
+    before = spark.conf.get(_TS_CONF, None)
+    spark.conf.set(_TS_CONF, timestamp_type)
+    try:
+        _write_partitioned_events(df, path)
+    finally:
+        if before is None:
+            spark.conf.unset(_TS_CONF)
+        else:
+            spark.conf.set(_TS_CONF, before)
+
+
+def _write_partitioned_events(df: DataFrame, path: str) -> None:
     # Rebalance on the folder keys: about one file per session, with a heavy session split
     # by adaptive execution into pieces of the advisory size, instead of one small file per
     # session and task.
