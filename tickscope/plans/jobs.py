@@ -47,11 +47,16 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
 
 
 def events(spark: SparkSession, tables_dir: str, *, tickers=None, start=None, end=None,
-           chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
-    """The merged event table, keeping its (ticker, session_date, chunk) layout."""
-    return materialize(ev.build_events(read_trades(spark, tables_dir), read_quotes(spark, tables_dir),
-                                       tickers=tickers, start=start, end=end, chunk_seconds=chunk_seconds),
-                       "events")
+           chunk_seconds: int = DEFAULT_CHUNK_SECONDS, saved: bool = True) -> DataFrame:
+    """The merged event table, keeping its (ticker, session_date, chunk) layout.
+
+    Jobs whose plan reads the events in several branches (ordered scans with per-chunk
+    carries) get them saved once; single-pass jobs pass ``saved=False`` and read them
+    lazily rather than writing the whole table only to read it back once.
+    """
+    merged = ev.build_events(read_trades(spark, tables_dir), read_quotes(spark, tables_dir),
+                             tickers=tickers, start=start, end=end, chunk_seconds=chunk_seconds)
+    return materialize(merged, "events") if saved else merged
 
 
 def signed(spark: SparkSession, tables_dir: str, **kw) -> DataFrame:
@@ -94,7 +99,7 @@ def load_quotes(spark, tables_dir, **kw):
 
 
 def event_table(spark, tables_dir, **kw):
-    return events(spark, tables_dir, **kw).select(*ev.EVENT_COLUMNS)
+    return events(spark, tables_dir, saved=False, **kw).select(*ev.EVENT_COLUMNS)
 
 
 # Quotes and signs ---------------------------------------------------------------------
@@ -116,7 +121,7 @@ def lagged_quote_signs(spark, tables_dir, **kw):
 
 
 def quote_spread(spark, tables_dir, **kw):
-    return sg.quote_spread(events(spark, tables_dir, **kw)).select("ticker", "session_date", "ts", "spread")
+    return sg.quote_spread(events(spark, tables_dir, saved=False, **kw)).select("ticker", "session_date", "ts", "spread")
 
 
 # Profiles -----------------------------------------------------------------------------
@@ -129,12 +134,12 @@ def intraday_series(spark, tables_dir, ticker: str | None = None, start: str | N
     end = end or "2200-01-01 00:00:00"
     lo = _dt.datetime.fromisoformat(start).date()
     hi = _dt.datetime.fromisoformat(end).date()
-    e = events(spark, tables_dir, tickers=[ticker], start=lo, end=hi, **kw)
+    e = events(spark, tables_dir, tickers=[ticker], start=lo, end=hi, saved=False, **kw)
     return pf.intraday_series(e, ticker, start, end)
 
 
 def trade_counts(spark, tables_dir, minutes: int = 5, **kw):
-    return pf.trade_counts(events(spark, tables_dir, **kw), minutes)
+    return pf.trade_counts(events(spark, tables_dir, saved=False, **kw), minutes)
 
 
 def counts_by_sign(spark, tables_dir, ticker: str | None = None, **kw):
@@ -142,15 +147,15 @@ def counts_by_sign(spark, tables_dir, ticker: str | None = None, **kw):
 
 
 def describe_events(spark, tables_dir, **kw):
-    return pf.describe_events(events(spark, tables_dir, **kw))
+    return pf.describe_events(events(spark, tables_dir, saved=False, **kw))
 
 
 def distinct_groups(spark, tables_dir, **kw):
-    return pf.distinct_groups(events(spark, tables_dir, **kw))
+    return pf.distinct_groups(events(spark, tables_dir, saved=False, **kw))
 
 
 def first_events(spark, tables_dir, n: int = 5, **kw):
-    return pf.first_events(events(spark, tables_dir, **kw), n)
+    return pf.first_events(events(spark, tables_dir, saved=False, **kw), n)
 
 
 def future_mid(spark, tables_dir, tau: int = 1, **kw):
