@@ -125,7 +125,7 @@ def test_baseline_rules_and_metrics(spark):
     assert [alarms("dtw")[s] for s in range(1, 7)] == [False, False, True, True, False, False]
     assert [alarms("three_sigma")[s] for s in range(1, 7)] == [False, False, False, True, False, True]
     ev = {r["model"]: r for r in de.evaluate(de.detector_trace(scores, "dtw", baseline=2)).collect()}["dtw"]
-    assert (ev["tp"], ev["fp"], ev["fn"], ev["tn"], ev["f1_reference"], ev["accuracy"]) == (2, 0, 0, 4, 1.0, 1.0)
+    assert (ev["tp"], ev["fp"], ev["fn"], ev["tn"], ev["f1_lenient"], ev["accuracy"]) == (2, 0, 0, 4, 1.0, 1.0)
 
 
 def test_metric_edge_cases(spark):
@@ -137,5 +137,5 @@ def test_metric_edge_cases(spark):
         "model string, ticker string, session_date date, step int, alarm boolean, actual int",
     )
     ev = {r["model"]: r for r in de.evaluate(traces).collect()}
-    assert (ev["never"]["f1_reference"], ev["never"]["f1"], round(ev["never"]["accuracy"], 6)) == (1.0, 0.0, round(4 / 6, 6))
-    assert (ev["wrong"]["f1_reference"], ev["wrong"]["accuracy"]) == (0.0, 0.5)
+    assert (ev["never"]["f1_lenient"], ev["never"]["f1"], round(ev["never"]["accuracy"], 6)) == (1.0, 0.0, round(4 / 6, 6))
+    assert (ev["wrong"]["f1_lenient"], ev["wrong"]["accuracy"]) == (0.0, 0.5)

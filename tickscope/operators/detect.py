@@ -251,7 +251,7 @@ def all_traces(scores: DataFrame, baseline: int = DEFAULT_BASELINE) -> DataFrame
 def evaluate(traces: DataFrame) -> DataFrame:
     """Confusion counts, precision, recall, both F1 variants and accuracy per model and session.
 
-    ``f1_reference`` is 1 when nothing was predicted or nothing was positive and 0 when
+    ``f1_lenient`` is 1 when nothing was predicted or nothing was positive and 0 when
     there is no true positive otherwise; ``f1`` is the standard score (0 when undefined).
     """
     a, y = F.col("alarm"), F.col("actual") == 1
@@ -267,7 +267,7 @@ def evaluate(traces: DataFrame) -> DataFrame:
         "model", *SESSION_KEYS, "tp", "fp", "fn", "tn",
         precision.alias("precision"), recall.alias("recall"),
         F.when((F.col("tp") + F.col("fp") == 0) | (F.col("tp") + F.col("fn") == 0), F.lit(1.0))
-        .when(F.col("tp") == 0, F.lit(0.0)).otherwise(f1).alias("f1_reference"),
+        .when(F.col("tp") == 0, F.lit(0.0)).otherwise(f1).alias("f1_lenient"),
         F.coalesce(f1, F.lit(0.0)).alias("f1"),
         F.try_divide(tp + tn, tp + tn + fp + fn).alias("accuracy"),
     )
