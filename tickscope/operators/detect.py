@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tickscope.functions.flags import exceeds
 from tickscope.functions.timefn import clock_micros, local_time_of_day_micros
 from tickscope.operators import detect_kernels as dk
 from tickscope.operators.labels import walk_forward_windows
@@ -227,11 +228,11 @@ def detector_trace(scores: DataFrame, model: str, baseline: int = DEFAULT_BASELI
     elif model == "three_sigma":
         df = trailing_baseline(scores, "stability_score", baseline)
         s = F.col("stability_score")
-        alarm = F.when(F.col("base_n") >= baseline, F.abs(s - F.col("base_mean")) > 3 * F.col("base_std")).otherwise(s > 0.9)
+        alarm = F.when(F.col("base_n") >= baseline, F.abs(s - F.col("base_mean")) > 3 * F.col("base_std")).otherwise(exceeds(s, 0.9))
     elif model == "dtw":
         df = trailing_baseline(scores, "dtw", baseline)
         s = F.col("dtw")
-        alarm = F.when(F.col("base_n") >= baseline, F.abs(s) > 1.5 * F.abs(F.col("base_mean"))).otherwise(s > 70)
+        alarm = F.when(F.col("base_n") >= baseline, F.abs(s) > 1.5 * F.abs(F.col("base_mean"))).otherwise(exceeds(s, 70.0))
     else:
         raise ValueError(f"unknown model {model!r}; expected one of {MODELS}")
     return df.select(
