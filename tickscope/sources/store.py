@@ -177,9 +177,13 @@ def _arrow_writer(root: str):
 def write_events_arrow(events: DataFrame, path: str) -> list[tuple[str, int]]:
     """Write events as Arrow IPC files under ``path/ticker=<ticker>/`` and run the job.
 
-    Returns the written (file, rows) pairs: one per task and ticker, not per row.
+    Returns the written (file, rows) pairs: one per task and ticker, not per row. Rows
+    are rebalanced on the ticker first, so a ticker's rows sit in few tasks (a heavy
+    ticker is split by size) and each file holds them in time order.
     """
-    written = events.select(*EVENT_COLUMNS).mapInArrow(_arrow_writer(path), "path string, rows long")
+    laid_out = events.select(*EVENT_COLUMNS).hint("rebalance", "ticker").sortWithinPartitions(
+        "ticker", "session_date", "ts")
+    written = laid_out.mapInArrow(_arrow_writer(path), "path string, rows long")
     return [(r["path"], r["rows"]) for r in written.collect()]
 
 
