@@ -58,3 +58,31 @@ def test_fft_curve_matches_brute_force_across_blocks(spark):
         assert set(have) == set(want)
         for tau, r in want.items():
             assert have[tau] == pytest.approx(r, rel=1e-9, abs=1e-12)
+
+
+def test_side_and_hour_cuts_by_fft_match_pairs_on_complete_trades(spark):
+    rng = np.random.default_rng(11)
+    rows = []
+    day = dt.date(2010, 5, 6)
+    for ticker in ("AAA.N", "BBB.OQ"):
+        for t in range(240):
+            ts = pd.Timestamp("2010-05-06 13:50:00") + pd.Timedelta(seconds=47 * t)
+            mid = 30 + 0.01 * rng.integers(-5, 6) + 0.001 * t
+            # Made-up odd rows: some trades lack a quote size, so only complete ones count.
+            size = None if rng.random() < 0.3 else 100
+            rows.append((ticker, day, ts, 30.0, 10, mid - 0.01, size, mid + 0.01, 100, mid,
+                         int(rng.choice([-1, 0, 1]))))
+    cols = ["ticker", "session_date", "ts", "trade_price", "trade_volume", "bid_price", "bid_volume",
+            "ask_price", "ask_volume", "mid_price", "sign"]
+    signed = spark.createDataFrame(pd.DataFrame(rows, columns=cols))
+    complete = signed.dropna()
+    for cut, key in ((rs.response_by_side, "sign"), (rs.response_by_hour, "hour")):
+        fft = cut(signed, tau_max=20, method="fft", block_rows=32).toPandas()
+        pairs = cut(complete, tau_max=20, std=None).toPandas()
+        keys = ["ticker", "session_date", key, "tau"]
+        merged = fft.merge(pairs, on=keys, suffixes=("", "_pairs"), how="outer")
+        assert len(merged) == len(fft) == len(pairs) > 0
+        assert merged[key].nunique() > 1
+        assert np.allclose(merged["r"], merged["r_pairs"], rtol=1e-9, atol=1e-12)
+    with pytest.raises(ValueError):
+        rs.response_by_side(signed, method="other")

@@ -287,27 +287,40 @@ def response_curve_fft(
     return _curve(m, group, None)
 
 
+def _curves(df: DataFrame, *, tau_max: int, group: Sequence[str], method: str, **kw) -> DataFrame:
+    """Curves by pairs (unknown mids skipped) or by FFT over trades with every column known."""
+    if method == "pairs":
+        return response_curve(df, tau_max=tau_max, group=group, **kw)
+    if method == "fft":
+        return response_curve_fft(df, tau_max=tau_max, group=group, **kw)
+    raise ValueError("method is 'pairs' or 'fft'")
+
+
 def response_by_day(
     signed: DataFrame, *, start_date: _dt.date | str, days: int = 3, tau_max: int = 1000,
-    ticker: str | None = None, **kw,
+    ticker: str | None = None, method: str = "pairs", **kw,
 ) -> DataFrame:
-    """Curves of each session in [start_date, start_date + days), optionally one ticker."""
+    """Curves of each session in [start_date, start_date + days), optionally one ticker.
+
+    ``method`` 'fft' gives the mean-only curve over complete trades (see
+    :func:`response_curve_fft`); the same holds for the side and hour cuts.
+    """
     start = F.lit(start_date).cast("date")
     df = signed.filter((F.col("session_date") >= start) & (F.col("session_date") < F.date_add(start, days)))
     if ticker is not None:
         df = df.filter(F.col("ticker") == ticker)
-    return response_curve(df, tau_max=tau_max, **kw)
+    return _curves(df, tau_max=tau_max, group=SESSION_KEYS, method=method, **kw)
 
 
-def response_by_side(signed: DataFrame, *, tau_max: int = 1000, **kw) -> DataFrame:
+def response_by_side(signed: DataFrame, *, tau_max: int = 1000, method: str = "pairs", **kw) -> DataFrame:
     """Curves of buyer-, seller- and un-initiated trades apart; lags count same-sign trades."""
-    return response_curve(signed, tau_max=tau_max, group=[*SESSION_KEYS, "sign"], **kw)
+    return _curves(signed, tau_max=tau_max, group=[*SESSION_KEYS, "sign"], method=method, **kw)
 
 
-def response_by_hour(signed: DataFrame, *, tau_max: int = 1000, **kw) -> DataFrame:
+def response_by_hour(signed: DataFrame, *, tau_max: int = 1000, method: str = "pairs", **kw) -> DataFrame:
     """Curves per local clock hour; pairs never cross the hour."""
     df = signed.withColumn("hour", local_hour("ts"))
-    return response_curve(df, tau_max=tau_max, group=[*SESSION_KEYS, "hour"], **kw)
+    return _curves(df, tau_max=tau_max, group=[*SESSION_KEYS, "hour"], method=method, **kw)
 
 
 def with_bucket(df: DataFrame, minutes: int = BUCKET_MINUTES) -> DataFrame:
