@@ -198,3 +198,23 @@ def covered(starts: np.ndarray, length: int, n: int) -> np.ndarray:
     np.add.at(change, starts, 1)
     np.add.at(change, np.minimum(starts + length, n), -1)
     return np.cumsum(change[:-1]) > 0
+
+
+def shingles(texts: Texts, n: int = 5) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of each text's lower-cased runs of ``n`` words, in order, and where they begin.
+
+    A text of fewer words has its whole word sequence as its only shingle; one without words
+    has none. Shingles repeat where their words do.
+    """
+    words = split_words(texts)
+    hashes = hash_spans(lower(texts).data, words.start, words.end)
+    sizes = words.counts()
+    bounds = np.append(0, np.cumsum(np.where(sizes >= n, sizes - n + 1, sizes > 0)))
+    out = np.empty(bounds[-1], dtype=np.uint64)
+    long = np.repeat(sizes >= n, np.diff(bounds))
+    out[long] = run_hashes(hashes, n)[runs_inside(words, n)]
+    for few in range(1, n):
+        short = np.flatnonzero(sizes == few)
+        if len(short):
+            out[bounds[short]] = run_hashes(hashes, few)[words.first[short]]
+    return out, bounds
