@@ -33,11 +33,12 @@ def sample_ids(rows: DataFrame, id_col: str, limit: int) -> list[int]:
 
 
 def per_text(docs: DataFrame, fields: str, judge: Callable[[Texts, pa.RecordBatch], list[pa.Array]],
-             carry: list[str] | None = None) -> DataFrame:
+             carry: list[str] | None = None, uses: tuple[str, ...] = ()) -> DataFrame:
     """Add columns that ``judge`` derives from each whole text, a bounded run of rows at a time.
 
     ``fields`` declares them (``"a long, b double"``). Of the columns of ``docs``, ``carry``
-    (default: all) are returned too, except those that a new column replaces.
+    (default: all) are returned too, except those that a new column replaces; ``uses`` names
+    further columns that ``judge`` reads.
     """
     new = StructType.fromDDL(fields)
     kept = [f for f in docs.schema if f.name not in new.names and (carry is None or f.name in carry)]
@@ -49,8 +50,9 @@ def per_text(docs: DataFrame, fields: str, judge: Callable[[Texts, pa.RecordBatc
                 [*(part.column(n) for n in names), *judge(texts, part)], names=[*names, *new.names]
             )
 
-    used = docs.select(*(F.col(f"`{n}`") for n in dict.fromkeys([*names, "doc_id", "text"])))
-    return used.mapInArrow(run, StructType([*kept, *new]))
+    if carry is not None:
+        docs = docs.select(*(F.col(f"`{n}`") for n in dict.fromkeys([*names, "doc_id", "text", *uses])))
+    return docs.mapInArrow(run, StructType([*kept, *new]))
 
 
 def sum_counts(docs: DataFrame, cells: int, count: Callable[[Texts, pa.RecordBatch, np.ndarray], None],
