@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tickscope.llm.blocks import by_bucket, count_buckets, unpack
 from tickscope.llm.tables import keep, read_table
-from tickscope.llm.words import Texts, hash_spans, order_by_value, pieces
+from tickscope.llm.words import Texts, hash_spans, order_by_value, pieces, rolling_hashes
 
 MATCH_BYTES = 100
 ANCHOR_BYTES = 24
@@ -31,7 +31,6 @@ TASK_ANCHORS = 1 << 20
 TASK_FRAGMENT_BYTES = 16 << 20
 #: Bytes of one Burrows-Wheeler transform.
 TRANSFORM_BYTES = 1 << 17
-FRONTIER_CELLS = 1 << 21
 
 _SPAN = np.dtype([("key", "<i8"), ("start", "<i8"), ("length", "<i8")])
 
@@ -42,10 +41,9 @@ def anchors(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarra
     none = np.empty(0, dtype=np.int64)
     if n <= 0:
         return np.empty(0, dtype=np.uint64), none, none, none
-    at = np.arange(len(texts.data) - ANCHOR_BYTES + 1)
-    hashes = hash_spans(texts.data, at, at + ANCHOR_BYTES)
-    bits = np.uint64(len(at).bit_length())
-    least = (hashes >> bits << bits) | at.astype(np.uint64)
+    hashes = rolling_hashes(texts.data, ANCHOR_BYTES)
+    bits = np.uint64(len(hashes).bit_length())
+    least = (hashes >> bits << bits) | np.arange(len(hashes), dtype=np.uint64)
     width, done = MATCH_BYTES - ANCHOR_BYTES + 1, 1
     while done < width:
         step = min(done, width - done)
@@ -142,36 +140,34 @@ def equal_windows(symbols: np.ndarray, length: int) -> np.ndarray:
     """A group number for each position: windows of ``length`` symbols without a 0 that begin
     at positions of one group are equal, all others differ. ``symbols`` ends with a 0.
 
-    An interval of suffixes that begin with a string w becomes that of cw by counting c in the
-    transform before its ends. Its right end parts suffixes with a common prefix as long as w;
-    an end that is known already leads to nothing new, so each is followed once.
+    An interval of suffixes that begin with a string w holds, in the transform, what comes
+    before w. The first and last place of each symbol c there lead to the ends of the interval
+    of cw. Its right end parts suffixes with a common prefix as long as w; an end that is known
+    already leads to nothing new, so each is followed once.
     """
     n = len(symbols)
     order = _suffix_order(symbols, max(length, 2))
-    kinds, transform = np.unique(symbols[order - 1], return_inverse=True)
-    counts = np.bincount(transform, minlength=len(kinds))
-    before = np.cumsum(counts) - counts
-    seen = np.zeros((n + 1, len(kinds)), dtype=np.int32)
-    seen[np.arange(1, n + 1), transform] = 1
-    np.cumsum(seen, axis=0, out=seen)
-    letters = np.flatnonzero(kinds != 0)
+    transform = symbols[order - 1]
+    by_symbol = np.argsort(transform, kind="stable")
+    to = np.empty(n, dtype=np.int64)
+    to[by_symbol] = np.arange(n)
+    same = transform[by_symbol][1:] == transform[by_symbol][:-1]
+    previous, following = np.full(n, -1), np.full(n, n)
+    previous[by_symbol[1:][same]] = by_symbol[:-1][same]
+    following[by_symbol[:-1][same]] = by_symbol[1:][same]
     parted = np.zeros(n + 1, dtype=bool)
     parted[[0, n]] = True
     low, high = np.array([0]), np.array([n])
-    step = max(1, FRONTIER_CELLS // len(kinds))
     for _ in range(length):
-        next_low, next_high = [], []
-        for at in range(0, len(low), step):
-            a, b = seen[low[at : at + step]], seen[high[at : at + step]]
-            row, kind = np.nonzero(b[:, letters] > a[:, letters])
-            kind = letters[kind]
-            left, right = before[kind] + a[row, kind], before[kind] + b[row, kind]
-            new = ~parted[right]
-            left, right = left[new], right[new]
-            parted[right] = True
-            next_low.append(left)
-            next_high.append(right)
-        low, high = np.concatenate(next_low), np.concatenate(next_high)
+        sizes = high - low
+        upto = np.cumsum(sizes)
+        place = np.arange(upto[-1]) + np.repeat(low - upto + sizes, sizes)
+        first = place[previous[place] < np.repeat(low, sizes)]
+        last = place[following[place] >= np.repeat(high, sizes)]
+        left, right = np.sort(to[first]), np.sort(to[last]) + 1
+        new = ~parted[right] & (symbols[order[left]] != 0)
+        low, high = left[new], right[new]
+        parted[high] = True
         if not len(low):
             break
     group = np.empty(n, dtype=np.int64)

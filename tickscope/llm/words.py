@@ -218,3 +218,16 @@ def shingles(texts: Texts, n: int = 5) -> tuple[np.ndarray, np.ndarray]:
         if len(short):
             out[bounds[short]] = run_hashes(hashes, few)[words.first[short]]
     return out, bounds
+
+
+def rolling_hashes(data: np.ndarray, n: int) -> np.ndarray:
+    """A hash of each ``n`` consecutive bytes, at every position that has so many."""
+    out = np.empty(max(len(data) - n + 1, 0), dtype=np.uint64)
+    for at in range(0, len(out), PIECE_BYTES - n):
+        piece = data[at : at + PIECE_BYTES - 1].astype(np.uint64)
+        piece += np.uint64(1)
+        piece *= _UP[: len(piece)]
+        sums = np.append(np.uint64(0), np.cumsum(piece))
+        to = min(PIECE_BYTES - n, len(out) - at)
+        out[at : at + to] = (sums[n : n + to] - sums[:to]) * _DOWN[:to]
+    return out
