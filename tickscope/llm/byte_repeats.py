@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickscope.llm.blocks import by_bucket, count_buckets, unpack
-from tickscope.llm.tables import keep, read_table
+from tickscope.llm.tables import per_text, read_table
 from tickscope.llm.words import Texts, hash_spans, order_by_value, pieces, rolling_hashes
 
 MATCH_BYTES = 100
@@ -320,7 +320,7 @@ def find_repeats(likely: DataFrame, buckets: int) -> DataFrame:
         for b in np.flatnonzero(np.diff(cuts)):
             mine = own.take(firsts[order[cuts[b] : cuts[b + 1]]])
             numbers = {n: mine.numbers[n].astype(t).tobytes() for n, t in Fragments.NUMBERS.items()}
-            rows.append({"bucket": int(b), "data": mine.data.tobytes()} | numbers)
+            rows.append({"bucket": int(b), "data": pa.compress(mine.data.tobytes(), codec="zstd", asbytes=True)} | numbers)
         rows += by_bucket(spans["key"] % buckets, {"spans": spans})
         return pa.RecordBatch.from_pylist(rows, schema=schema)
 
@@ -336,7 +336,12 @@ def find_repeats(likely: DataFrame, buckets: int) -> DataFrame:
             yield send(parts)
 
     def settle(table: pa.Table) -> pa.Table:
-        own = Fragments(unpack(table, "data", "u1"), **{n: unpack(table, n, t) for n, t in Fragments.NUMBERS.items()})
+        data = [
+            pa.decompress(x.as_buffer(), int(np.frombuffer(n.as_buffer(), dtype="<i8").sum()), codec="zstd")
+            for x, n in zip(table.column("data"), table.column("length"), strict=True) if x.is_valid
+        ]
+        data = np.concatenate([np.empty(0, dtype=np.uint8), *(np.frombuffer(x, dtype=np.uint8) for x in data)])
+        own = Fragments(data, **{n: unpack(table, n, t) for n, t in Fragments.NUMBERS.items()})
         out = np.concatenate([unpack(table, "spans", _SPAN), *repeated_spans(own)])
         return pa.table({n: np.ascontiguousarray(out[n]) for n in _SPAN.names})
 
@@ -345,23 +350,23 @@ def find_repeats(likely: DataFrame, buckets: int) -> DataFrame:
     return blocks.groupBy("bucket").applyInArrow(settle, "key long, start long, length long")
 
 
-def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for part, texts in pieces(batches, size=SCAN_BYTES):
-        removed, runs, kept = [], [], []
-        for i, spans in enumerate(part.column("spans")):
-            data = texts.data[texts.bounds[i] : texts.bounds[i + 1]]
+def _cut(texts: Texts, part: pa.RecordBatch) -> list[pa.Array]:
+    """Bytes and runs that the spans of each text remove, and the bytes left over."""
+    removed, runs, kept = [], [], []
+    for i, spans in enumerate(part.column("spans")):
+        data = texts.data[texts.bounds[i] : texts.bounds[i + 1]]
+        gone = np.zeros(len(data), dtype=bool)
+        if spans.is_valid:
             change = np.zeros(len(data) + 1, dtype=np.int64)
             start = spans.values.field("start").to_numpy()
             np.add.at(change, start, 1)
             np.add.at(change, start + spans.values.field("length").to_numpy(), -1)
             gone = np.cumsum(change[:-1]) > 0
-            removed.append(int(gone.sum()))
-            runs.append(int(np.count_nonzero(gone & ~np.append(False, gone[:-1]))))
-            kept.append(data[~gone].tobytes())
-        yield pa.RecordBatch.from_arrays(
-            [part.column("key"), pa.array(removed), pa.array(runs), pa.array(kept, pa.binary())],
-            names=["key", "n_removed", "n_spans", "kept"],
-        )
+            data = data[~gone]
+        removed.append(np.count_nonzero(gone))
+        runs.append(np.count_nonzero(gone[1:] & ~gone[:-1]) + int(gone[:1].sum()))
+        kept.append(data.tobytes())
+    return [pa.array(np.diff(texts.bounds)), pa.array(removed, pa.int64()), pa.array(runs, pa.int64()), pa.array(kept, pa.binary())]
 
 
 def remove_byte_repeats(docs: DataFrame) -> DataFrame:
@@ -370,24 +375,17 @@ def remove_byte_repeats(docs: DataFrame) -> DataFrame:
     A byte is removed if it lies in a string of MATCH_BYTES bytes that also starts earlier: in a
     document with a smaller id, or before that in the same one. Cuts may part a character. A
     null text counts as empty; a row without an id is neither compared nor cut, and rows that
-    share id and text are one document.
+    share id and text are one document. Both joins need the texts by key, in the same columns,
+    so that Spark shuffles them once.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     docs = docs.withColumn("key", F.xxhash64("doc_id", "text"))
-    compared = docs.where(F.col("doc_id").isNotNull() & (F.octet_length("text") >= MATCH_BYTES))
-    starts = repeated_anchors(compared, count_buckets(compared))
-    likely = keep(compared.join(starts, "key").dropDuplicates(["key"]), "likely-repeats")
-    spans = find_repeats(likely, 4 * count_buckets(likely)).groupBy("key").agg(F.collect_list(F.struct("start", "length")).alias("spans"))
-    cut = likely.select("key", "text").join(spans, "key").select("key", "text", "spans")
-    cut = cut.mapInArrow(_cut, "key long, n_removed long, n_spans long, kept binary")
-    whole = docs.select("doc_id", "key", F.octet_length("text").cast("long").alias("n_bytes"), F.col("text").cast("binary").alias("whole"))
-    return whole.join(cut, "key", "left").select(
-        "doc_id",
-        "n_bytes",
-        F.coalesce("n_removed", F.lit(0)).alias("n_removed"),
-        F.coalesce("n_spans", F.lit(0)).alias("n_spans"),
-        F.coalesce("kept", "whole").alias("kept"),
-    )
+    buckets = count_buckets(docs)
+    starts = repeated_anchors(docs.where(F.col("doc_id").isNotNull()), buckets)
+    likely = docs.join(starts, "key", "left").where(F.size("starts") > 0)
+    spans = find_repeats(likely, buckets).groupBy("key").agg(F.collect_list(F.struct("start", "length")).alias("spans"))
+    fields = "n_bytes long, n_removed long, n_spans long, kept binary"
+    return per_text(docs.join(spans, "key", "left"), fields, _cut, ["doc_id"], ("spans",))
 
 
 def byte_repeats_report(spark: SparkSession, folder: str) -> DataFrame:
