@@ -61,10 +61,6 @@ def anchors(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarra
     return hashes[place[first]], place[first], window[first], window[last]
 
 
-def _record(name: str, rows: Iterator[dict]) -> list[dict]:
-    return [{name: r.pop("bucket")} | r for r in rows]
-
-
 def repeated_anchors(docs: DataFrame, buckets: int) -> DataFrame:
     """(key, starts): per row, first window starts of the anchors that occur more than once.
 
@@ -109,13 +105,12 @@ def repeated_anchors(docs: DataFrame, buckets: int) -> DataFrame:
         mine = mine[starts[mine] >= 0]
         keys = np.append(unpack(table, "settled_key", "<i8"), keys[mine])
         starts = np.append(unpack(table, "settled_start", "<i8"), starts[mine])
-        found = pa.schema([("key", pa.int64()), ("starts", pa.binary())])
-        return pa.Table.from_pylist(_record("key", by_bucket(keys, {"starts": starts})), schema=found)
+        return pa.table({"key": keys, "start": starts})
 
     packed = ", ".join(f"{c} binary" for c in columns)
     blocks = docs.select("key", "text").mapInArrow(run, f"bucket long, {packed}")
-    found = blocks.groupBy("bucket").applyInArrow(settle, "key long, starts binary")
-    return found.groupBy("key").agg(F.collect_list("starts").alias("starts"))
+    found = blocks.groupBy("bucket").applyInArrow(settle, "key long, start long")
+    return found.groupBy("key").agg(F.collect_list("start").alias("starts"))
 
 
 def _suffix_order(symbols: np.ndarray, depth: int) -> np.ndarray:
@@ -290,8 +285,8 @@ def repeated_spans(own: Fragments) -> list[np.ndarray]:
 def _fragments(part: pa.RecordBatch, texts: Texts) -> Fragments:
     """The fragments around the repeated anchors of each text."""
     hashes, place, first, last = anchors(texts)
-    starts = [np.sort(np.frombuffer(b"".join(x), dtype="<i8")) for x in part.column("starts").to_pylist()]
-    wanted = np.concatenate([s + b for s, b in zip(starts, texts.bounds[:-1], strict=True)])
+    starts = part.column("starts")
+    wanted = starts.flatten().to_numpy() + np.repeat(texts.bounds[:-1], starts.value_lengths().to_numpy())
     mine = np.flatnonzero(np.isin(first, wanted))
     first, length = first[mine], last[mine] - first[mine] + MATCH_BYTES
     owner = np.searchsorted(texts.bounds, first, side="right") - 1
