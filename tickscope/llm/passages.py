@@ -24,7 +24,9 @@ from tickscope.llm.words import hash_spans, pieces, run_hashes, runs_inside, spl
 WINDOW_WORDS = 13
 ANCHOR_WORDS = 5
 #: Text that a task factors against itself before it sends windows on.
-TASK_BYTES = 16 << 20
+TASK_BYTES = 6 << 20
+#: Text per block.
+BLOCK_BYTES = 8 << 20
 
 _BLOCKS = "bucket long, window binary, own binary, doc binary, key binary, at binary, found binary"
 FACTORS = "key long, start int, length int, source_id long, source_start int"
@@ -136,7 +138,7 @@ def find_factors(docs: DataFrame) -> DataFrame:
     Factors are at least WINDOW_WORDS long and may overlap or touch.
     """
     docs = docs.where(F.col("doc_id").isNotNull() & F.col("text").isNotNull())
-    buckets = count_buckets(docs)
+    buckets = count_buckets(docs, BLOCK_BYTES)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, size = [], 0
