@@ -32,7 +32,7 @@ EXCHANGED_WORDS = 1024
 CLASSED_WORDS = 16_384
 STEMS = 8_192
 #: Slots of the table of frequent words (a power of two); one word per slot, the most frequent.
-SLOTS = 1 << 20
+SLOTS = 1 << 18
 UNSEEN = 0.1
 HELD_OUT_FOLDS = 10
 END = np.uint64(0x5851F42D4C957F2D)
@@ -83,6 +83,21 @@ def _word_rows(words: np.ndarray, stems: np.ndarray, n: np.ndarray) -> pa.Record
     )
 
 
+def most_frequent(counts: DataFrame, most: int) -> DataFrame:
+    """The words above the lowest count that leaves no more than ``most`` of them.
+
+    The driver sees how many words have each count, counts being grouped in steps of 1%.
+    """
+    step = F.floor(F.log("n") * 100)
+    left, lowest = most, None
+    for row in sorted(counts.groupBy(step.alias("step")).count().collect(), reverse=True):
+        left -= row["count"]
+        if left < 0:
+            break
+        lowest = row["step"]
+    return counts.where(step >= lowest if lowest is not None else F.lit(False))
+
+
 @dataclass
 class Frequent:
     """Frequent words by slot: hash, corpus count and rank by count (0 is the most frequent)."""
@@ -206,7 +221,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
     learn = docs.where(~held_out(F.col("doc_id")))
     counts = keep(count_words(learn), "word-counts")
     total, kinds = (int(x or 0) for x in counts.agg(F.sum("n"), F.count("*")).first())
-    top = counts.orderBy(F.desc("n"), "word").limit(SLOTS // 2).toPandas().sort_values(["n", "word"], ascending=[False, True])
+    top = most_frequent(counts, SLOTS // 2).toPandas().sort_values(["n", "word"], ascending=[False, True])
     frequent = Frequent.of(top["word"].to_numpy(np.int64).view(np.uint64), top["n"].to_numpy(np.int64), SLOTS)
     slot, known = frequent.find(np.array([END]))
     end = int(frequent.rank[slot[0]]) if known[0] else 0
