@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickscope.llm.blocks import by_bucket, count_buckets, unpack
+from tickscope.llm.blocks import BUCKET_BYTES, by_bucket, count_buckets, unpack
 from tickscope.llm.components import components
 from tickscope.llm.tables import keep, per_text, read_table
 from tickscope.llm.words import Texts, mix, order_by_value, pieces, shingles
@@ -286,11 +286,12 @@ def group_near_copies(docs: DataFrame) -> DataFrame:
         F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n"), F.first("n_range").alias("n_range"),
         F.count("*").alias("weight"),
     )
-    buckets = count_buckets(docs)
-    shared = _count_in_range(docs.where("doc_id is not null and text is not null"), buckets)
+    in_range = docs.where("doc_id is not null and text is not null")
+    shared = _count_in_range(in_range, count_buckets(in_range, int(BUCKET_BYTES / FIRST_RANGE)))
     lone = F.col("n_range") - F.coalesce("n_shared", F.lit(0))
     likely = keep(distinct.join(shared, "set_key", "left").where(lone <= F.floor(F.col("n") / 4)), "likely-sets")
-    texts = docs.join(likely.select(F.col("first_id").alias("doc_id"), "set_key", "n"), "doc_id")
+    # The sets left grow with the corpus, so they are never broadcast.
+    texts = docs.join(likely.select(F.col("first_id").alias("doc_id"), "set_key", "n").hint("merge"), "doc_id")
     texts = keep(per_text(texts, "own_key long", lambda t, _: [pa.array(_set_keys(*_sets(t)))], ["set_key", "text"])
                  .where("own_key = set_key").dropDuplicates(["set_key"]), "likely-texts")
     ordered = _ordered_sets(texts, count_buckets(texts)).join(likely.select("set_key", "n", "weight"), "set_key")
