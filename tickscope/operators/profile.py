@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,7 +24,9 @@ from tickscope.operators.scan import number_rows
 
 def local_bound(local_time: str, tz: str = EXCHANGE_TZ):
     """UTC instant of a wall-clock time in ``tz`` (a literal column)."""
-    return F.to_utc_timestamp(F.lit(local_time).cast("timestamp_ntz").cast("string"), tz)
+    instant = dt.datetime.fromisoformat(local_time).replace(tzinfo=ZoneInfo(tz))
+    since = instant - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+    return F.timestamp_micros(F.lit(since // dt.timedelta(microseconds=1)).cast("long"))
 
 
 def intraday_series(events: DataFrame, ticker: str, start: str, end: str, tz: str = EXCHANGE_TZ) -> DataFrame:

@@ -271,7 +271,7 @@ def archive_type_counts(spark, tables_dir):
 def build_events(spark, tables_dir, out_dir: str | None = None, fmt: str = "parquet",
                  timestamp_type: str = "TIMESTAMP_MICROS", **kw):
     """Build the event table, save it (Parquet partitioned by ticker and session_date by
-    default) and return it read back from the saved files.
+    default) and return it read back from the saved files, limited to ``tickers`` if given.
 
     ``out_dir`` defaults to a fresh folder under the shared checkpoint folder;
     ``timestamp_type`` 'INT96' stores Parquet timestamps in the older encoding.
@@ -281,7 +281,9 @@ def build_events(spark, tables_dir, out_dir: str | None = None, fmt: str = "parq
     e = ev.build_events(read_trades(spark, tables_dir), read_quotes(spark, tables_dir), **kw)
     ev.require_event_columns(e)
     st.write_events(e, out_dir, fmt, timestamp_type)
-    return st.read_events(spark, out_dir, fmt)
+    saved = st.read_events(spark, out_dir, fmt)
+    tickers = kw.get("tickers")
+    return saved if tickers is None else saved.filter(F.col("ticker").isin(list(tickers)))
 
 
 def export_events_arrow(spark, tables_dir, out_dir: str | None = None, **kw):

@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tickscope.sources.catalog import DEFAULT_END, DEFAULT_START, tick_file_catalog
+from tickscope.sources.catalog import tick_file_catalog
 from tickscope.sources.store import _fs
 
 MANIFEST_SCHEMA = T.StructType([
@@ -130,7 +130,8 @@ def _to_float(x) -> float:
 
 # Lines per parsed piece of a file: memory per task stays bounded however large a file is.
 CHUNK_ROWS = 200_000
-_READ_ERRORS = (OSError, EOFError, zlib.error, ValueError, UnicodeDecodeError,
+# What damaged contents raise. Other I/O errors, such as a lost connection, fail the task, so Spark retries it.
+_READ_ERRORS = (gzip.BadGzipFile, EOFError, zlib.error, ValueError, UnicodeDecodeError,
                 pd.errors.ParserError, pd.errors.EmptyDataError)
 
 
@@ -165,7 +166,7 @@ def gzip_intact(raw) -> bool:
             while z.read(1 << 20):
                 pass
         return True
-    except (OSError, EOFError, zlib.error):
+    except (gzip.BadGzipFile, EOFError, zlib.error):
         return False
 
 
@@ -180,7 +181,8 @@ def typed_lines(kind: str, ticker: str, file: str, df: pd.DataFrame, seq0: int =
         if isinstance(t, T.DoubleType):
             out[c] = _exact_doubles(v)
         elif isinstance(t, T.LongType):
-            out[c] = pd.to_numeric(v, errors="coerce").astype("Int64").to_numpy()
+            number = pd.to_numeric(v, errors="coerce")
+            out[c] = number.where(number % 1 == 0).astype("Int64").to_numpy()
         else:
             out[c] = v.to_numpy()
     return out
@@ -228,10 +230,11 @@ def _line_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def read_tick_archives(
     spark: SparkSession,
     path: str,
-    start: _dt.date | str = DEFAULT_START,
-    end: _dt.date | str = DEFAULT_END,
+    start: _dt.date | str = "0001-01-01",
+    end: _dt.date | str = "9999-12-31",
 ) -> DataFrame:
-    """Typed trade and quote lines of every tick file in the archives below ``path``.
+    """Typed trade and quote lines of every tick file in the archives below ``path``, of all
+    dates unless ``start`` or ``end`` (both inclusive) limit them.
 
     One row per CSV line with kind ('trade' or 'bbo'), ticker (archive stem), file (member
     base name) and seq (0-based line number); the columns of the other kind are NULL.
