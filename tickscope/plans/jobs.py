@@ -271,7 +271,8 @@ def archive_type_counts(spark, tables_dir):
 def build_events(spark, tables_dir, out_dir: str | None = None, fmt: str = "parquet",
                  timestamp_type: str = "TIMESTAMP_MICROS", **kw):
     """Build the event table, save it (Parquet partitioned by ticker and session_date by
-    default) and return it read back from the saved files, limited to ``tickers`` if given.
+    default) and return it read back from the saved files, limited to the
+    ``tickers`` and the inclusive ``start`` and ``end`` dates, if given.
 
     ``out_dir`` defaults to a fresh folder under the shared checkpoint folder;
     ``timestamp_type`` 'INT96' stores Parquet timestamps in the older encoding.
@@ -282,8 +283,13 @@ def build_events(spark, tables_dir, out_dir: str | None = None, fmt: str = "parq
     ev.require_event_columns(e)
     st.write_events(e, out_dir, fmt, timestamp_type)
     saved = st.read_events(spark, out_dir, fmt)
-    tickers = kw.get("tickers")
-    return saved if tickers is None else saved.filter(F.col("ticker").isin(list(tickers)))
+    if kw.get("tickers") is not None:
+        saved = saved.filter(F.col("ticker").isin(list(kw["tickers"])))
+    if kw.get("start") is not None:
+        saved = saved.filter(F.col("session_date") >= F.lit(kw["start"]).cast("date"))
+    if kw.get("end") is not None:
+        saved = saved.filter(F.col("session_date") <= F.lit(kw["end"]).cast("date"))
+    return saved
 
 
 def export_events_arrow(spark, tables_dir, out_dir: str | None = None, **kw):
