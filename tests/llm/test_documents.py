@@ -207,6 +207,17 @@ def test_conversations_from_quotes(spark):
     assert got[3].text == "Good."
 
 
+def test_long_thread_is_numbered_across_tasks(spark):
+    # Made-up messages: a chain of answers, and many answers to its first message.
+    rows = [(1, "start")] + [(i, f"turn {i}\n> {'start' if i == 2 else f'turn {i - 1}'}") for i in range(2, 40)]
+    rows += [(i, f"aside {i}\n> start") for i in range(40, 90)]
+    got = build_conversations(spark.createDataFrame(rows, "message_id long, text string").repartition(5)).collect()
+    depth = {i: i - 1 if i < 40 else 1 for i, _ in rows}
+    assert {r.message_id: r.depth for r in got} == depth
+    assert [r.message_id for r in sorted(got, key=lambda r: r.position)] == sorted(depth, key=lambda i: (depth[i], i))
+    assert sorted(r.position for r in got) == list(range(1, 90))
+
+
 def test_empty_tables(spark, docs):
     none = docs.where("false")
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")

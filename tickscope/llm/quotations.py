@@ -69,16 +69,27 @@ def build_conversations(messages: DataFrame) -> DataFrame:
     A message that quotes nothing known begins a thread.
     """
     linked = keep(link_replies(messages), "replies")
-    up = linked.select("message_id", F.coalesce("reply_to", "message_id").alias("top"), F.col("reply_to").isNotNull().cast("int").alias("depth"))
-    while True:
-        higher = up.where("depth > 0").select(F.col("message_id").alias("top"), F.col("top").alias("next"), F.col("depth").alias("more"))
-        up = keep(up.join(higher, "top", "left").select(
-            "message_id", F.coalesce("next", "top").alias("top"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
-            F.col("next").isNotNull().alias("moved"),
-        ), "threads")
-        if up.where("moved").isEmpty():
-            break
-        up = up.drop("moved")
-    order = Window.partitionBy("thread_id").orderBy("depth", "message_id")
-    threads = up.select("message_id", F.col("top").alias("thread_id"), "depth").join(linked, "message_id")
-    return threads.select("thread_id", F.row_number().over(order).alias("position"), "message_id", "reply_to", "depth", "text")
+    first = F.col("reply_to").isNull()
+    up = linked.select("message_id", F.coalesce("reply_to", "message_id").alias("top"),
+                       F.when(first, 0).otherwise(1).alias("depth"), first.alias("done"))
+    # Each round doubles the distance looked up; only messages still below their thread's first take part.
+    while not up.where("not done").isEmpty():
+        higher = up.select(F.col("message_id").alias("top"), F.col("top").alias("next"),
+                           F.col("depth").alias("more"), F.col("done").alias("ends"))
+        moved = up.where("not done").join(higher, "top").select(
+            "message_id", F.col("next").alias("top"), (F.col("depth") + F.col("more")).alias("depth"), F.col("ends").alias("done"))
+        up = keep(up.where("done").union(moved), "threads")
+    places = _number(up.select(F.col("top").alias("thread_id"), "depth", "message_id"))
+    return places.join(linked, "message_id").select("thread_id", "position", "message_id", "reply_to", "depth", "text")
+
+
+def _number(rows: DataFrame) -> DataFrame:
+    """Add position, from 1 in each thread by depth and message_id. A thread may span many tasks:
+    rows are sorted into ranges and numbered inside each, from the count in the ranges before."""
+    ranges = keep(rows.repartitionByRange("thread_id", "depth", "message_id").withColumn("range", F.spark_partition_id()), "ranges")
+    earlier = Window.partitionBy("thread_id").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = ranges.groupBy("thread_id", "range").agg(F.count("*").alias("n")).select(
+        "thread_id", "range", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("start"))
+    inside = Window.partitionBy("thread_id", "range").orderBy("depth", "message_id")
+    numbered = ranges.withColumn("place", F.row_number().over(inside)).join(starts, ["thread_id", "range"])
+    return numbered.select("thread_id", "depth", "message_id", (F.col("start") + F.col("place")).cast("int").alias("position"))
