@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tickscope.llm.blocks import by_bucket, count_buckets, unpack
 from tickscope.llm.tables import per_text, read_table
-from tickscope.llm.words import Texts, hash_spans, order_by_value, pieces, rolling_hashes
+from tickscope.llm.words import PIECE_BYTES, Texts, hash_spans, order_by_value, pieces, rolling_hashes
 
 MATCH_BYTES = 100
 ANCHOR_BYTES = 24
@@ -170,6 +170,21 @@ def equal_windows(symbols: np.ndarray, length: int) -> np.ndarray:
     return group
 
 
+def copy_spans(data: np.ndarray, first: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """The spans of ``data`` one after another, copied in pieces: an index takes eight times
+    the memory of the bytes that it picks."""
+    upto = np.cumsum(length)
+    out = np.empty(length.sum(), dtype=data.dtype)
+    at = 0
+    while at < len(length):
+        base = upto[at] - length[at]
+        to = max(at + 1, int(np.searchsorted(upto, base + PIECE_BYTES, side="right")))
+        n = length[at:to]
+        out[base : upto[to - 1]] = data[np.arange(n.sum()) + np.repeat(first[at:to] - upto[at:to] + n + base, n)]
+        at = to
+    return out
+
+
 class Fragments:
     """Byte strings with their anchor's hash, row, document and start in the text."""
 
@@ -187,8 +202,7 @@ class Fragments:
         return self.__dict__["numbers"][name]
 
     def bytes_of(self, chosen: np.ndarray) -> np.ndarray:
-        length = self.length[chosen]
-        return self.data[np.arange(length.sum()) + np.repeat(self.first[chosen] - np.cumsum(length) + length, length)]
+        return copy_spans(self.data, self.first[chosen], self.length[chosen])
 
     def take(self, chosen: np.ndarray) -> Fragments:
         return Fragments(self.bytes_of(chosen), **{n: v[chosen] for n, v in self.numbers.items()})
@@ -245,7 +259,7 @@ def _halves(own: Fragments) -> tuple[Fragments, Fragments]:
         some = np.flatnonzero(a <= b)
         skip = (a - low)[some]
         length = (b - a)[some] + MATCH_BYTES
-        data = own.data[np.arange(length.sum()) + np.repeat(own.first[some] + skip - np.cumsum(length) + length, length)]
+        data = copy_spans(own.data, own.first[some] + skip, length)
         sides.append(Fragments(
             data, anchor=own.anchor[some], key=own.key[some], doc=own.doc[some], start=own.start[some] + skip,
             offset=own.offset[some] - skip, length=length,
@@ -290,7 +304,7 @@ def _fragments(part: pa.RecordBatch, texts: Texts) -> Fragments:
     mine = np.flatnonzero(np.isin(first, wanted))
     first, length = first[mine], last[mine] - first[mine] + MATCH_BYTES
     owner = np.searchsorted(texts.bounds, first, side="right") - 1
-    data = texts.data[np.arange(length.sum()) + np.repeat(first - np.cumsum(length) + length, length)]
+    data = copy_spans(texts.data, first, length)
     return Fragments(
         data, anchor=hashes[mine], key=part.column("key").to_numpy()[owner], doc=part.column("doc_id").to_numpy()[owner],
         start=first - texts.bounds[owner], offset=place[mine] - first, length=length,
