@@ -33,3 +33,25 @@ def test_timestamp_encoding(spark, data_dir, encoding, physical):
 def test_unknown_timestamp_encoding_raises(spark, data_dir):
     with pytest.raises(ValueError):
         store.write_events(jobs.event_table(spark, os.path.join(data_dir, "sf0.001")), "/nonexistent", "parquet", "INT32")
+
+
+def test_arrow_exports_into_one_folder_keep_every_event_once(spark, data_dir):
+    tables = os.path.join(data_dir, "sf0.001")
+    out = new_work_dir(spark, "events-arrow-again")
+    cols = list(store.EVENT_COLUMNS)
+    plain = jobs.event_table(spark, tables).select(*cols).cache()
+    first = plain.orderBy("ticker", "ts").first()
+    jobs.export_events_arrow(spark, tables, out_dir=out)
+    jobs.export_events_arrow(spark, tables, out_dir=out, tickers=[first.ticker])
+    saved = jobs.export_events_arrow(spark, tables, out_dir=out, start=first.session_date, end=first.session_date)
+    assert saved.count() == plain.count()
+    assert saved.select(*cols).exceptAll(plain).count() == 0
+    plain.unpersist()
+
+
+def test_unmerged_lines_are_all_kept(spark, data_dir):
+    tables = os.path.join(data_dir, "sf0.001")
+    lines = jobs.load_trades(spark, tables, merge_sub_trades=False)
+    merged = jobs.load_trades(spark, tables)
+    assert lines.columns == merged.columns
+    assert lines.select("ticker", "ts").distinct().count() == merged.count() < lines.count()

@@ -57,6 +57,20 @@ def test_signs_ignore_a_constant_price_shift(spark):
     assert base == moved
 
 
+def test_a_trade_at_the_mid_ties_at_every_price_level(spark):
+    # In binary, many of these cent prices differ from the computed mean of bid and ask.
+    def signs(shift):
+        rows = []
+        for i in range(400):
+            at, bid = BASE + dt.timedelta(seconds=i), 2200 + 7 * i + shift
+            rows.append(("AAA", DAY, at, (bid + 1) / 100, 100, bid / 100, 5, (bid + 2) / 100, 5))
+        got = sg.signed_trades(spark.createDataFrame(rows, EVENT_SCHEMA)).orderBy("ts").collect()
+        assert all(r.trade_price == r.mid_price for r in got)
+        return [r.sign for r in got]
+
+    assert signs(0) == signs(700) == [0] + [1] * 399
+
+
 def test_existing_sign_and_mid_are_kept(spark):
     e = sign_events(spark).withColumn("sign", F.lit(7)).withColumn("mid_price", F.lit(1.5))
     out = sg.signed_trades(e).collect()

@@ -198,13 +198,21 @@ def merge_events(
     )
 
 
-def load_trades(raw_trades: DataFrame, chunk_seconds: int = DEFAULT_CHUNK_SECONDS, **kwargs) -> DataFrame:
-    """Clean trades: regular trades in regular hours, sub-trades at one instant merged."""
+def load_trades(raw_trades: DataFrame, chunk_seconds: int = DEFAULT_CHUNK_SECONDS, *,
+                merge_sub_trades: bool = True, **kwargs) -> DataFrame:
+    """Clean trades: regular trades in regular hours, sub-trades at one instant merged unless
+    ``merge_sub_trades`` is false."""
+    if not merge_sub_trades:
+        return _distinct_lines(trade_lines(raw_trades, **kwargs), list(SESSION_KEYS)).select(*TRADE_COLUMNS)
     return merge_trades(trade_lines(raw_trades, **kwargs), chunk_seconds).select(*TRADE_COLUMNS)
 
 
-def load_quotes(raw_quotes: DataFrame, chunk_seconds: int = DEFAULT_CHUNK_SECONDS, **kwargs) -> DataFrame:
-    """Clean quotes: regular hours, one row per instant with each column's last value."""
+def load_quotes(raw_quotes: DataFrame, chunk_seconds: int = DEFAULT_CHUNK_SECONDS, *,
+                merge_sub_trades: bool = True, **kwargs) -> DataFrame:
+    """Clean quotes: regular hours, one row per instant with each column's last value, or every
+    line if ``merge_sub_trades`` is false."""
+    if not merge_sub_trades:
+        return _distinct_lines(quote_lines(raw_quotes, **kwargs), list(SESSION_KEYS)).select(*QUOTE_COLUMNS)
     return merge_quotes(quote_lines(raw_quotes, **kwargs), chunk_seconds).select(*QUOTE_COLUMNS)
 
 

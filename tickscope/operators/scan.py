@@ -19,6 +19,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickscope.operators.events import PRICE_DECIMAL
 from tickscope.operators.layout import CHUNK, DEFAULT_CHUNK_SECONDS, SESSION_KEYS, with_chunk
 
 _UNB = Window.unboundedPreceding
@@ -86,6 +87,13 @@ def forward_fill(
     return out.select(*[F.col(c) for c in df.columns if c not in cols], *filled)
 
 
+def mean_price(bid: Column, ask: Column) -> Column:
+    """Mean of two prices, added as decimals and converted once, as merged trade prices are: a
+    trade at the mid then equals it exactly. Prices beyond the decimal range are added as they are."""
+    exact = (bid.try_cast(PRICE_DECIMAL) + ask.try_cast(PRICE_DECIMAL)) / F.lit(2)
+    return F.coalesce(exact.cast("double"), (bid + ask) / F.lit(2.0))
+
+
 def scan_events(
     events: DataFrame,
     *,
@@ -159,7 +167,7 @@ def scan_events(
     ask_f = F.coalesce(F.col("_ask_l"), F.col("_cask"))
     pbid = F.coalesce(F.col("_pbid_l"), F.col("_cbid"))
     pask = F.coalesce(F.col("_pask_l"), F.col("_cask"))
-    mid = F.col("mid_price") if "mid_price" in df.columns else ((bid_f + ask_f) / F.lit(2.0))
+    mid = F.col("mid_price") if "mid_price" in df.columns else mean_price(bid_f, ask_f)
     is_trade = F.col("trade_price").isNotNull()
     tick_dir = F.when(
         is_trade,
@@ -171,7 +179,7 @@ def scan_events(
         bid_f.alias("bid_filled"),
         ask_f.alias("ask_filled"),
         mid.alias("mid_price"),
-        ((pbid + pask) / F.lit(2.0)).alias("prev_mid"),
+        mean_price(pbid, pask).alias("prev_mid"),
         F.when(F.col("_rn") == 1, F.col("_prev_row_tp")).otherwise(F.col("_ptp_l")).alias("prev_trade"),
         tick_dir.cast("int").alias("tick_dir"),
     )

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tickscope.operators.events import require_event_columns
 from tickscope.operators.layout import CHUNK, DEFAULT_CHUNK_SECONDS, SESSION_KEYS
-from tickscope.operators.scan import forward_fill, scan_events
+from tickscope.operators.scan import forward_fill, mean_price, scan_events
 
 SIGNED_COLUMNS = (
     "ticker", "session_date", "ts", "trade_price", "trade_volume",
@@ -106,7 +106,7 @@ def fill_trade_quotes(events: DataFrame, *, keys: Sequence[str] = SESSION_KEYS,
         trades, ["bid_price", "bid_volume", "ask_price", "ask_volume"],
         keys=keys, backfill_leading=True, chunk_seconds=chunk_seconds,
     )
-    out = filled.withColumn("mid_price", (F.col("bid_price") + F.col("ask_price")) / F.lit(2.0))
+    out = filled.withColumn("mid_price", mean_price(F.col("bid_price"), F.col("ask_price")))
     return out.select(*_keep_chunk(out, PREVAILING_COLUMNS))
 
 

@@ -2,7 +2,8 @@
 
 Each job takes a SparkSession and the folder holding ``tick_trades``, ``tick_quotes`` and
 ``archive_members``, plus its own parameters, and returns a DataFrame. Jobs only compose
-operators; all work stays lazy until the caller acts on the result.
+operators. Tables that several branches of a job read are saved when the job is called; the
+rest stays lazy until the caller acts on the result.
 """
 
 from __future__ import annotations
@@ -143,6 +144,8 @@ def trade_counts(spark, tables_dir, minutes: int = 5, **kw):
 
 
 def counts_by_sign(spark, tables_dir, ticker: str | None = None, **kw):
+    if ticker is not None:
+        kw["tickers"] = [ticker]
     return pf.counts_by_sign(lagged_signs(spark, tables_dir, **kw), ticker)
 
 
@@ -187,12 +190,12 @@ def response_curve_fft(spark, tables_dir, tau_max: int = 100, **kw):
 
 
 def response_by_day(spark, tables_dir, start_date=None, days: int = 3, tau_max: int = 1000,
-                    ticker: str | None = None, **kw):
+                    ticker: str | None = None, method: str = "pairs", **kw):
     start_date = start_date or first_session(spark, tables_dir)
     start = _dt.date.fromisoformat(str(start_date))
     s = signed(spark, tables_dir, start=start, end=start + _dt.timedelta(days=days - 1),
                tickers=[ticker] if ticker else None, **kw)
-    return rs.response_by_day(s, start_date=start, days=days, tau_max=tau_max, ticker=ticker)
+    return rs.response_by_day(s, start_date=start, days=days, tau_max=tau_max, ticker=ticker, method=method)
 
 
 def response_trend(spark, tables_dir, tau_max: int = 1000, **kw):
@@ -203,12 +206,12 @@ def response_ccdf(spark, tables_dir, tau_max: int = 1000, **kw):
     return rs.response_ccdf(rs.response_curve(signed(spark, tables_dir, **kw), tau_max=tau_max))
 
 
-def response_by_side(spark, tables_dir, tau_max: int = 1000, **kw):
-    return rs.response_by_side(signed(spark, tables_dir, **kw), tau_max=tau_max)
+def response_by_side(spark, tables_dir, tau_max: int = 1000, method: str = "pairs", **kw):
+    return rs.response_by_side(signed(spark, tables_dir, **kw), tau_max=tau_max, method=method)
 
 
-def response_by_hour(spark, tables_dir, tau_max: int = 1000, **kw):
-    return rs.response_by_hour(signed(spark, tables_dir, **kw), tau_max=tau_max)
+def response_by_hour(spark, tables_dir, tau_max: int = 1000, method: str = "pairs", **kw):
+    return rs.response_by_hour(signed(spark, tables_dir, **kw), tau_max=tau_max, method=method)
 
 
 def response_by_bucket(spark, tables_dir, tau_max: int = 1000, **kw):
@@ -248,7 +251,7 @@ def time_bars(spark, tables_dir, **kw):
 
 
 def label_shares(spark, tables_dir, start=None, end=None, **kw):
-    lab = labelled(spark, tables_dir, **kw)
+    lab = labelled(spark, tables_dir, start=start, end=end, **kw)
     return lb.label_shares(lab, lb.time_bars(lab), start, end)
 
 
@@ -371,7 +374,7 @@ def dtw_score(spark, tables_dir, exact_dtw: bool = False, **kw):
 
 def trailing_baseline(spark, tables_dir, baseline: int = dt.DEFAULT_BASELINE, **kw):
     """Baselines of the two scores that use one: the stability score and the DTW distance."""
-    s = detection_scores(spark, tables_dir, with_dtw=True, **kw)
+    s = materialize(detection_scores(spark, tables_dir, with_dtw=True, **kw), "scores")
     parts = []
     for model, col in (("three_sigma", "stability_score"), ("dtw", "dtw")):
         b = dt.trailing_baseline(s, col, baseline)
@@ -383,6 +386,8 @@ def trailing_baseline(spark, tables_dir, baseline: int = dt.DEFAULT_BASELINE, **
 def _trace(model: str, with_dtw: bool):
     def job(spark, tables_dir, baseline: int = dt.DEFAULT_BASELINE, **kw):
         s = detection_scores(spark, tables_dir, with_dtw=with_dtw, **kw)
+        if model in ("three_sigma", "dtw"):  # their baselines read the scores twice
+            s = materialize(s, "scores")
         return dt.detector_trace(s, model, baseline)
     job.__name__ = f"detect_{model}"
     job.__doc__ = f"Detector trace of the {model.replace('_', ' ')} model: one row per step."
@@ -396,14 +401,14 @@ detect_dtw = _trace("dtw", True)
 
 
 def detector_evaluation(spark, tables_dir, baseline: int = dt.DEFAULT_BASELINE, **kw):
-    s = detection_scores(spark, tables_dir, with_dtw=True, **kw)
+    s = materialize(detection_scores(spark, tables_dir, with_dtw=True, **kw), "scores")
     return dt.evaluate(dt.all_traces(s, baseline))
 
 
 def alarm_log(spark, tables_dir, k: int = dt.DEFAULT_K, start_time: str | None = None,
               baseline: int = dt.DEFAULT_BASELINE, **kw):
     b = bars(spark, tables_dir, **kw)
-    s = dt.score_steps(b, k=k, start_time=start_time, with_dtw=True)
+    s = materialize(dt.score_steps(b, k=k, start_time=start_time, with_dtw=True), "scores")
     return dt.alarm_log(s, b, k=k, start_time=start_time, baseline=baseline)
 
 

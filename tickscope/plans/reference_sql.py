@@ -71,7 +71,7 @@ scan1 AS (
          w_before AS (PARTITION BY ticker, session_date ORDER BY ts ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
 ),
 scan2 AS (
-  SELECT *, (bid_f + ask_f) / 2 AS mid_price,
+  SELECT *, CAST((CAST(bid_f AS DECIMAL(28,10)) + CAST(ask_f AS DECIMAL(28,10))) * 0.5 AS DOUBLE) AS mid_price,
     CASE WHEN trade_price IS NOT NULL AND prev_trade_price IS NOT NULL
          THEN CAST(sign(trade_price - prev_trade_price) AS INTEGER) END AS tick
   FROM scan1
@@ -114,7 +114,7 @@ filled AS (
   WINDOW wp AS (PARTITION BY ticker, session_date ORDER BY ts ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
          wa AS (PARTITION BY ticker, session_date ORDER BY ts ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)
 ),
-filled_mid AS (SELECT *, (bid_price + ask_price) / 2 AS mid_price FROM filled),
+filled_mid AS (SELECT *, CAST((CAST(bid_price AS DECIMAL(28,10)) + CAST(ask_price AS DECIMAL(28,10))) * 0.5 AS DOUBLE) AS mid_price FROM filled),
 extremes AS (
   SELECT *, max(mid_price) OVER wr AS hi, min(mid_price) OVER wr AS lo
   FROM filled_mid WHERE mid_price IS NOT NULL

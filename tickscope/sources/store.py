@@ -7,10 +7,9 @@
   year-month.
 * Events can also be exported as Arrow IPC files, one folder per ticker, for tools that
   memory-map Arrow. Spark has no Arrow file source, so tasks write and read the files
-  themselves through ``pyarrow.fs`` (local, HDFS or object stores alike). Each task
-  writes one file per ticker it holds, under a name fixed by its partition, through a
-  temporary name and a rename, so a retried task replaces its own output and never
-  duplicates it.
+  themselves through ``pyarrow.fs`` (local, HDFS or object stores alike). Each session is
+  one file under a fixed name, written through a temporary name and a rename, so a retried
+  task or a later export replaces it and never duplicates rows.
 """
 
 from __future__ import annotations
@@ -19,6 +18,7 @@ import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.fs as pafs
 import pyarrow.ipc as ipc
 from pyspark.sql import DataFrame, SparkSession
@@ -136,55 +136,55 @@ def _fs(root: str) -> tuple[pafs.FileSystem, str]:
 
 def _arrow_writer(root: str):
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from pyspark import TaskContext
-
-        ctx = TaskContext.get()
-        part = ctx.partitionId() if ctx is not None else 0
         fs, base = _fs(root)
-        open_files: dict[str, tuple] = {}
-        counts: dict[str, int] = {}
-        try:
-            for batch in batches:
-                if batch.num_rows == 0:
-                    continue
-                tickers = batch.column(batch.schema.get_field_index("ticker"))
-                for ticker in pa.compute.unique(tickers).to_pylist():
-                    sub = batch.filter(pa.compute.equal(tickers, ticker))
-                    if ticker not in open_files:
-                        folder = f"{base}/ticker={ticker}"
-                        fs.create_dir(folder, recursive=True)
-                        final = f"{folder}/part-{part:05d}{ARROW_SUFFIX}"
-                        tmp = f"{folder}/.tmp-{part:05d}-{uuid.uuid4().hex}"
-                        stream = fs.open_output_stream(tmp)
-                        open_files[ticker] = (ipc.new_file(stream, batch.schema), stream, tmp, final)
-                        counts[ticker] = 0
-                    open_files[ticker][0].write_batch(sub)
-                    counts[ticker] += sub.num_rows
-        finally:
-            for ticker, (writer, stream, tmp, final) in open_files.items():
-                writer.close()
-                stream.close()
-        for ticker, (_, _, tmp, final) in open_files.items():
-            fs.move(tmp, final)
-        yield pa.RecordBatch.from_pydict(
-            {"path": [v[3] for v in open_files.values()], "rows": [counts[t] for t in open_files]},
-            schema=pa.schema([("path", pa.string()), ("rows", pa.int64())]),
-        )
+        session, writer, stream, names = None, None, None, ("", "")
+        files = rows = 0
+
+        def finish() -> None:
+            writer.close()
+            stream.close()
+            fs.move(*names)
+
+        for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            tickers, days = batch["ticker"], batch["session_date"]
+            new = pc.or_(pc.not_equal(tickers[1:], tickers[: batch.num_rows - 1]), pc.not_equal(days[1:], days[: batch.num_rows - 1]))
+            cuts = [0, *(pc.indices_nonzero(new).to_numpy() + 1).tolist(), batch.num_rows]
+            for at, to in zip(cuts[:-1], cuts[1:], strict=True):
+                found = tickers[at].as_py(), days[at].as_py()
+                if found != session:
+                    if writer is not None:
+                        finish()
+                    session = found
+                    folder = f"{base}/ticker={session[0]}"
+                    fs.create_dir(folder, recursive=True)
+                    names = f"{folder}/.tmp-{uuid.uuid4().hex}", f"{folder}/{session[1]}{ARROW_SUFFIX}"
+                    stream = fs.open_output_stream(names[0])
+                    writer = ipc.new_file(stream, batch.schema)
+                    files += 1
+                writer.write_batch(batch.slice(at, to - at))
+                rows += to - at
+        if writer is not None:
+            finish()
+        yield pa.RecordBatch.from_pydict({"files": [files], "rows": [rows]})
 
     return write
 
 
-def write_events_arrow(events: DataFrame, path: str) -> list[tuple[str, int]]:
-    """Write events as Arrow IPC files under ``path/ticker=<ticker>/`` and run the job.
+def write_events_arrow(events: DataFrame, path: str) -> tuple[int, int]:
+    """Write events as ``path/ticker=<ticker>/<session date>.arrow``; returns the numbers of
+    files and rows.
 
-    Returns the written (file, rows) pairs: one per task and ticker, not per row. Rows
-    are rebalanced on the ticker first, so a ticker's rows sit in few tasks (a heavy
-    ticker is split by size) and each file holds them in time order.
+    A session of a ticker is one file under a fixed name, so writing it again replaces it,
+    whichever other sessions are written along. Its rows, at most one per instant, pass
+    through one task in time order; they are never held together.
     """
-    laid_out = events.select(*EVENT_COLUMNS).hint("rebalance", "ticker").sortWithinPartitions(
+    laid_out = events.select(*EVENT_COLUMNS).repartition("ticker", "session_date").sortWithinPartitions(
         "ticker", "session_date", "ts")
-    written = laid_out.mapInArrow(_arrow_writer(path), "path string, rows long")
-    return [(r["path"], r["rows"]) for r in written.collect()]
+    written = laid_out.mapInArrow(_arrow_writer(path), "files long, rows long")
+    total = written.selectExpr("coalesce(sum(files), 0) AS files", "coalesce(sum(rows), 0) AS rows").first()
+    return total.files, total.rows
 
 
 def _open_any(fs: pafs.FileSystem, path: str) -> Iterator[pa.RecordBatch]:
