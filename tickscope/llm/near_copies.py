@@ -131,13 +131,25 @@ def _one_each(values: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndar
 def _ordered_sets(sets: DataFrame, buckets: int) -> DataFrame:
     """(set_key, shingles, counts): the shingles that several sets have, with how many do."""
 
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = pa.schema([("bucket", pa.int64()), ("value", pa.binary()), ("key", pa.binary())])
-        for part, texts in pieces(batches, size=16 << 20):
+    schema = pa.schema([("bucket", pa.int64()), ("value", pa.binary()), ("key", pa.binary())])
+
+    def send(values: list[np.ndarray], keys: list[np.ndarray]) -> pa.RecordBatch:
+        value, key = np.concatenate(values), np.concatenate(keys)
+        rows = by_bucket((value % np.uint64(buckets)).astype(np.int64), {"value": value, "key": key})
+        return pa.RecordBatch.from_pylist(list(rows), schema=schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        values, keys, size = [], [], 0
+        for part, texts in pieces(batches):
             hashes, bounds = _sets(texts)
-            keys = np.repeat(part.column("set_key").to_numpy(), np.diff(bounds))
-            rows = by_bucket((hashes % np.uint64(buckets)).astype(np.int64), {"value": hashes, "key": keys})
-            yield pa.RecordBatch.from_pylist(list(rows), schema=schema)
+            values.append(hashes)
+            keys.append(np.repeat(part.column("set_key").to_numpy(), np.diff(bounds)))
+            size += len(hashes)
+            if size >= TASK_VALUES:
+                yield send(values, keys)
+                values, keys, size = [], [], 0
+        if size:
+            yield send(values, keys)
 
     def count(table: pa.Table) -> pa.Table:
         values, keys = unpack(table, "value", "<u8"), unpack(table, "key", "<i8")
@@ -148,7 +160,7 @@ def _ordered_sets(sets: DataFrame, buckets: int) -> DataFrame:
         schema = pa.schema([("set_key", pa.int64()), ("shingles", pa.binary()), ("counts", pa.binary())])
         return pa.Table.from_pylist([{"set_key": r.pop("bucket")} | r for r in rows], schema=schema)
 
-    sent = sets.select("set_key", "text").mapInArrow(send, "bucket long, value binary, key binary")
+    sent = sets.select("set_key", "text").mapInArrow(run, "bucket long, value binary, key binary")
     counted = sent.groupBy("bucket").applyInArrow(count, "set_key long, shingles binary, counts binary")
     return counted.groupBy("set_key").agg(F.collect_list(F.struct("shingles", "counts")).alias("parts"))
 
@@ -196,7 +208,7 @@ def tree_join(sets: list[np.ndarray], sizes: np.ndarray, block: np.ndarray, acro
     depth = 1 + max(map(len, paths), default=0)
     for low in range(0, len(paths), width):
         probes = range(low, min(low + width, len(paths)))
-        member = np.zeros((kinds, len(probes)), dtype=np.int32)
+        member = np.zeros((kinds, len(probes)), dtype=np.uint8)
         for column, p in enumerate(probes):
             member[paths[p], column] = 1
         overlap = np.zeros((depth, len(probes)), dtype=np.int32)
@@ -211,7 +223,7 @@ def tree_join(sets: list[np.ndarray], sizes: np.ndarray, block: np.ndarray, acro
                 wanted &= block[low : low + len(probes)] != block[i]
             if not np.any(wanted & (overlap[known] + len(path) - known >= needed)):
                 continue
-            np.cumsum(member[path[known:]], axis=0, out=overlap[known + 1 : len(path) + 1])
+            np.cumsum(member[path[known:]], axis=0, dtype=np.int32, out=overlap[known + 1 : len(path) + 1])
             overlap[known + 1 : len(path) + 1] += overlap[known]
             known = len(path)
             linked = np.flatnonzero(wanted & (overlap[known] >= needed))
