@@ -36,6 +36,7 @@ KEYS = {
     "walk_forward_windows": ["ticker", "session_date", "step"],
     "tick_file_catalog": ["archive", "member"], "archive_type_counts": ["ext"],
     "partition_raw_ticks": ["kind", "file", "seq"], "intraday_series": ["ticker", "ts"],
+    "delivery_audit": ["kind", "file"], "session_report": ["ticker", "session_date"],
     "response_by_day": ["ticker", "session_date", "tau"],
     "response_half_hour_marks": ["ticker", "session_date", "bucket_start", "tau"],
 }

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickscope.operators.events import require_event_columns
@@ -49,6 +49,13 @@ def prevailing_quote(events: DataFrame, *, keys: Sequence[str] = SESSION_KEYS,
     return out.select(*_keep_chunk(out, PREVAILING_COLUMNS))
 
 
+def quote_sign() -> Column:
+    """Sign of a scanned trade row by the quote rule with a tick test."""
+    p, m = F.col("trade_price"), F.col("mid_price")
+    sign = F.when(p > m, F.lit(1)).when(p < m, F.lit(-1)).otherwise(F.coalesce(F.col("tick_dir"), F.lit(0)))
+    return sign.cast("int")
+
+
 def signed_trades(events: DataFrame, *, keys: Sequence[str] = SESSION_KEYS,
                   chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
     """Trades signed against the prevailing quote, with a tick test on ties.
@@ -58,12 +65,10 @@ def signed_trades(events: DataFrame, *, keys: Sequence[str] = SESSION_KEYS,
     require_event_columns(events)
     given_sign = "sign" in events.columns
     s = scan_events(events, keys=keys, chunk_seconds=chunk_seconds).filter(F.col("trade_price").isNotNull())
-    p, m = F.col("trade_price"), F.col("mid_price")
-    sign = F.when(p > m, F.lit(1)).when(p < m, F.lit(-1)).otherwise(F.coalesce(F.col("tick_dir"), F.lit(0)))
     out = (
         s.withColumn("bid_price", F.col("bid_filled"))
         .withColumn("ask_price", F.col("ask_filled"))
-        .withColumn("sign", F.col("sign").cast("int") if given_sign else sign.cast("int"))
+        .withColumn("sign", F.col("sign").cast("int") if given_sign else quote_sign())
     )
     return out.select(*_keep_chunk(out, SIGNED_COLUMNS))
 

@@ -18,6 +18,7 @@ from tickscope.operators import detect as dt
 from tickscope.operators import events as ev
 from tickscope.operators import labels as lb
 from tickscope.operators import profile as pf
+from tickscope.operators import reports as rp
 from tickscope.operators import response as rs
 from tickscope.operators import signing as sg
 from tickscope.operators.layout import DEFAULT_CHUNK_SECONDS
@@ -269,6 +270,19 @@ def archive_type_counts(spark, tables_dir):
     return ct.archive_type_counts(read_archive_members(spark, tables_dir))
 
 
+# Reports ------------------------------------------------------------------------------
+
+def delivery_audit(spark, tables_dir, **kw):
+    """Every tick file of a delivery with its listing, line count and odd lines."""
+    return rp.delivery_audit(read_trades(spark, tables_dir), read_quotes(spark, tables_dir),
+                             read_archive_members(spark, tables_dir), **kw)
+
+
+def session_report(spark, tables_dir, bucket_seconds: int = 300, **kw):
+    """Prices, volume and market quality per stock and session."""
+    return rp.session_report(events(spark, tables_dir, **kw), bucket_seconds=bucket_seconds)
+
+
 # Saved datasets -----------------------------------------------------------------------
 
 def build_events(spark, tables_dir, out_dir: str | None = None, fmt: str = "parquet",

@@ -430,6 +430,88 @@ FROM pairs
 WHERE session_date = {_FIRST_SESSION} AND epoch_us(bucket_start) % 3600000000 IN (0, 1800000000)
 GROUP BY ALL"""
 
+DELIVERY_AUDIT_SQL = """
+WITH lines AS (
+  SELECT 'trade' AS kind, file, seq, ticker, CASE WHEN NOT isnan(xltime) THEN xltime END AS xltime,
+         CASE WHEN NOT isnan(trade_price) THEN trade_price END AS p1, trade_volume AS v1,
+         NULL::DOUBLE AS p2, NULL::BIGINT AS v2
+  FROM tick_trades
+  UNION ALL
+  SELECT 'bbo', file, seq, ticker, CASE WHEN NOT isnan(xltime) THEN xltime END,
+         CASE WHEN NOT isnan(bid_price) THEN bid_price END, bid_volume,
+         CASE WHEN NOT isnan(ask_price) THEN ask_price END, ask_volume
+  FROM tick_quotes
+),
+marked AS (
+  SELECT *,
+    xltime < max(xltime) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS late,
+    row_number() OVER w > 1 AND lag(ticker) OVER w IS NOT DISTINCT FROM ticker
+      AND lag(xltime) OVER w IS NOT DISTINCT FROM xltime AND lag(p1) OVER w IS NOT DISTINCT FROM p1
+      AND lag(v1) OVER w IS NOT DISTINCT FROM v1 AND lag(p2) OVER w IS NOT DISTINCT FROM p2
+      AND lag(v2) OVER w IS NOT DISTINCT FROM v2 AS repeated,
+    min(file) OVER e <> max(file) OVER e AS resent
+  FROM lines
+  WINDOW w AS (PARTITION BY kind, file ORDER BY seq), e AS (PARTITION BY kind, ticker, xltime, p1, v1, p2, v2)
+),
+counted AS (
+  SELECT kind, file, count(*) AS lines, count(*) FILTER (WHERE late) AS late_lines,
+         count(*) FILTER (WHERE repeated) AS repeated_lines, count(*) FILTER (WHERE resent) AS resent_lines,
+         count(*) FILTER (WHERE p1 IS NULL OR (kind = 'bbo' AND p2 IS NULL)) AS unpriced_lines
+  FROM marked GROUP BY kind, file
+),
+names AS (
+  SELECT regexp_extract(member, '([^/]*)$', 1) AS file FROM archive_members WHERE member_type = 'file'
+),
+listed AS (
+  SELECT CASE WHEN file LIKE '%trade%' THEN 'trade' ELSE 'bbo' END AS kind, file, count(*) AS members
+  FROM names
+  WHERE file LIKE '%.csv.gz' AND (file LIKE '%trade%' OR file LIKE '%bbo%')
+    AND try_strptime(regexp_extract(file, '^(\\d{4}-\\d{2}-\\d{2})(-|$)', 1), '%Y-%m-%d') IS NOT NULL
+  GROUP BY ALL
+)
+SELECT kind, file, coalesce(members, 0) AS members, coalesce(lines, 0) AS lines,
+       CASE WHEN members IS NULL THEN 'unlisted' WHEN lines IS NULL THEN 'empty' ELSE 'ok' END AS status,
+       coalesce(late_lines, 0) AS late_lines, coalesce(repeated_lines, 0) AS repeated_lines,
+       coalesce(resent_lines, 0) AS resent_lines, coalesce(unpriced_lines, 0) AS unpriced_lines
+FROM counted FULL JOIN listed USING (kind, file)"""
+
+SESSION_REPORT_SQL = "WITH" + _SCANNED + """,
+standing AS (
+  SELECT ticker, session_date, ask_f - bid_f AS spread,
+         epoch_us(lead(ts) OVER (PARTITION BY ticker, session_date ORDER BY ts)) - epoch_us(ts) AS us
+  FROM scan3
+),
+spreads AS (
+  SELECT ticker, session_date, sum(spread * us) / nullif(sum(us), 0) AS spread
+  FROM standing WHERE spread IS NOT NULL GROUP BY ALL
+),
+closes AS (
+  SELECT ticker, session_date, epoch_us(ts) // 300000000 AS bucket, arg_max(trade_price, ts) AS p
+  FROM signed GROUP BY ALL
+),
+changes AS (
+  SELECT ticker, session_date, p, lag(p) OVER (PARTITION BY ticker, session_date ORDER BY bucket) AS before FROM closes
+),
+volatilities AS (
+  SELECT ticker, session_date,
+         CASE WHEN min(p) > 0 THEN sqrt(coalesce(sum(CASE WHEN p > 0 AND before > 0 THEN ln(p / before) ^ 2 END), 0)) END AS volatility
+  FROM changes GROUP BY ALL
+),
+tops AS (
+  SELECT *, coalesce(trade_volume, 0) AS v, max(trade_price) OVER (PARTITION BY ticker, session_date ORDER BY ts) AS top
+  FROM signed
+),
+days AS (
+  SELECT ticker, session_date, arg_min(trade_price, ts) AS open, max(trade_price) AS high, min(trade_price) AS low,
+         arg_max(trade_price, ts) AS close, count(*) AS trades, sum(v)::BIGINT AS volume,
+         sum(trade_price * v) / nullif(sum(v), 0) AS vwap,
+         sum(sign * v) / nullif(sum(v) FILTER (WHERE sign <> 0), 0) AS imbalance,
+         CASE WHEN min(trade_price) > 0 THEN min(trade_price / top) - 1 END AS max_drop
+  FROM tops GROUP BY ALL
+)
+SELECT ticker, session_date, open, high, low, close, trades, volume, vwap, imbalance, spread, volatility, max_drop
+FROM days LEFT JOIN spreads USING (ticker, session_date) LEFT JOIN volatilities USING (ticker, session_date)"""
+
 QUERY_SQL = {
     "load_trades": LOAD_TRADES_SQL,
     "load_quotes": LOAD_QUOTES_SQL,
@@ -471,4 +553,6 @@ QUERY_SQL = {
     "response_half_hour_marks": RESPONSE_HALF_HOUR_MARKS_SQL,
     "tick_file_catalog": TICK_FILE_CATALOG_SQL,
     "archive_type_counts": ARCHIVE_TYPE_COUNTS_SQL,
+    "delivery_audit": DELIVERY_AUDIT_SQL,
+    "session_report": SESSION_REPORT_SQL,
 }
