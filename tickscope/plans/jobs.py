@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickscope.functions.timefn import serial_to_timestamp, session_date
+from tickscope.operators import crashes as cr
 from tickscope.operators import detect as dt
 from tickscope.operators import events as ev
 from tickscope.operators import labels as lb
@@ -247,6 +248,25 @@ def crash_days(spark, tables_dir, **kw):
     return lb.crash_days(labelled(spark, tables_dir, **kw))
 
 
+def _quoted_labels(spark, tables_dir, width_seconds: int, threshold: float, **kw) -> DataFrame:
+    """Crash labels by the quote in force at each trade, whenever it was given."""
+    quoted = sg.prevailing_quote(events(spark, tables_dir, **kw))
+    return materialize(lb.crash_labels(quoted, width_seconds=width_seconds, threshold=threshold), "quoted-labels")
+
+
+def crash_episodes(spark, tables_dir, width_seconds: int = lb.DEFAULT_WIDTH_SECONDS,
+                   threshold: float = lb.DEFAULT_THRESHOLD, **kw):
+    """Each crash of each stock: when it was, how deep, and how much was regained by the close."""
+    return cr.crash_episodes(_quoted_labels(spark, tables_dir, width_seconds, threshold, **kw),
+                             width_seconds=width_seconds)
+
+
+def market_crash_timeline(spark, tables_dir, width_seconds: int = lb.DEFAULT_WIDTH_SECONDS,
+                          threshold: float = lb.DEFAULT_THRESHOLD, **kw):
+    """Minute by minute, how many stocks are in a crash and how far prices have moved."""
+    return cr.market_crash_timeline(_quoted_labels(spark, tables_dir, width_seconds, threshold, **kw))
+
+
 def time_bars(spark, tables_dir, **kw):
     return bars(spark, tables_dir, **kw)
 

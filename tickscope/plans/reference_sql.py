@@ -512,6 +512,66 @@ days AS (
 SELECT ticker, session_date, open, high, low, close, trades, volume, vwap, imbalance, spread, volatility, max_drop
 FROM days LEFT JOIN spreads USING (ticker, session_date) LEFT JOIN volatilities USING (ticker, session_date)"""
 
+# Trades with a prevailing mid price, labelled over the 30 minutes before them.
+_QUOTED_LABELS = _SCANNED + """,
+quoted AS (
+  SELECT *, max(mid_price) OVER wr AS hi, min(mid_price) OVER wr AS lo
+  FROM scan3 WHERE trade_price IS NOT NULL AND mid_price IS NOT NULL
+  WINDOW wr AS (PARTITION BY ticker, session_date ORDER BY ts
+                RANGE BETWEEN INTERVAL 1799999999 MICROSECONDS PRECEDING AND CURRENT ROW)
+),
+quoted_labels AS (
+  SELECT ticker, session_date, ts, trade_volume, mid_price,
+         CAST(((lo - hi) / hi <= -0.05 AND (hi - lo) / lo >= 0.05) AS INTEGER) AS is_crash
+  FROM quoted
+)"""
+
+CRASH_EPISODES_SQL = "WITH" + _QUOTED_LABELS + """,
+begun AS (
+  SELECT *, is_crash = 1 AND lag(is_crash, 1, 0) OVER w = 0 AS begins
+  FROM quoted_labels WINDOW w AS (PARTITION BY ticker, session_date ORDER BY ts)
+),
+numbered_runs AS (
+  SELECT *, (count(*) FILTER (WHERE begins) OVER (PARTITION BY ticker, session_date ORDER BY ts))::INTEGER AS episode
+  FROM begun
+),
+episodes AS (
+  SELECT ticker, session_date, episode, min(ts) AS start_ts, max(ts) AS end_ts, count(*) AS trades,
+         coalesce(sum(trade_volume), 0)::BIGINT AS volume
+  FROM numbered_runs WHERE is_crash = 1 GROUP BY ALL
+),
+swings AS (
+  SELECT e.ticker, e.session_date, episode, first(mid_price ORDER BY mid_price DESC, ts) AS high_price,
+         first(ts ORDER BY mid_price DESC, ts) AS high_ts, first(mid_price ORDER BY mid_price, ts) AS low_price,
+         first(ts ORDER BY mid_price, ts) AS low_ts
+  FROM episodes e JOIN quoted_labels q ON q.ticker = e.ticker AND q.session_date = e.session_date
+    AND q.ts > e.start_ts - INTERVAL 30 MINUTES AND q.ts <= e.end_ts
+  GROUP BY ALL
+),
+last_mids AS (SELECT ticker, session_date, arg_max(mid_price, ts) AS close_price FROM quoted_labels GROUP BY ALL)
+SELECT ticker, session_date, episode, start_ts, end_ts, trades, volume, high_price, high_ts, low_price, low_ts,
+       CASE WHEN high_ts < low_ts THEN 'fall' ELSE 'rise' END AS direction,
+       (high_price - low_price) / high_price AS depth, close_price,
+       (close_price - low_price) / (high_price - low_price) AS regained
+FROM episodes JOIN swings USING (ticker, session_date, episode) JOIN last_mids USING (ticker, session_date)"""
+
+MARKET_CRASH_TIMELINE_SQL = "WITH" + _QUOTED_LABELS + """,
+spans AS (
+  SELECT session_date, min(epoch_us(ts)) // 60000000 AS a, max(epoch_us(ts)) // 60000000 AS b
+  FROM quoted_labels GROUP BY ALL
+),
+minutes AS (SELECT session_date, unnest(range(a, b + 1)) AS minute FROM spans),
+states AS (
+  SELECT m.session_date, minute, ticker, arg_max(is_crash, ts) AS is_crash,
+         arg_max(mid_price, ts) / nullif(arg_min(mid_price, ts), 0) - 1 AS change
+  FROM minutes m JOIN quoted_labels q ON q.session_date = m.session_date AND epoch_us(q.ts) // 60000000 <= minute
+  GROUP BY ALL
+)
+SELECT session_date, make_timestamp(minute * 60000000) AS minute_start, count(*) AS tickers,
+       sum(is_crash)::BIGINT AS in_crash, avg(is_crash) AS crash_share, median(change) AS median_change,
+       min(change) AS worst_change, max(change) AS best_change
+FROM states GROUP BY session_date, minute"""
+
 QUERY_SQL = {
     "load_trades": LOAD_TRADES_SQL,
     "load_quotes": LOAD_QUOTES_SQL,
@@ -553,6 +613,8 @@ QUERY_SQL = {
     "response_half_hour_marks": RESPONSE_HALF_HOUR_MARKS_SQL,
     "tick_file_catalog": TICK_FILE_CATALOG_SQL,
     "archive_type_counts": ARCHIVE_TYPE_COUNTS_SQL,
+    "crash_episodes": CRASH_EPISODES_SQL,
+    "market_crash_timeline": MARKET_CRASH_TIMELINE_SQL,
     "delivery_audit": DELIVERY_AUDIT_SQL,
     "session_report": SESSION_REPORT_SQL,
 }
