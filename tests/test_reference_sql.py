@@ -37,6 +37,7 @@ KEYS = {
     "tick_file_catalog": ["archive", "member"], "archive_type_counts": ["ext"],
     "partition_raw_ticks": ["kind", "file", "seq"], "intraday_series": ["ticker", "ts"],
     "crash_episodes": ["ticker", "session_date", "episode"], "market_crash_timeline": ["session_date", "minute_start"],
+    "clean_tick_tape": ["kind", "file", "seq"],
     "delivery_audit": ["kind", "file"], "session_report": ["ticker", "session_date"],
     "response_by_day": ["ticker", "session_date", "tau"],
     "response_half_hour_marks": ["ticker", "session_date", "bucket_start", "tau"],

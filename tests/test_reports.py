@@ -23,3 +23,12 @@ def test_session_report_with_longer_chunks(spark, data_dir):
     events = jobs.events(spark, tables, chunk_seconds=300)
     got = jobs.rp.session_report(events, chunk_seconds=300).toPandas()
     assert compare(got, ref, ["ticker", "session_date"], rel=1e-7) == []
+
+
+def test_unmerged_lines_keep_vendor_columns_on_request(spark, data_dir):
+    tables = os.path.join(data_dir, "sf0.001")
+    whole = jobs.load_trades(spark, tables, merge_sub_trades=False, drop_columns=False)
+    assert whole.drop("trade_stringflag", "trade_rawflag", "trade_exchange").columns == list(jobs.ev.TRADE_COLUMNS)
+    assert {r.trade_stringflag for r in whole.select("trade_stringflag").distinct().collect()} == {"uncategorized"}
+    quotes = jobs.load_quotes(spark, tables, merge_sub_trades=False, drop_columns=False)
+    assert quotes.columns == [*jobs.ev.QUOTE_COLUMNS, *jobs.ev.QUOTE_VENDOR_COLUMNS]

@@ -35,6 +35,9 @@ EVENT_VALUE_COLUMNS = ("trade_price", "trade_volume", "bid_price", "bid_volume",
 EVENT_COLUMNS = ("ticker", "session_date", "ts", *EVENT_VALUE_COLUMNS)
 TRADE_COLUMNS = ("ticker", "session_date", "ts", "trade_price", "trade_volume")
 QUOTE_COLUMNS = ("ticker", "session_date", "ts", "bid_price", "bid_volume", "ask_price", "ask_volume")
+#: Columns of a vendor's line that the event table does not need.
+TRADE_VENDOR_COLUMNS = ("trade_stringflag", "trade_rawflag", "trade_exchange")
+QUOTE_VENDOR_COLUMNS = ("bid_count", "ask_count", "bid_exchange", "ask_exchange")
 REGULAR_TRADE_FLAG = "uncategorized"
 # Prices are averaged as decimals so a merged price does not depend on row order.
 PRICE_DECIMAL = "decimal(28,10)"
@@ -91,6 +94,7 @@ def trade_lines(
     start: _dt.date | str | None = None,
     end: _dt.date | str | None = None,
     only_regular_trades: bool = True,
+    drop_columns: bool = True,
     regular_hours: bool = True,
     open_time: str = DEFAULT_OPEN,
     close_time: str = DEFAULT_CLOSE,
@@ -99,13 +103,13 @@ def trade_lines(
     """Trade lines kept for the event table, with ts and session_date.
 
     Regular trades are those whose string flag is exactly 'uncategorized'; case and white
-    space matter, so the equality is pushed into the Parquet scan as it is. The flag and
-    ``xltime`` columns are not carried further.
+    space matter, so the equality is pushed into the Parquet scan as it is. The vendor's
+    other columns are carried further only if ``drop_columns`` is false.
     """
     flag = F.col("trade_stringflag") == F.lit(REGULAR_TRADE_FLAG) if only_regular_trades else None
     return _select_lines(
         raw_trades,
-        ["trade_price", "trade_volume"],
+        ["trade_price", "trade_volume", *(() if drop_columns else TRADE_VENDOR_COLUMNS)],
         tickers=tickers, start=start, end=end, regular_hours=regular_hours,
         open_time=open_time, close_time=close_time, tz=tz, extra_filter=flag,
     )
@@ -117,6 +121,7 @@ def quote_lines(
     tickers: Iterable[str] | None = None,
     start: _dt.date | str | None = None,
     end: _dt.date | str | None = None,
+    drop_columns: bool = True,
     regular_hours: bool = True,
     open_time: str = DEFAULT_OPEN,
     close_time: str = DEFAULT_CLOSE,
@@ -125,7 +130,7 @@ def quote_lines(
     """Quote lines kept for the event table, with ts and session_date."""
     return _select_lines(
         raw_quotes,
-        ["bid_price", "bid_volume", "ask_price", "ask_volume"],
+        ["bid_price", "bid_volume", "ask_price", "ask_volume", *(() if drop_columns else QUOTE_VENDOR_COLUMNS)],
         tickers=tickers, start=start, end=end, regular_hours=regular_hours,
         open_time=open_time, close_time=close_time, tz=tz,
     )
@@ -199,20 +204,26 @@ def merge_events(
 
 
 def load_trades(raw_trades: DataFrame, chunk_seconds: int = DEFAULT_CHUNK_SECONDS, *,
-                merge_sub_trades: bool = True, **kwargs) -> DataFrame:
+                merge_sub_trades: bool = True, drop_columns: bool = True, **kwargs) -> DataFrame:
     """Clean trades: regular trades in regular hours, sub-trades at one instant merged unless
-    ``merge_sub_trades`` is false."""
+    ``merge_sub_trades`` is false. Unmerged lines keep the vendor's other columns if
+    ``drop_columns`` is false."""
     if not merge_sub_trades:
-        return _distinct_lines(trade_lines(raw_trades, **kwargs), list(SESSION_KEYS)).select(*TRADE_COLUMNS)
+        lines = trade_lines(raw_trades, drop_columns=drop_columns, **kwargs)
+        more = () if drop_columns else TRADE_VENDOR_COLUMNS
+        return _distinct_lines(lines, list(SESSION_KEYS)).select(*TRADE_COLUMNS, *more)
     return merge_trades(trade_lines(raw_trades, **kwargs), chunk_seconds).select(*TRADE_COLUMNS)
 
 
 def load_quotes(raw_quotes: DataFrame, chunk_seconds: int = DEFAULT_CHUNK_SECONDS, *,
-                merge_sub_trades: bool = True, **kwargs) -> DataFrame:
+                merge_sub_trades: bool = True, drop_columns: bool = True, **kwargs) -> DataFrame:
     """Clean quotes: regular hours, one row per instant with each column's last value, or every
-    line if ``merge_sub_trades`` is false."""
+    line if ``merge_sub_trades`` is false. Unmerged lines keep the vendor's other columns if
+    ``drop_columns`` is false."""
     if not merge_sub_trades:
-        return _distinct_lines(quote_lines(raw_quotes, **kwargs), list(SESSION_KEYS)).select(*QUOTE_COLUMNS)
+        lines = quote_lines(raw_quotes, drop_columns=drop_columns, **kwargs)
+        more = () if drop_columns else QUOTE_VENDOR_COLUMNS
+        return _distinct_lines(lines, list(SESSION_KEYS)).select(*QUOTE_COLUMNS, *more)
     return merge_quotes(quote_lines(raw_quotes, **kwargs), chunk_seconds).select(*QUOTE_COLUMNS)
 
 

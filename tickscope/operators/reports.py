@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from tickscope.functions.missing import nan_to_null
 from tickscope.functions.timefn import MICROS_PER_SECOND, exact_div, floor_micros
+from tickscope.operators.events import QUOTE_VENDOR_COLUMNS, TRADE_VENDOR_COLUMNS, quote_lines, trade_lines
 from tickscope.operators.layout import CHUNK, DEFAULT_CHUNK_SECONDS, SESSION_KEYS
-from tickscope.operators.scan import scan_events
+from tickscope.operators.scan import number_rows, scan_events
 from tickscope.operators.signing import quote_sign
 from tickscope.sources.catalog import tick_file_catalog
 
@@ -22,6 +23,11 @@ _FILE = ("kind", "file")
 _PRINT = ("ticker", "xltime", "price", "size", "other_price", "other_size")
 _AUDIT_COUNTS = ("members", "lines", "late_lines", "repeated_lines", "resent_lines", "unpriced_lines")
 
+TAPE_COLUMNS = (
+    *SESSION_KEYS, "position", "ts", "kind", "file", "seq", "trade_price", "trade_volume", *TRADE_VENDOR_COLUMNS,
+    "bid_price", "bid_volume", "ask_price", "ask_volume", *QUOTE_VENDOR_COLUMNS,
+)
+
 
 def _prints(trades: DataFrame, quotes: DataFrame) -> DataFrame:
     """Trade and quote lines with the columns that tell one print from another."""
@@ -77,6 +83,22 @@ def delivery_audit(trades: DataFrame, quotes: DataFrame, members: DataFrame,
     return files.select(*_FILE, "members", "lines", status.alias("status"), *_AUDIT_COUNTS[2:])
 
 
+def clean_tick_tape(trades: DataFrame, quotes: DataFrame, *, chunk_seconds: int = DEFAULT_CHUNK_SECONDS,
+                    **kwargs) -> DataFrame:
+    """Regular trades and quotes of regular hours, line by line, in time order per session.
+
+    Nothing is merged and the vendor's columns stay. ``position`` counts from 1 by time, then
+    quotes before trades, since a quote at a trade's instant is in force for it, then by file
+    and line. ``kwargs`` limit tickers and dates as for the event table.
+    """
+    t = trade_lines(trades, drop_columns=False, **kwargs).withColumn("kind", F.lit("trade"))
+    q = quote_lines(quotes, drop_columns=False, **kwargs).withColumn("kind", F.lit("bbo"))
+    place = F.struct("ts", (F.col("kind") == "trade").alias("is_trade"), "file", "seq")
+    lines = t.unionByName(q, True).withColumn("place", place)
+    tape = number_rows(lines, SESSION_KEYS, order="place", index="position", chunk_seconds=chunk_seconds)
+    return tape.withColumn("position", F.col("position") + 1).select(*TAPE_COLUMNS)
+
+
 def _micros_between(start: str, end: str):
     return F.unix_micros(end) - F.unix_micros(start)
 

@@ -298,6 +298,11 @@ def delivery_audit(spark, tables_dir, **kw):
                              read_archive_members(spark, tables_dir), **kw)
 
 
+def clean_tick_tape(spark, tables_dir, **kw):
+    """Clean trade and quote lines, unmerged, as one time-ordered tape per stock and session."""
+    return rp.clean_tick_tape(read_trades(spark, tables_dir), read_quotes(spark, tables_dir), **kw)
+
+
 def session_report(spark, tables_dir, bucket_seconds: int = 300, **kw):
     """Prices, volume and market quality per stock and session."""
     return rp.session_report(events(spark, tables_dir, **kw), bucket_seconds=bucket_seconds)

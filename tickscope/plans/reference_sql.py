@@ -572,6 +572,18 @@ SELECT session_date, make_timestamp(minute * 60000000) AS minute_start, count(*)
        min(change) AS worst_change, max(change) AS best_change
 FROM states GROUP BY session_date, minute"""
 
+CLEAN_TICK_TAPE_SQL = "WITH" + _LINES + """,
+tape AS (
+  SELECT ticker, session_date, ts, 'trade' AS kind, l.file, l.seq, l.trade_price, l.trade_volume,
+         trade_stringflag, trade_rawflag, trade_exchange
+  FROM trade_lines l JOIN tick_trades USING (ticker, file, seq)
+  UNION ALL BY NAME
+  SELECT ticker, session_date, ts, 'bbo' AS kind, l.file, l.seq, l.bid_price, l.bid_volume, l.ask_price, l.ask_volume,
+         bid_count, ask_count, bid_exchange, ask_exchange
+  FROM quote_lines l JOIN tick_quotes USING (ticker, file, seq)
+)
+SELECT *, row_number() OVER (PARTITION BY ticker, session_date ORDER BY ts, kind, file, seq) AS position FROM tape"""
+
 QUERY_SQL = {
     "load_trades": LOAD_TRADES_SQL,
     "load_quotes": LOAD_QUOTES_SQL,
@@ -615,6 +627,7 @@ QUERY_SQL = {
     "archive_type_counts": ARCHIVE_TYPE_COUNTS_SQL,
     "crash_episodes": CRASH_EPISODES_SQL,
     "market_crash_timeline": MARKET_CRASH_TIMELINE_SQL,
+    "clean_tick_tape": CLEAN_TICK_TAPE_SQL,
     "delivery_audit": DELIVERY_AUDIT_SQL,
     "session_report": SESSION_REPORT_SQL,
 }
