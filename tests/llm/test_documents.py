@@ -183,6 +183,19 @@ def test_quality_measures_and_verdict(spark, docs, plain):
         assert not (r.kept and r.base_failed)
 
 
+@pytest.mark.parametrize("size", [200, 2000])
+def test_quality_verdict_holds_at_any_corpus_size(spark, size):
+    # Made-up texts: good and bad ones use different words, some words are common to both.
+    rng = random.Random(size)
+    vocabulary = {q: [f"{'bg'[q]}{k}" for k in range(300)] + [f"c{k}" for k in range(300)] for q in (0, 1)}
+    rows = [(i, " ".join(rng.choices(vocabulary[i % 4 > 0], k=60)), int(i % 4 > 0)) for i in range(size)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    got = _by_id(score_quality(df.select("doc_id", "text"), df.where("doc_id % 3 = 0").select("doc_id", "quality")))
+    for quality in (0, 1):
+        judged = [got[i].kept for i, _, q in rows if q == quality and i % 3]
+        assert sum(k == bool(quality) for k in judged) > 0.95 * len(judged)
+
+
 def test_toxicity_of_held_out_texts(spark):
     # "grumblefoo" stands in for an insult in these made-up texts.
     rng = random.Random(1)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickscope.llm.words import Texts, pieces
+from tickscope.llm.words import BATCH_BYTES, Texts, pieces
 from tickscope.session import new_work_dir
 
 
@@ -32,20 +32,32 @@ def sample_ids(rows: DataFrame, id_col: str, limit: int) -> list[int]:
     return [r.id for r in picked.orderBy(F.xxhash64("id"), "id").limit(limit).collect()]
 
 
+def fetch_numbers(rows: DataFrame) -> list[np.ndarray]:
+    """The columns of a table of whole numbers without nulls as arrays, fetched part by part."""
+    names = rows.columns
+
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([c.to_numpy().astype(np.int64).tobytes()]) for c in batch.columns], names=names)
+
+    parts = list(rows.mapInArrow(packed, ", ".join(f"{n} binary" for n in names)).toLocalIterator())
+    return [np.concatenate([np.empty(0, np.int64), *(np.frombuffer(part[n], np.int64) for part in parts)]) for n in names]
+
+
 def per_text(docs: DataFrame, fields: str, judge: Callable[[Texts, pa.RecordBatch], list[pa.Array]],
-             carry: list[str] | None = None, uses: tuple[str, ...] = ()) -> DataFrame:
+             carry: list[str] | None = None, uses: tuple[str, ...] = (), size: int = BATCH_BYTES) -> DataFrame:
     """Add columns that ``judge`` derives from each whole text, a bounded run of rows at a time.
 
     ``fields`` declares them (``"a long, b double"``). Of the columns of ``docs``, ``carry``
     (default: all) are returned too, except those that a new column replaces; ``uses`` names
-    further columns that ``judge`` reads.
+    further columns that ``judge`` reads; ``size`` is the bytes of text it gets at a time.
     """
     new = StructType.fromDDL(fields)
     kept = [f for f in docs.schema if f.name not in new.names and (carry is None or f.name in carry)]
     names = [f.name for f in kept]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, texts in pieces(batches):
+        for part, texts in pieces(batches, size=size):
             yield pa.RecordBatch.from_arrays(
                 [*(part.column(n) for n in names), *judge(texts, part)], names=[*names, *new.names]
             )
@@ -56,7 +68,7 @@ def per_text(docs: DataFrame, fields: str, judge: Callable[[Texts, pa.RecordBatc
 
 
 def sum_counts(docs: DataFrame, cells: int, count: Callable[[Texts, pa.RecordBatch, np.ndarray], None],
-               block: int = 1 << 16) -> np.ndarray:
+               block: int = 1 << 16, size: int = BATCH_BYTES) -> np.ndarray:
     """Add up an array of ``cells`` counters over every document.
 
     ``count`` adds a bounded run of texts to its task's array. Tasks send their arrays in
@@ -65,7 +77,7 @@ def sum_counts(docs: DataFrame, cells: int, count: Callable[[Texts, pa.RecordBat
 
     def tasks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(cells, dtype=np.int64)
-        for part, texts in pieces(batches):
+        for part, texts in pieces(batches, size=size):
             count(texts, part, total)
         for at in range(0, cells, block):
             part = total[at : at + block]
