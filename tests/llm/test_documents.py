@@ -16,7 +16,7 @@ from tickscope.llm.contamination import find_items
 from tickscope.llm.near_copies import group_near_copies
 from tickscope.llm.packing import default_tokenizer, pack_documents, shortest_pack_first
 from tickscope.llm.passages import remove_repeats
-from tickscope.llm.private import find_private, mask_private
+from tickscope.llm.private import find_private, find_spans, mask_private
 from tickscope.llm.quality import score_quality
 from tickscope.llm.quotations import build_conversations
 from tickscope.llm.toxicity import score_toxicity
@@ -183,6 +183,13 @@ def test_quality_measures_and_verdict(spark, docs, plain):
         assert not (r.kept and r.base_failed)
 
 
+def test_account_numbers_before_capitals_and_digits():
+    # Made-up payment lines; the account numbers are the usual published examples.
+    text = "DE89 3704 0044 0532 0130 00 EUR 500 or GB82 WEST 1234 5698 7654 32 BE68 5390 0754 7034 AB13 BE68539007547034"
+    assert [text[s["start"] : s["end"]] for s in find_spans(text) if s["kind"] == "iban"] == [
+        "DE89 3704 0044 0532 0130 00", "GB82 WEST 1234 5698 7654 32", "BE68 5390 0754 7034", "BE68539007547034"]
+
+
 @pytest.mark.parametrize("size", [200, 2000])
 def test_quality_verdict_holds_at_any_corpus_size(spark, size):
     # Made-up texts: good and bad ones use different words, some words are common to both.

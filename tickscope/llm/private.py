@@ -1,9 +1,9 @@
 """Personal data in texts: patterns propose spans, validators confirm them, context scores them.
 
 Kinds, in output order: ``email``, ``ip`` (four parts up to 255), ``card`` (13 to 19 digits
-with a Luhn checksum), ``phone`` (international, 9 to 15 digits) and ``iban`` (mod-97
-checksum). Within a kind, matches are leftmost and do not overlap; a match that its
-validator turns down is dropped whole. Offsets count code points, ends are exclusive.
+with a Luhn checksum), ``phone`` (international, 9 to 15 digits) and ``iban`` (length of
+its country, mod-97 checksum). Within a kind, matches are leftmost and do not overlap; a match
+that its validator turns down is dropped whole, but an account number may begin inside it. Offsets count code points, ends are exclusive.
 """
 
 from __future__ import annotations
@@ -31,7 +31,22 @@ _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz01234567
 _IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
+_IBAN_START = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}")
+#: Countries by the length of their account numbers.
+_IBAN_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
+
+
+def _iban_rest(least: int, most: int) -> re.Pattern:
+    return re.compile(rf"(?: ?[A-Z0-9]){{{least - 4},{most - 4}}}(?![A-Za-z0-9])")
+
+
+_IBAN_REST = {country: _iban_rest(n, n) for n, countries in _IBAN_COUNTRIES.items() for country in countries.split()}
+_OTHER_IBAN_REST = _iban_rest(15, 34)
 
 #: Words that, close to a span, make its kind more likely.
 CONTEXT = {
@@ -72,6 +87,17 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
             yield start, free
 
 
+def _ibans(text: str) -> Iterator[tuple[int, int]]:
+    """The country tells where a number ends, so capitals or digits after it do not matter."""
+    free = 0
+    for match in _IBAN_START.finditer(text):
+        start = match.start()
+        rest = _IBAN_REST.get(text[start : start + 2], _OTHER_IBAN_REST).match(text, match.end())
+        if start >= free and rest and mod97(text[start : rest.end()].replace(" ", "")):
+            free = rest.end()
+            yield start, free
+
+
 def _confirmed(pattern: re.Pattern, valid: Callable[[str], bool]) -> Callable[[str], Iterator[tuple[int, int]]]:
     return lambda text: (m.span() for m in pattern.finditer(text) if valid(m[0]))
 
@@ -86,7 +112,7 @@ FINDERS = {
     "ip": _confirmed(_IP, lambda s: all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in s.split("."))),
     "card": _confirmed(_CARD, _is_card),
     "phone": _confirmed(_PHONE, lambda s: 9 <= len(_digits(s)) <= 15),
-    "iban": _confirmed(_IBAN, lambda s: mod97(s.replace(" ", ""))),
+    "iban": _ibans,
 }
 
 
