@@ -463,4 +463,4 @@ def token_links_report(spark: SparkSession, folder: str, tokenizers: str | None
     files = [os.path.join(home, name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
     done = align_tokenizers(read_table(spark, folder, "documents"), *files)
     digest = F.when(F.col("n_a") == 0, "").otherwise(F.sha2("groups", 256))
-    return done.drop("groups").withColumn("groups_sha256", digest)
+    return done.withColumn("groups_sha256", digest).drop("groups")
