@@ -32,7 +32,10 @@ from tickscope.llm.words import Texts, mix, pieces
 SHARDS = 256
 PAIRS_AT_ONCE = 8 << 20
 #: Tokens that a task aligns at a time, or one longer document.
-RUN_TOKENS = 1 << 20
+RUN_TOKENS = 1 << 18
+#: Bytes of text that a task tokenises at a time, and words that it encodes in one call.
+RUN_BYTES = 1 << 20
+CALL_WORDS = 1 << 14
 #: Counters sent as one row, and how many partial sums are left after the first step.
 BLOCK = 1 << 16
 FAN_IN = 32
@@ -101,6 +104,10 @@ class ByteLevelTokenizer(SpacedTokenizer):
             spellings[token] = bytes(code[c] for c in entry) if all(c in code for c in entry) else entry.encode()
         self._spellings(spellings)
 
+    def _encode(self, texts: list[str]) -> list[list[int]]:
+        # Encodings take far more memory than the ids in them.
+        return [ids for at in range(0, len(texts), CALL_WORDS) for ids in WordTokenizer._encode(self, texts[at : at + CALL_WORDS])]
+
 
 class PieceTokenizer(SpacedTokenizer):
     """A sentencepiece model that itself puts a space before each text."""
@@ -146,7 +153,7 @@ def tokenize_both(docs: DataFrame, one: str, other: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizers = [open_tokenizer(one), open_tokenizer(other)]
-        for part, texts in pieces(batches):
+        for part, texts in pieces(batches, size=RUN_BYTES):
             coded = [t.encode(texts) for t in tokenizers]
             exact = np.logical_and.reduce([_exact(t, texts, *c) for t, c in zip(tokenizers, coded, strict=True)])
             lists = []
@@ -275,7 +282,7 @@ def hash_pairs(tokens: DataFrame, sizes: list[np.ndarray]) -> DataFrame:
         for part in _runs(batches):
             links = align(part, sizes)
             fresh.append(np.unique(links.a.astype(np.int64) * width + links.b))
-            if sum(map(len, fresh)) > RUN_TOKENS:
+            if sum(map(len, fresh)) > 4 * RUN_TOKENS:
                 seen, fresh = np.unique(np.concatenate([seen, *fresh])), []
             if len(seen) > PAIRS_AT_ONCE:
                 yield from send(seen)
