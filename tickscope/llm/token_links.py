@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from tickscope.llm.blocks import by_bucket, unpack
 from tickscope.llm.packing import WordTokenizer
 from tickscope.llm.tables import keep, read_table
-from tickscope.llm.words import Texts, mix, pieces
+from tickscope.llm.words import Texts, distinct, mix, pieces
 
 SHARDS = 256
 PAIRS_AT_ONCE = 8 << 20
@@ -40,15 +40,15 @@ CALL_WORDS = 1 << 14
 BLOCK = 1 << 16
 FAN_IN = 32
 CACHED_IDS = 16 << 20
-#: White space beyond ASCII: a pre-tokenizer may join it with a space that follows.
-WIDE_SPACE = re.compile(rb"(?:\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2\x80[\x80-\x8a\xa8\xa9\xaf]|\xe2\x81\x9f|\xe3\x80\x80)(?= )")
+#: White space beyond ASCII: a pre-tokenizer may join it with white space that follows.
+WIDE_SPACE = re.compile(rb"(?:\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2\x80[\x80-\x8a\xa8\xa9\xaf]|\xe2\x81\x9f|\xe3\x80\x80)(?=[ \n])")
 
 
 class SpacedTokenizer(WordTokenizer):
     """Token ids of texts that begin with a space.
 
-    No token goes on from a word into the space after it, so each distinct word with the space
-    before it is encoded once and remembered.
+    No token goes on from a word into the space or line break after it, so each distinct word
+    with the white space before it is encoded once and remembered.
     """
 
     def __init__(self) -> None:
@@ -71,7 +71,8 @@ class SpacedTokenizer(WordTokenizer):
         if len(self.ids) > CACHED_IDS:
             self._forget()
         solid = (data != 0x20) & ((data - np.uint8(9)) > 4)
-        cut = np.append(False, solid[:-1] & (data[1:] == 0x20))[: len(data)]
+        gap = (data == 0x20) | (data == 0x0A)
+        cut = np.append(False, solid[:-1] & gap[1:])[: len(data)]
         cut[[m.end() for m in WIDE_SPACE.finditer(data.tobytes())]] = False
         cut[bounds[:-1][np.diff(bounds) > 0]] = True
         start = np.flatnonzero(cut)
@@ -91,6 +92,8 @@ class ByteLevelTokenizer(SpacedTokenizer):
         from tokenizers import Tokenizer
 
         super().__init__()
+        # Spark runs a task per core; the tokenizer's own threads would only compete with them.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         # Byte-level vocabularies write the bytes that are no visible Latin-1 character as
@@ -110,7 +113,10 @@ class ByteLevelTokenizer(SpacedTokenizer):
 
 
 class PieceTokenizer(SpacedTokenizer):
-    """A sentencepiece model that itself puts a space before each text."""
+    """A sentencepiece model that itself puts a space before each text.
+
+    None of its pieces goes on from a word into a space or holds a line break.
+    """
 
     def __init__(self, path: str) -> None:
         from sentencepiece import SentencePieceProcessor
@@ -119,15 +125,16 @@ class PieceTokenizer(SpacedTokenizer):
         self.model = SentencePieceProcessor(model_file=path)
         ids = range(self.model.get_piece_size())
         entries = [self.model.id_to_piece(i) for i in ids]
+        self.space = self.model.piece_to_id("▁")
         self._spellings([
             bytes([int(p[3:5], 16)]) if self.model.is_byte(i) else p.replace("▁", " ").encode()
             for i, p in zip(ids, entries, strict=True)
         ])
 
     def _encode(self, texts: list[str]) -> list[list[int]]:
-        # The model puts no space before an empty text.
-        space = [self.model.piece_to_id("▁")]
-        return [ids or space for ids in self.model.encode([t[1:] for t in texts], num_threads=1)]
+        coded = self.model.encode([t[t[0] == " " :] for t in texts], num_threads=1)
+        # No space is put before an empty text; one before a line break was not there.
+        return [(ids if t[0] == " " else ids[1:]) or [self.space] for t, ids in zip(texts, coded, strict=True)]
 
 
 @cache
@@ -176,7 +183,8 @@ class Links:
     a: np.ndarray
     b: np.ndarray
     owner: np.ndarray
-    groups: list[np.ndarray]
+    ends: list[np.ndarray]
+    group_ends: np.ndarray
     n_groups: np.ndarray
 
 
@@ -201,9 +209,9 @@ def align(part: pa.RecordBatch, sizes: list[np.ndarray]) -> Links:
     token_a = np.cumsum(kind & 1) - (kind & 1)
     token_b = np.cumsum(kind >> 1) - (kind >> 1)
     both = at[kind == 3]
-    groups = [np.searchsorted(both, e) for e in ends]
     bounds = np.append(0, ends[0])[first[0]]
-    return Links(ids, first, ids[0][token_a], ids[1][token_b], np.searchsorted(bounds, at) - 1, groups,
+    owner = np.repeat(np.arange(len(first[0]) - 1), np.diff(np.searchsorted(at, bounds, side="right")))
+    return Links(ids, first, ids[0][token_a], ids[1][token_b], owner, ends, both,
                  np.diff(np.searchsorted(both, bounds, side="right")))
 
 
@@ -278,23 +286,25 @@ def hash_pairs(tokens: DataFrame, sizes: list[np.ndarray]) -> DataFrame:
     width = len(sizes[1])
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # This worker may have tokenised before; what it remembers only takes memory now.
+        open_tokenizer.cache_clear()
         seen, fresh = np.empty(0, dtype=np.int64), []
         for part in _runs(batches):
             links = align(part, sizes)
-            fresh.append(np.unique(links.a.astype(np.int64) * width + links.b))
+            fresh.append(distinct(links.a.astype(np.int64) * width + links.b))
             if sum(map(len, fresh)) > 4 * RUN_TOKENS:
-                seen, fresh = np.unique(np.concatenate([seen, *fresh])), []
+                seen, fresh = distinct(np.concatenate([seen, *fresh])), []
             if len(seen) > PAIRS_AT_ONCE:
                 yield from send(seen)
                 seen = seen[:0]
-        yield from send(np.unique(np.concatenate([seen, *fresh])))
+        yield from send(distinct(np.concatenate([seen, *fresh])))
 
     def send(keys: np.ndarray) -> Iterator[pa.RecordBatch]:
         for row in by_bucket(keys // width % SHARDS, {"keys": keys}):
             yield pa.RecordBatch.from_pylist([row])
 
     def build(table: pa.Table) -> pa.Table:
-        keys = np.unique(unpack(table, "keys", "i8"))
+        keys = distinct(unpack(table, "keys", "i8"))
         made = PairHash.build(keys)
         placed = np.empty_like(keys)
         placed[made.place(keys, np.zeros(len(keys), dtype=np.int64))] = keys
@@ -345,7 +355,7 @@ def count_documents(tokens: DataFrame, pairs: PairTable, sizes: list[np.ndarray]
         for part in _runs(batches):
             links = align(part, sizes)
             cells = len(sizes[0]) * pairs.width
-            once = np.unique(links.owner * cells + links.a.astype(np.int64) * pairs.width + links.b) % cells
+            once = distinct(links.owner * cells + links.a.astype(np.int64) * pairs.width + links.b) % cells
             place = pairs.find(once)
             np.add.at(total, place[place >= 0], 1)
         yield from blocks({(TaskContext.get().partitionId(), at): total[at : at + BLOCK] for at in range(0, n, BLOCK)})
@@ -376,9 +386,9 @@ def count_documents(tokens: DataFrame, pairs: PairTable, sizes: list[np.ndarray]
 
 def _write_groups(links: Links) -> pa.Array:
     """Each document's groups as text: ids of either side joined by commas, sides by |, groups by ;."""
-    group_a, group_b = links.groups
-    n_groups = links.n_groups.sum()
-    before = [np.searchsorted(g, np.arange(n_groups + 1)) for g in links.groups]
+    group_a, group_b = (np.searchsorted(links.group_ends, e) for e in links.ends)
+    every = np.arange(len(links.group_ends) + 1)
+    before = [np.searchsorted(g, every) for g in (group_a, group_b)]
     place = [np.arange(len(group_a)) + before[1][group_a], np.arange(len(group_b)) + before[0][group_b + 1]]
     total = len(group_a) + len(group_b)
     ids, sign = np.empty(total, dtype=np.int64), np.full(total, ord(","), dtype=np.uint8)

@@ -180,6 +180,12 @@ def order_by_value(values: np.ndarray) -> np.ndarray:
     return order
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The different values, in order; on large arrays far faster than ``np.unique``, which hashes them."""
+    ordered = np.sort(values)
+    return ordered[np.append(True, ordered[1:] != ordered[:-1])[: len(ordered)]]
+
+
 def occurrences(owner: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each value: does it occur again with its owner, and did it occur earlier there?"""
     key = mix(hashes ^ (owner.astype(np.uint64) + np.uint64(1)) * np.uint64(_BASE))
