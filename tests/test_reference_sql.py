@@ -30,6 +30,7 @@ KEYS = {
     "response_by_hour": ["ticker", "session_date", "hour", "tau"],
     "response_by_bucket": ["ticker", "session_date", "bucket_start", "tau"],
     "response_by_volume": ["ticker", "session_date", "trade_volume"],
+    "crash_response_contrast": ["ticker", "split", "part", "tau"],
     "sign_acf": ["ticker", "session_date", "lag"], "sign_acf_by_hour": ["ticker", "session_date", "hour", "lag"],
     "crash_labels": ["ticker", "ts"], "crash_days": ["ticker", "session_date"],
     "time_bars": ["ticker", "bar_ts"], "label_shares": ["level", "ticker", "is_crash"],

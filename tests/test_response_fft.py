@@ -30,6 +30,51 @@ def test_block_kernel_matches_direct_sums(n_rows, n_origin, lag_hi):
         assert tot == pytest.approx(want, rel=1e-9, abs=1e-9)
 
 
+@pytest.mark.parametrize("places,low,high", [(2, 3900, 4100), (4, 9000, 9100), (2, 1, 4000)])
+def test_block_moments_by_fft_equal_those_by_pairs(places, low, high):
+    rng = np.random.default_rng(places + high)
+    n = 6000
+    m = rng.integers(low, high, n) / 10**places + rng.integers(0, 2, n) / (2 * 10**places)
+    m = np.rint(m * 2 * 10**places) / (2 * 10**places)
+    m[1000:1400] = m[1000]
+    s = rng.choice([-1.0, 0.0, 1.0], n)
+    m[rng.random(n) < 0.1] = np.nan
+    s[rng.random(n) < 0.05] = np.nan
+    fft = rs.block_lag_sums_fft(s, m, 4000, 1, 2500, exact=True)
+    pairs = rs.block_lag_moments(s, m, 4000, 1, 2500, rs.RESPONSE)
+    for got, want in zip(fft, pairs):
+        assert np.allclose(got, want, rtol=1e-12, atol=1e-9)
+
+
+def test_flat_prices_have_no_spread_and_odd_ones_are_left_to_pairs():
+    s, flat = np.ones(500), np.full(500, 12.345)
+    _, n, total, m2 = rs.block_lag_sums_fft(s, flat, 500, 1, 499, exact=True)
+    assert (n > 0).all() and not total.any() and not m2.any()
+    assert rs.block_lag_sums_fft(s, flat + np.pi * np.arange(500), 500, 1, 499, exact=True) is None
+    stub = np.where(np.arange(500) == 9, 50000.0, flat)
+    assert rs.block_lag_sums_fft(s, stub, 500, 1, 499, exact=True) is None
+    assert not rs.block_lag_sums_fft(s, np.full(500, np.nan), 500, 1, 499)[1].any()
+
+
+def test_long_curves_equal_those_by_pairs_across_blocks(spark):
+    rng = np.random.default_rng(3)
+    # Made-up half-cent mids of one session, some unknown.
+    n = 3000
+    rows = pd.DataFrame({
+        "ticker": "AAA.N", "session_date": dt.date(2010, 5, 6),
+        "ts": pd.Timestamp("2010-05-06 14:00:00") + pd.to_timedelta(np.arange(n) * 7, unit="s"),
+        "mid_price": np.where(rng.random(n) < 0.1, np.nan, (8000 + np.cumsum(rng.integers(-1, 2, n))) / 200),
+        "sign": rng.choice([-1, 0, 1], n)})
+    signed = spark.createDataFrame(rows).replace(float("nan"), None, ["mid_price"])
+    curves = [rs.response_curve(signed, tau_max=800, block_rows=size).toPandas().sort_values("tau") for size in (900, None)]
+    m, s = rows["mid_price"].to_numpy(), rows["sign"].to_numpy()
+    for curve in curves:
+        assert list(curve["tau"]) == list(range(1, 800))
+        for tau, count, r, std in curve[["tau", "n", "r", "r_std"]].itertuples(index=False):
+            v = s[:-tau] * (m[tau:] - m[:-tau])
+            assert (count, r, std) == (np.sum(~np.isnan(v)), pytest.approx(np.nanmean(v)), pytest.approx(np.nanstd(v)))
+
+
 def test_fft_curve_matches_brute_force_across_blocks(spark):
     rng = np.random.default_rng(7)
     rows = []

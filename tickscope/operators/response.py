@@ -8,7 +8,8 @@ A curve over lags up to ``tau_max`` touches N * tau_max pairs. They are never
 materialised as rows: each group is numbered (see :func:`scan.number_rows`) and cut into
 blocks of ``B >= tau_max`` consecutive trades. A block receives its own trades and the
 first trades of the next block, so every pair starting in the block is inside it, and a
-pandas function computes per-lag count, sum and centred sum of squares with numpy. Spark
+pandas function computes per-lag count, sum and centred sum of squares with numpy, pair by
+pair for few lags and by FFT cross-correlation for hundreds or thousands. Spark
 shuffles only the (group, block) rows and merges the per-block moments exactly (Chan's
 parallel formula). No task ever holds more than two blocks, whatever the group size.
 """
@@ -36,6 +37,8 @@ _KINDS = (RESPONSE, SQUARED_RESPONSE, PRODUCT)
 BUCKET_MINUTES = 15
 # Origins per numpy slice inside a block, to bound the lag matrix in memory.
 _SLICE = 512
+#: From so many lags on, one transform of a block costs less than its pairs.
+LONG_LAGS = 200
 
 
 def _pair_values(kind: str, s: np.ndarray, m_origin: np.ndarray, m_target: np.ndarray) -> np.ndarray:
@@ -78,25 +81,72 @@ def block_lag_moments(s: np.ndarray, m: np.ndarray, n_origin: int, lag_lo: int,
     return lags, n, total, m2
 
 
-def block_lag_sums_fft(s: np.ndarray, m: np.ndarray, n_origin: int, lag_lo: int, lag_hi: int):
-    """As :func:`block_lag_moments` for kind 'response' on rows with no unknown value, by FFT.
+def _price_units(m: np.ndarray) -> tuple[np.ndarray, float]:
+    """Mids as whole numbers of a decimal unit, and how many units make 1; as they are, with 0, if there is none.
 
-    The sum over origins a of s[a] * m[a + tau] for every lag at once is one
-    cross-correlation; the sum of s[a] * m[a] over the origins a lag can reach is a
-    prefix sum. Mids are centred first, which leaves each difference unchanged and keeps
-    the FFT sums small. Returns lags, pair counts and sums (no spread: m2 is zero).
+    Mids are means of two decimal prices, so they lie on a grid of half a cent, or of half a
+    smaller decimal unit.
+    """
+    known = m[~np.isnan(m)]
+    for places in range(2, 7):
+        scale = 2.0 * 10**places
+        if np.array_equal(np.rint(known * scale) / scale, known):
+            return np.rint(m * scale), scale
+    return m, 0.0
+
+
+def block_lag_sums_fft(s: np.ndarray, m: np.ndarray, n_origin: int, lag_lo: int, lag_hi: int, exact: bool = False):
+    """As :func:`block_lag_moments` for kind 'response', in O(B log B) for any number of lags.
+
+    With w = s[a] over the origins and m over the targets, each 0 where unknown, the count,
+    the sum and the sum of squares of s[a] * (m[b] - m[a]) over b = a + lag are sums of
+    products of one series of a and one of b. Each is a cross-correlation, taken for
+    every lag at once from the transforms of three target series: known, m and m squared.
+
+    Prices are counted in whole units where they have one; then all sums are integers, and
+    rounding makes them exact unless prices spread too far. With ``exact``, None is
+    returned where they do, or where there is no unit.
     """
-    s = np.asarray(s, dtype="float64")
-    m = np.asarray(m, dtype="float64")
-    length = len(m)
-    mc = m - m.mean()
-    size = 1 << int(math.ceil(math.log2(max(n_origin + length, 2))))
-    cross = np.fft.irfft(np.conj(np.fft.rfft(s[:n_origin], size)) * np.fft.rfft(mc, size), size)
     lags = np.arange(lag_lo, lag_hi + 1)
-    n = np.clip(np.minimum(n_origin, length - lags), 0, None).astype("int64")
-    own = np.concatenate([[0.0], np.cumsum(s[:n_origin] * mc[:n_origin])])
-    total = np.where(n > 0, cross[np.minimum(lags, size - 1)] - own[n], 0.0)
-    return lags, n, total, np.zeros(len(lags))
+    s = np.asarray(s, dtype="float64")
+    price, scale = _price_units(np.asarray(m, dtype="float64"))
+    known = ~np.isnan(price)
+    if not known.any():
+        return lags, np.zeros(len(lags), dtype="int64"), np.zeros(len(lags)), np.zeros(len(lags))
+    centre = np.median(price[known])
+    price = np.where(known, price - (np.rint(centre) if scale else centre), 0.0)
+    origin = (known & ~np.isnan(s))[:n_origin]
+    w, own = np.where(origin, s[:n_origin], 0.0), price[:n_origin]
+    size = 1 << int(math.ceil(math.log2(n_origin + lag_hi + 1)))
+
+    def transform(*series: np.ndarray) -> np.ndarray:
+        return np.fft.rfft(np.array(series, dtype="float64"), size)
+
+    pairs = np.conj(transform(origin, w, w * own, w * w, w * w * own, (w * own) ** 2))
+    later = transform(known, price, price * price)
+    n, total, squares = np.fft.irfft(np.array([
+        pairs[0] * later[0],
+        pairs[1] * later[1] - pairs[2] * later[0],
+        pairs[3] * later[2] - 2 * pairs[4] * later[1] + pairs[5] * later[0],
+    ]), size)[:, lags]
+    n = np.rint(n).astype("int64")
+    # Rounding errors of a transform grow with the norms of both series and the log of its size.
+    reach = np.linalg.norm(w * w) * np.linalg.norm(price * price) + np.linalg.norm((w * own) ** 2) * math.sqrt(len(price))
+    whole = bool(scale) and np.array_equal(w, np.rint(w))
+    sharp = whole and reach * math.log2(size) * np.finfo("float64").eps < 0.05 and float(squares.max()) * n_origin < 2**62
+    if exact and not sharp:
+        return None
+    if whole:
+        total = np.rint(total)
+    at_least_one = np.maximum(n, 1)
+    if sharp:
+        # The difference of two large numbers: as integers, so that equal values have no spread.
+        ints, sums = np.rint(squares).astype("int64"), total.astype("int64")
+        m2 = (ints * n - sums * sums) / at_least_one
+    else:
+        m2 = np.maximum(squares - total * total / at_least_one, 0.0)
+    scale = scale or 1.0
+    return lags, n, np.where(n > 0, total / scale, 0.0), np.where(n > 0, m2 / scale**2, 0.0)
 
 
 def lag_moments(
@@ -110,13 +160,14 @@ def lag_moments(
     kind: str = RESPONSE,
     block_rows: int | None = None,
     chunk_seconds: int = DEFAULT_CHUNK_SECONDS,
-    method: str = "pairs",
+    method: str | None = None,
 ) -> DataFrame:
     """Per (group, lag): n pairs, their sum, and their sum of squared deviations.
 
-    ``method`` 'pairs' works through the pairs of each block and skips unknown values;
-    'fft' correlates each block by FFT, for kind 'response' on rows with no unknown
-    value, and gives sums only (m2 is zero).
+    ``method`` 'pairs' works through the pairs of each block; 'fft' correlates each block by
+    FFT, for kind 'response', with rounding errors in m2 where prices share no decimal unit.
+    Both skip unknown values. By default the FFT serves kind 'response' from LONG_LAGS lags
+    on, in every block where it is exact.
 
     ``rows`` needs ``ts`` (unique and increasing within a group), the ``group`` columns,
     ``weight`` (s) and ``value`` (m), and may carry ``t`` from :func:`scan.number_rows`.
@@ -124,11 +175,12 @@ def lag_moments(
     """
     if kind not in _KINDS:
         raise ValueError(f"kind must be one of {_KINDS}")
-    if method not in ("pairs", "fft") or (method == "fft" and kind != RESPONSE):
+    if method not in (None, "pairs", "fft") or (method == "fft" and kind != RESPONSE):
         raise ValueError("method is 'pairs', or 'fft' for kind 'response'")
     if lag_lo < 0 or lag_hi < lag_lo:
         raise ValueError("need 0 <= lag_lo <= lag_hi")
     group = list(group)
+    by_fft = method == "fft" or (method is None and kind == RESPONSE and lag_hi >= LONG_LAGS)
     size = int(block_rows or max(2 * lag_hi, 2048))
     if size < lag_hi:
         raise ValueError("block_rows must be at least the largest lag")
@@ -162,10 +214,8 @@ def lag_moments(
             return pd.DataFrame({f.name: [] for f in out_schema.fields})
         s = pdf["_s"].to_numpy(dtype="float64", na_value=np.nan)
         m = pdf["_m"].to_numpy(dtype="float64", na_value=np.nan)
-        if method == "fft":
-            lags, n, total, m2 = block_lag_sums_fft(s, m, n_origin, lag_lo, lag_hi)
-        else:
-            lags, n, total, m2 = block_lag_moments(s, m, n_origin, lag_lo, lag_hi, kind)
+        found = block_lag_sums_fft(s, m, n_origin, lag_lo, lag_hi, exact=method is None) if by_fft else None
+        lags, n, total, m2 = found or block_lag_moments(s, m, n_origin, lag_lo, lag_hi, kind)
         keep = n > 0
         out = pd.DataFrame({"tau": lags[keep].astype("int32"), "n": n[keep], "total": total[keep], "m2": m2[keep]})
         for g in group:
@@ -202,15 +252,16 @@ def response_curve(
     std: str | None = "pop",
     block_rows: int | None = None,
     chunk_seconds: int = DEFAULT_CHUNK_SECONDS,
+    method: str | None = None,
 ) -> DataFrame:
     """R(tau) for tau = 1..tau_max-1 per group: n pairs, mean r, and its spread.
 
-    ``std`` is 'pop' (population), 'sample' (n - 1) or None.
+    ``std`` is 'pop' (population), 'sample' (n - 1) or None; ``method`` is that of :func:`lag_moments`.
     """
     if tau_max < 2:
         raise ValueError("tau_max must be at least 2")
     m = lag_moments(signed, group, weight="sign", value="mid_price", lag_lo=1, lag_hi=tau_max - 1,
-                    block_rows=block_rows, chunk_seconds=chunk_seconds)
+                    block_rows=block_rows, chunk_seconds=chunk_seconds, method=method)
     return _curve(m, group, std)
 
 
@@ -312,6 +363,33 @@ def response_by_day(
     return _curves(df, tau_max=tau_max, group=SESSION_KEYS, method=method, **kw)
 
 
+def crash_response_contrast(
+    signed: DataFrame, *, crash_date: _dt.date | str = "2010-05-06", tau_max: int = 5000, **kw,
+) -> DataFrame:
+    """Curves of the crash day beside those of all other sessions together, over long lags.
+
+    Every trade with a mid price is in three groups of its session: all trades ('day'),
+    those of its sign ('side') and those of its local hour ('hour'); ``part`` names which.
+    Lags count trades within the group. ``crash_n`` and ``crash_r`` are the pairs and their
+    mean on ``crash_date``, ``normal_n`` and ``normal_r`` those of the other sessions; a
+    lag that only one of them has gives 0 pairs and no mean to the other.
+    """
+    if tau_max < 2:
+        raise ValueError("tau_max must be at least 2")
+    cuts = {"day": F.lit("all"), "side": F.col("sign").cast("string"), "hour": local_hour("ts").cast("string")}
+    each = F.explode(F.array(*(F.struct(F.lit(k).alias("split"), v.alias("part")) for k, v in cuts.items())))
+    trades = signed.filter(F.col("mid_price").isNotNull()).withColumn("_cut", each)
+    trades = trades.withColumns({"split": F.col("_cut.split"), "part": F.col("_cut.part")}).drop("_cut")
+    m = lag_moments(trades, [*SESSION_KEYS, "split", "part"], weight="sign", value="mid_price", lag_lo=1,
+                    lag_hi=tau_max - 1, method="fft", **kw)
+    crash = F.col("session_date") == F.lit(crash_date).cast("date")
+    sums = [F.coalesce(F.sum(F.when(days, F.col(c))), F.lit(0)).alias(f"{name}_{c}")
+            for name, days in (("crash", crash), ("normal", ~crash)) for c in ("n", "total")]
+    means = [c for name in ("crash", "normal") for c in (
+        F.col(f"{name}_n"), F.when(F.col(f"{name}_n") > 0, F.col(f"{name}_total") / F.col(f"{name}_n")).alias(f"{name}_r"))]
+    return m.groupBy("ticker", "split", "part", "tau").agg(*sums).select("ticker", "split", "part", "tau", *means)
+
+
 def response_by_side(signed: DataFrame, *, tau_max: int = 1000, method: str = "pairs", **kw) -> DataFrame:
     """Curves of buyer-, seller- and un-initiated trades apart; lags count same-sign trades."""
     return _curves(signed, tau_max=tau_max, group=[*SESSION_KEYS, "sign"], method=method, **kw)

@@ -205,7 +205,8 @@ def response_trend(spark, tables_dir, tau_max: int = 1000, **kw):
 
 
 def response_ccdf(spark, tables_dir, tau_max: int = 1000, **kw):
-    return rs.response_ccdf(rs.response_curve(signed(spark, tables_dir, **kw), tau_max=tau_max))
+    # Summed pair by pair: which means are equal to the last bit decides their ranks.
+    return rs.response_ccdf(rs.response_curve(signed(spark, tables_dir, **kw), tau_max=tau_max, method="pairs"))
 
 
 def response_by_side(spark, tables_dir, tau_max: int = 1000, method: str = "pairs", **kw):
@@ -226,6 +227,11 @@ def response_half_hour_marks(spark, tables_dir, start_date=None, tau_max: int =
     return rs.response_half_hour_marks(s, start_date=start_date, tau_max=tau_max)
 
 
+def crash_response_contrast(spark, tables_dir, crash_date="2010-05-06", tau_max: int = 5000, **kw):
+    """Response curves of the crash day beside those of all other days, over thousands of lags."""
+    return rs.crash_response_contrast(signed(spark, tables_dir, **kw), crash_date=crash_date, tau_max=tau_max)
+
+
 def response_by_volume(spark, tables_dir, tau: int = 1, **kw):
     return rs.response_by_volume(signed(spark, tables_dir, **kw), tau=tau)
 
@@ -346,20 +352,20 @@ def partition_raw_ticks(spark, tables_dir, out_dir: str | None = None):
     """Save raw trade and quote lines as two datasets partitioned by ticker and
     year-month, and return one row per saved line read back from them."""
     out_dir = out_dir or new_work_dir(spark, "raw-ticks")
-    trades_path, quotes_path = f"{out_dir}/trade", f"{out_dir}/bbo"
-    st.write_raw_ticks(read_trades(spark, tables_dir), trades_path)
-    st.write_raw_ticks(read_quotes(spark, tables_dir), quotes_path)
 
-    def back(path: str, kind: str, values: list[str]):
-        df = spark.read.parquet(path)
+    def saved(lines: DataFrame, kind: str, values: list[str]):
+        path = f"{out_dir}/{kind}"
+        st.write_raw_ticks(lines, path)
+        # With its schema given, a ticker of digits stays text.
+        df = spark.read.schema(st.raw_with_time(lines).schema).parquet(path)
         n_values = sum(F.col(c).isNotNull().cast("int") for c in values)
         return df.select(
             F.lit(kind).alias("kind"), "ticker", "year_month", "file", "seq", "ts",
             session_date("ts").alias("session_date"), n_values.cast("int").alias("n_values"),
         )
 
-    return back(trades_path, "trade", ["trade_price", "trade_volume"]).unionByName(
-        back(quotes_path, "bbo", ["bid_price", "bid_volume", "ask_price", "ask_volume"])
+    return saved(read_trades(spark, tables_dir), "trade", ["trade_price", "trade_volume"]).unionByName(
+        saved(read_quotes(spark, tables_dir), "bbo", ["bid_price", "bid_volume", "ask_price", "ask_volume"])
     )
 
 

@@ -280,6 +280,20 @@ SELECT ticker, session_date, hour, CAST(tau AS INTEGER) AS tau, count(*) AS n, a
        stddev_pop(v) AS r_std
 FROM pairs GROUP BY ALL"""
 
+CRASH_RESPONSE_CONTRAST_SQL = "WITH" + _SCANNED + """,
+cuts AS (SELECT *, row_number() OVER (PARTITION BY ticker, session_date, split, part ORDER BY ts) - 1 AS t
+         FROM (SELECT *, 'day' AS split, 'all' AS part FROM signed
+               UNION ALL SELECT *, 'side', CAST(sign AS VARCHAR) FROM signed
+               UNION ALL SELECT *, 'hour', CAST(hour(timezone('America/New_York', timezone('UTC', ts))) AS VARCHAR) FROM signed)
+         WHERE mid_price IS NOT NULL),
+""" + _curve_pairs(5000, "ticker, session_date, split, part", "cuts") + """
+SELECT ticker, split, part, CAST(tau AS INTEGER) AS tau,
+       count(*) FILTER (WHERE session_date = DATE '2010-05-06') AS crash_n,
+       avg(v) FILTER (WHERE session_date = DATE '2010-05-06') AS crash_r,
+       count(*) FILTER (WHERE session_date <> DATE '2010-05-06') AS normal_n,
+       avg(v) FILTER (WHERE session_date <> DATE '2010-05-06') AS normal_r
+FROM pairs GROUP BY ticker, split, part, tau"""
+
 RESPONSE_BY_BUCKET_SQL = "WITH" + _SCANNED + """,
 bk AS (SELECT *, row_number() OVER (PARTITION BY ticker, session_date, bucket_start ORDER BY ts) - 1 AS t
        FROM (SELECT *, make_timestamp(epoch_us(ts) // 900000000 * 900000000) AS bucket_start FROM signed)),
@@ -612,6 +626,7 @@ QUERY_SQL = {
     "response_by_hour": RESPONSE_BY_HOUR_SQL,
     "response_by_bucket": RESPONSE_BY_BUCKET_SQL,
     "response_by_volume": RESPONSE_BY_VOLUME_SQL,
+    "crash_response_contrast": CRASH_RESPONSE_CONTRAST_SQL,
     "sign_acf": SIGN_ACF_SQL,
     "sign_acf_by_hour": SIGN_ACF_BY_HOUR_SQL,
     "crash_labels": CRASH_LABELS_SQL,

@@ -7,9 +7,9 @@ and one ticker can dominate, so work is split per member, not per archive:
 1. :func:`archive_manifest` lists each archive's members with the byte offset of their
    data (tar headers only; one task per archive reads the headers and seeks past data).
 2. :func:`read_tick_archives` keeps the tick files (catalog rules), spreads them over
-   tasks, and each task seeks to its members' data and streams it: a first pass checks
-   the gzip data to its end, a second parses it in pieces of bounded size, numbering
-   lines from 0 in file order. No member is held in memory whole.
+   tasks, and each task seeks to its members' data and parses it in pieces of bounded
+   size, numbering lines from 0 in file order: once to its end before any line is
+   passed on, and again if it has several pieces. No member is held in memory whole.
 
 Files are opened through ``pyarrow.fs``, so paths may be local, HDFS or object stores. A
 damaged, empty or header-only file adds no rows; a damaged file adds none at all.
@@ -17,12 +17,13 @@ damaged, empty or header-only file adds no rows; a damaged file adds none at all
 
 from __future__ import annotations
 
+import csv
 import datetime as _dt
 import gzip
 import io
 import tarfile
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -130,9 +131,10 @@ def _to_float(x) -> float:
 
 # Lines per parsed piece of a file: memory per task stays bounded however large a file is.
 CHUNK_ROWS = 200_000
+_BEYOND = "beyond the header"
 # What damaged contents raise. Other I/O errors, such as a lost connection, fail the task, so Spark retries it.
 _READ_ERRORS = (gzip.BadGzipFile, EOFError, zlib.error, ValueError, UnicodeDecodeError,
-                pd.errors.ParserError, pd.errors.EmptyDataError)
+                pd.errors.ParserError, pd.errors.EmptyDataError, pa.ArrowException)
 
 
 class ByteSlice(io.RawIOBase):
@@ -155,19 +157,23 @@ class ByteSlice(io.RawIOBase):
         return len(data)
 
 
-def gzip_intact(raw) -> bool:
-    """Whether a gzip stream decompresses to its end with a good checksum.
+def whole_file(read: Callable[[], Iterator[pd.DataFrame]]) -> Iterator[pd.DataFrame]:
+    """The pieces that ``read`` gives of a file, or none at all if any part of it is damaged.
 
-    Streams in pieces, so a damaged file can be left out whole before any of its lines
-    are emitted, without holding it in memory.
+    The file is read to its end before its first piece is passed on, and a file of several
+    pieces is then read again, so no more than one piece is in memory.
     """
     try:
-        with gzip.GzipFile(fileobj=raw) as z:
-            while z.read(1 << 20):
-                pass
-        return True
-    except (gzip.BadGzipFile, EOFError, zlib.error):
-        return False
+        pieces = read()
+        first = next(pieces, None)
+        more = sum(1 for _ in pieces)
+    except _READ_ERRORS:
+        return
+    if more:
+        del first
+        yield from read()
+    elif first is not None:
+        yield first
 
 
 def typed_lines(kind: str, ticker: str, file: str, df: pd.DataFrame, seq0: int = 0) -> pd.DataFrame:
@@ -182,27 +188,37 @@ def typed_lines(kind: str, ticker: str, file: str, df: pd.DataFrame, seq0: int =
             out[c] = _exact_doubles(v)
         elif isinstance(t, T.LongType):
             number = pd.to_numeric(v, errors="coerce")
-            out[c] = number.where(number % 1 == 0).astype("Int64").to_numpy()
+            out[c] = number.where((number % 1 == 0) & (number.abs() < 2**63)).astype("Int64").to_numpy()
         else:
             out[c] = v.to_numpy()
     return out
 
 
-def parse_tick_csv(kind: str, ticker: str, file: str, text, chunk_rows: int = CHUNK_ROWS) -> Iterator[pd.DataFrame]:
-    """Typed lines of a vendor CSV stream, in pieces of ``chunk_rows`` lines.
+def csv_pieces(stream, chunk_rows: int = CHUNK_ROWS) -> Iterator[pd.DataFrame]:
+    """The lines of a CSV stream as text, ``chunk_rows`` at a time.
 
-    An empty or unreadable stream gives nothing; a stream that breaks part way gives the
-    lines before the break.
+    A line with more fields than the header is damage wherever it stands: a further column
+    takes what is too much, since the parser itself lets it pass at the start of a piece.
     """
-    seq = 0
-    try:
-        reader = pd.read_csv(text, dtype=str, keep_default_na=False, na_values=[""], chunksize=chunk_rows)
-        for piece in reader:
-            if len(piece):
-                yield typed_lines(kind, ticker, file, piece, seq)
-                seq += len(piece)
-    except _READ_ERRORS:
+    header = next((line for line in stream if line.strip()), None)
+    if header is None:
         return
+    names = next(csv.reader([header.decode("utf-8-sig")]))
+    pieces = pd.read_csv(stream, header=None, names=[*names, _BEYOND], index_col=False, dtype=str, keep_default_na=False,
+                         na_values=[""], chunksize=chunk_rows)
+    for piece in pieces:
+        if piece[_BEYOND].notna().any():
+            raise ValueError("a line has more fields than the header")
+        yield piece
+
+
+def typed_pieces(kind: str, ticker: str, file: str, pieces: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Typed lines of a file's pieces, numbered through from 0."""
+    seq = 0
+    for piece in pieces:
+        if len(piece):
+            yield typed_lines(kind, ticker, file, piece, seq)
+            seq += len(piece)
 
 
 _ARROW_TYPES = {T.StringType(): "string", T.LongType(): "int64", T.DoubleType(): "float64"}
@@ -220,11 +236,12 @@ def _line_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in batch.to_pylist():
             fs, local = _fs(row["archive_path"])
             offset, size = int(row["data_offset"]), int(row["member_size"])
-            with fs.open_input_file(local) as f:
-                if not gzip_intact(io.BufferedReader(ByteSlice(f, offset, size))):
-                    continue
-                text = gzip.GzipFile(fileobj=io.BufferedReader(ByteSlice(f, offset, size)))
-                yield from to_line_batches(parse_tick_csv(row["kind"], row["ticker"], row["file"], text))
+
+            def read() -> Iterator[pd.DataFrame]:
+                with fs.open_input_file(local) as f:
+                    yield from csv_pieces(gzip.GzipFile(fileobj=io.BufferedReader(ByteSlice(f, offset, size))))
+
+            yield from to_line_batches(typed_pieces(row["kind"], row["ticker"], row["file"], whole_file(read)))
 
 
 def read_tick_archives(

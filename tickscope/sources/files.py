@@ -8,10 +8,9 @@ of bounded size, numbering lines from 0 in file order, so a file of any size is
 without holding it in memory.
 
 Files that cannot be used add no rows: unknown suffixes and names that are neither
-trade nor bbo files are skipped; an empty, header-only or unreadable file adds nothing,
-and a damaged gzip file adds nothing at all (its checksum is verified before parsing).
-A file that breaks part way after that keeps the lines read before the break, as Spark's
-own readers do with ``ignoreCorruptFiles``.
+trade nor bbo files are skipped; an empty or header-only file adds nothing, and a file
+with damage anywhere adds nothing at all, whatever its format: it is read to its end
+before its first line is passed on.
 """
 
 from __future__ import annotations
@@ -19,6 +18,7 @@ from __future__ import annotations
 import gzip
 import io
 from collections.abc import Iterator
+from functools import partial
 
 import pandas as pd
 import pyarrow as pa
@@ -30,13 +30,16 @@ from pyspark.sql import functions as F
 from tickscope.functions.paths import base_name
 from tickscope.operators.layout import compute_partitions
 from tickscope.sources.archives import (
-    CHUNK_ROWS, LINE_SCHEMA, _READ_ERRORS, gzip_intact, parse_tick_csv, to_line_batches, typed_lines,
+    CHUNK_ROWS, LINE_SCHEMA, csv_pieces, to_line_batches, typed_pieces, whole_file,
 )
 from tickscope.sources.store import _fs
 
 # Suffixes read, longest first: the reader of a file is chosen by the end of its name.
 SUFFIX_FORMATS = ((".csv.gz", "csv.gz"), (".csv", "csv"), (".parquet", "parquet"), (".arrow", "arrow"))
 
+# How Arrow reports a file that ends too early or breaks off; its other I/O errors are not the file's fault.
+_CUT_SHORT = ("Expected to be able to read", "Unexpected end of stream", "Couldn't deserialize thrift")
+
 
 def list_tick_files(spark: SparkSession, path: str) -> DataFrame:
     """Tick files below ``path``: path, file (base name), ticker, kind and format.
@@ -63,17 +66,6 @@ def list_tick_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _columnar_pieces(kind: str, ticker: str, file: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pd.DataFrame]:
-    seq = 0
-    try:
-        for batch in batches:
-            if batch.num_rows:
-                yield typed_lines(kind, ticker, file, batch.to_pandas(), seq)
-                seq += batch.num_rows
-    except _READ_ERRORS + (pa.ArrowException,):
-        return
-
-
 def _arrow_batches(f) -> Iterator[pa.RecordBatch]:
     """Record batches of an Arrow IPC file, or of an IPC stream if it is not a file."""
     try:
@@ -86,35 +78,29 @@ def _arrow_batches(f) -> Iterator[pa.RecordBatch]:
         yield reader.get_batch(i)
 
 
-def _file_pieces(row: dict, chunk_rows: int) -> Iterator[pd.DataFrame]:
-    fs, local = _fs(row["path"])
-    kind, ticker, file, fmt = row["kind"], row["ticker"], row["file"], row["format"]
-    try:
-        if fmt == "csv.gz":
-            with fs.open_input_stream(local, compression=None) as raw:
-                if not gzip_intact(raw):
-                    return
-            with fs.open_input_stream(local, compression=None) as raw:
-                yield from parse_tick_csv(kind, ticker, file, gzip.GzipFile(fileobj=raw), chunk_rows)
-        elif fmt == "csv":
-            with fs.open_input_stream(local, compression=None) as raw:
-                yield from parse_tick_csv(kind, ticker, file, io.BufferedReader(raw), chunk_rows)
-        elif fmt == "parquet":
-            with fs.open_input_file(local) as f:
-                batches = pq.ParquetFile(f).iter_batches(batch_size=chunk_rows)
-                yield from _columnar_pieces(kind, ticker, file, batches)
-        elif fmt == "arrow":
-            with fs.open_input_file(local) as f:
-                yield from _columnar_pieces(kind, ticker, file, _arrow_batches(f))
-    except _READ_ERRORS + (pa.ArrowException,):
+def _file_pieces(path: str, fmt: str, chunk_rows: int) -> Iterator[pd.DataFrame]:
+    fs, local = _fs(path)
+    if fmt in ("csv", "csv.gz"):
+        with fs.open_input_stream(local, compression=None) as raw:
+            yield from csv_pieces(gzip.GzipFile(fileobj=raw) if fmt == "csv.gz" else io.BufferedReader(raw), chunk_rows)
         return
+    with fs.open_input_file(local) as f:
+        try:
+            batches = pq.ParquetFile(f).iter_batches(batch_size=chunk_rows) if fmt == "parquet" else _arrow_batches(f)
+            for batch in batches:
+                yield batch.to_pandas()
+        except OSError as error:
+            if str(error).startswith(_CUT_SHORT):
+                raise EOFError(f"{path} is damaged") from error
+            raise
 
 
 def _file_rows(chunk_rows: int):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                yield from to_line_batches(_file_pieces(row, chunk_rows))
+                found = whole_file(partial(_file_pieces, row["path"], row["format"], chunk_rows))
+                yield from to_line_batches(typed_pieces(row["kind"], row["ticker"], row["file"], found))
 
     return rows
 
