@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 from collections import Counter
@@ -79,6 +80,14 @@ def test_equals_plain_version(spark, files, expected, monkeypatch, at_once):
     assert got == dict(enumerate(expected))
 
 
+def test_digests_are_those_of_the_groups(spark, files, expected):
+    docs = spark.createDataFrame(list(enumerate(_texts())), "doc_id long, text string")
+    before = spark.conf.get(token_links.BATCH_SETTING)
+    got = {r.doc_id: r.groups for r in align_tokenizers(docs, *files, digest=True).collect()}
+    assert got == {i: hashlib.sha256(e[-1].encode()).hexdigest() if e[-1] else "" for i, e in enumerate(expected)}
+    assert spark.conf.get(token_links.BATCH_SETTING) == before
+
+
 def test_every_key_has_its_own_place():
     keys = np.unique(np.random.default_rng(1).integers(0, 1 << 40, 50_000))
     places = PairHash.build(keys).place(keys, np.zeros(len(keys), dtype=np.int64))

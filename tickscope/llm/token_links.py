@@ -12,9 +12,11 @@ id, and so many shards are counted at a time as hold PAIRS_AT_ONCE pairs.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import re
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cache
 
@@ -29,6 +31,8 @@ from tickscope.llm.packing import WordTokenizer
 from tickscope.llm.tables import keep, read_table
 from tickscope.llm.words import Texts, distinct, mix, pieces
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+BATCH_ROWS = 1000
 SHARDS = 256
 PAIRS_AT_ONCE = 8 << 20
 #: Tokens that a task aligns at a time, or one longer document.
@@ -142,6 +146,24 @@ def open_tokenizer(path: str) -> SpacedTokenizer:
     return PieceTokenizer(path) if path.endswith(".model") else ByteLevelTokenizer(path)
 
 
+def id_type(sizes: np.ndarray) -> str:
+    """How the ids of a vocabulary with these token sizes are packed."""
+    return "<u2" if len(sizes) <= 1 << 16 else "<u4"
+
+
+def _bounds(column: pa.Array) -> np.ndarray:
+    """Where the bytes of each value of a binary column begin, and where the last one ends."""
+    kind = np.int64 if pa.types.is_large_binary(column.type) else np.int32
+    return np.frombuffer(column.buffers()[1], dtype=kind)[column.offset : column.offset + len(column) + 1].astype(np.int64)
+
+
+def _unpack(column: pa.Array, kind: str) -> tuple[np.ndarray, np.ndarray]:
+    """The packed ids of all documents in a row, and where those of each begin."""
+    bounds = _bounds(column)
+    data = np.frombuffer(column.buffers()[2] or b"", dtype=np.uint8)[bounds[0] : bounds[-1]]
+    return data.view(kind), (bounds - bounds[0]) // np.dtype(kind).itemsize
+
+
 def _exact(tokenizer: SpacedTokenizer, texts: Texts, ids: np.ndarray, first: np.ndarray) -> np.ndarray:
     """For each text, whether its tokens spell it byte for byte."""
     upto = np.append(0, np.cumsum(tokenizer.sizes[ids]))[first]
@@ -155,6 +177,8 @@ def _exact(tokenizer: SpacedTokenizer, texts: Texts, ids: np.ndarray, first: np.
 def tokenize_both(docs: DataFrame, one: str, other: str) -> DataFrame:
     """Each document's ids by two tokenizers (``a`` and ``b``), of a space and its text.
 
+    The ids of a document are packed in one binary value, two or four bytes each: a fraction of
+    what arrays take between Spark and Python.
     Null and empty texts have no ids, nor have those which either tokenizer spells otherwise.
     """
 
@@ -163,15 +187,17 @@ def tokenize_both(docs: DataFrame, one: str, other: str) -> DataFrame:
         for part, texts in pieces(batches, size=RUN_BYTES):
             coded = [t.encode(texts) for t in tokenizers]
             exact = np.logical_and.reduce([_exact(t, texts, *c) for t, c in zip(tokenizers, coded, strict=True)])
-            lists = []
-            for ids, first in coded:
+            columns = []
+            for tokenizer, (ids, first) in zip(tokenizers, coded, strict=True):
                 sizes = np.diff(first)
-                offsets = np.append(0, np.cumsum(np.where(exact, sizes, 0))).astype(np.int32)
-                lists.append(pa.ListArray.from_arrays(offsets, ids[np.repeat(exact, sizes)].astype(np.int32)))
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), *lists], names=["doc_id", "a", "b"])
+                raw = ids[np.repeat(exact, sizes)].astype(id_type(tokenizer.sizes))
+                ends = np.append(0, np.cumsum(np.where(exact, sizes, 0))) * raw.itemsize
+                buffers = [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(raw)]
+                columns.append(pa.Array.from_buffers(pa.binary(), part.num_rows, buffers))
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), *columns], names=["doc_id", "a", "b"])
 
     text = F.when(F.col("text") != "", F.concat(F.lit(" "), "text")).alias("text")
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), text).mapInArrow(run, "doc_id long, a array<int>, b array<int>")
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), text).mapInArrow(run, "doc_id long, a binary, b binary")
 
 
 @dataclass
@@ -196,10 +222,9 @@ def align(part: pa.RecordBatch, sizes: list[np.ndarray]) -> Links:
     """
     ids, first, ends = [], [], []
     for name, size in zip("ab", sizes, strict=True):
-        column = part.column(name)
-        offsets = column.offsets.to_numpy()
-        ids.append(column.values.to_numpy()[offsets[0] : offsets[-1]])
-        first.append((offsets - offsets[0]).astype(np.int64))
+        own, begin = _unpack(part.column(name), id_type(size))
+        ids.append(own)
+        first.append(begin)
         ends.append(np.cumsum(size[ids[-1]]))
     cut = np.zeros(ends[0][-1] + 1 if len(ends[0]) else 1, dtype=np.uint8)
     cut[ends[0]] |= 1
@@ -218,10 +243,10 @@ def align(part: pa.RecordBatch, sizes: list[np.ndarray]) -> Links:
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut batches into runs of documents with about RUN_TOKENS tokens."""
     for batch in batches:
-        offsets = batch.column("a").offsets.to_numpy()
+        bounds = _bounds(batch.column("a"))
         at = 0
         while at < batch.num_rows:
-            to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + RUN_TOKENS, side="right")) - 1)
+            to = max(at + 1, int(np.searchsorted(bounds, bounds[at] + 2 * RUN_TOKENS, side="right")) - 1)
             yield batch.slice(at, to - at)
             at = to
 
@@ -384,8 +409,8 @@ def count_documents(tokens: DataFrame, pairs: PairTable, sizes: list[np.ndarray]
     return out
 
 
-def _write_groups(links: Links) -> pa.Array:
-    """Each document's groups as text: ids of either side joined by commas, sides by |, groups by ;."""
+def _write_groups(links: Links, digest: bool) -> pa.Array:
+    """Each document's groups as text, or its SHA-256: ids of either side joined by commas, sides by |, groups by ;."""
     group_a, group_b = (np.searchsorted(links.group_ends, e) for e in links.ends)
     every = np.arange(len(links.group_ends) + 1)
     before = [np.searchsorted(g, every) for g in (group_a, group_b)]
@@ -406,10 +431,14 @@ def _write_groups(links: Links) -> pa.Array:
     cells[:, width] = sign
     used = cells != 0
     offsets = np.append(0, np.cumsum(used.sum(axis=1)))[upto].astype(np.int32)
-    return pa.Array.from_buffers(pa.string(), len(upto) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(cells[used])])
+    text = cells[used]
+    if digest:
+        raw = text.tobytes()
+        return pa.array([hashlib.sha256(raw[a:b]).hexdigest() if b > a else "" for a, b in zip(offsets[:-1], offsets[1:], strict=True)])
+    return pa.Array.from_buffers(pa.string(), len(upto) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(text)])
 
 
-def _look_up(tokens: DataFrame, pairs: PairTable, counts: np.ndarray, sizes: list[np.ndarray], last: bool) -> DataFrame:
+def _look_up(tokens: DataFrame, pairs: PairTable, counts: np.ndarray, sizes: list[np.ndarray], last: bool, digest: bool) -> DataFrame:
     """Align again and add each document's sums over the pairs of this table.
 
     The ids stay until the last table; then the groups take their place.
@@ -430,19 +459,30 @@ def _look_up(tokens: DataFrame, pairs: PairTable, counts: np.ndarray, sizes: lis
             if last:
                 sides = [pa.array(np.diff(f)) for f in links.first]
                 n_links = pa.array(np.bincount(links.owner, minlength=docs))
-                columns = [*sides, pa.array(links.n_groups), n_links, *sums, _write_groups(links)]
+                columns = [*sides, pa.array(links.n_groups), n_links, *sums, _write_groups(links, digest)]
             else:
                 columns = [part["a"], part["b"], *sums]
             yield pa.RecordBatch.from_arrays([part["doc_id"], *columns], names=names)
 
-    ids = "a array<int>, b array<int>, n_best long, count_sum long"
+    ids = "a binary, b binary, n_best long, count_sum long"
     result = "n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups string"
     schema = f"doc_id long, {result if last else ids}"
     names = [field.split()[0] for field in schema.split(", ")]
     return tokens.mapInArrow(run, schema)
 
 
-def align_tokenizers(docs: DataFrame, one: str, other: str) -> DataFrame:
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Send few rows to Python at a time: a document's ids take several times the bytes of its text."""
+    before = spark.conf.get(BATCH_SETTING)
+    spark.conf.set(BATCH_SETTING, str(BATCH_ROWS))
+    try:
+        yield
+    finally:
+        spark.conf.set(BATCH_SETTING, before)
+
+
+def align_tokenizers(docs: DataFrame, one: str, other: str, digest: bool = False) -> DataFrame:
     """Align the tokens of two tokenizer files in every document.
 
     Returns, for each row of ``docs``: doc_id; n_a and n_b, its tokens; n_groups, the shortest
@@ -451,8 +491,14 @@ def align_tokenizers(docs: DataFrame, one: str, other: str) -> DataFrame:
     links of the number of documents that hold the same two ids linked; n_best, the links whose
     number is the highest of their first id. Documents without tokens (``tokenize_both`` says
     which) have zeros and no groups. A repeated row counts as another document; a row without an
-    id takes part; other columns are not returned.
+    id takes part; other columns are not returned. With ``digest``, groups are given as
+    their SHA-256, which keeps the result small. The result is saved when the function returns.
     """
+    with small_batches(docs.sparkSession):
+        return _align(docs, one, other, digest)
+
+
+def _align(docs: DataFrame, one: str, other: str, digest: bool) -> DataFrame:
     sizes = [open_tokenizer(path).sizes for path in (one, other)]
     tokens = keep(tokenize_both(docs, one, other), "tokens")
     hashes = keep(hash_pairs(tokens, sizes), "pairs")
@@ -468,9 +514,7 @@ def align_tokenizers(docs: DataFrame, one: str, other: str) -> DataFrame:
     for k, shards in enumerate(parts, start=1):
         pairs = PairTable.load(hashes, shards, len(sizes[1]))
         counts = count_documents(tokens, pairs, sizes)
-        tokens = _look_up(tokens, pairs, counts, sizes, last=k == len(parts))
-        if k < len(parts):
-            tokens = keep(tokens, "tokens")
+        tokens = keep(_look_up(tokens, pairs, counts, sizes, k == len(parts), digest), "aligned")
     return tokens
 
 
@@ -478,6 +522,4 @@ def token_links_report(spark: SparkSession, folder: str, tokenizers: str | None
     """Align a byte-level and a piece tokenizer over all documents; groups as SHA-256 digests."""
     home = tokenizers or os.environ["TOKENIZER_DIR"]
     files = [os.path.join(home, name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
-    done = align_tokenizers(read_table(spark, folder, "documents"), *files)
-    digest = F.when(F.col("n_a") == 0, "").otherwise(F.sha2("groups", 256))
-    return done.withColumn("groups_sha256", digest).drop("groups")
+    return align_tokenizers(read_table(spark, folder, "documents"), *files, digest=True).withColumnRenamed("groups", "groups_sha256")
