@@ -57,12 +57,14 @@ def _fresh(df: DataFrame) -> DataFrame:
     return df.select(*[F.col(c).alias(c) for c in df.columns])
 
 
-def _result_schema(curves: bool) -> T.StructType:
+def _result_schema(curves: bool, both_dtw: bool) -> T.StructType:
     fields = [
         T.StructField("ticker", T.StringType()), T.StructField("session_date", T.DateType()),
         T.StructField("step", T.IntegerType()), T.StructField("fit_step", T.IntegerType()),
         *[T.StructField(n, t) for n, t in SCORE_FIELDS],
     ]
+    if both_dtw:
+        fields.append(T.StructField("exact_dtw", T.DoubleType()))
     if curves:
         fields += [T.StructField("y", T.ArrayType(T.DoubleType())),
                    T.StructField("yhat", T.ArrayType(T.DoubleType())),
@@ -73,6 +75,7 @@ def _result_schema(curves: bool) -> T.StructType:
 def _block_scorer(k: int, with_dtw: bool, radius: int, curves: bool, schema: T.StructType,
                   exact_dtw: bool = False):
     names = [f.name for f in schema.fields]
+    scores = [n for n in names if n == "exact_dtw" or n in dict(SCORE_FIELDS)]
 
     def score(bars: pd.DataFrame, steps: pd.DataFrame) -> pd.DataFrame:
         if steps.empty or bars.empty:
@@ -105,7 +108,7 @@ def _block_scorer(k: int, with_dtw: bool, radius: int, curves: bool, schema: T.S
         has_fit = ~np.isnan(fit_ids)
         rows_all = np.array([row_of[int(s)] for s in step_ids], dtype=np.int64)
         n_steps = len(step_ids)
-        score_cols = {n: np.full(n_steps, np.nan) for n, _ in SCORE_FIELDS}
+        score_cols = {n: np.full(n_steps, np.nan) for n in scores}
         yhat_all = np.full((n_steps, k), np.nan)
         idx = np.flatnonzero(has_fit)
         for a in range(0, len(idx), 128):
@@ -123,8 +126,11 @@ def _block_scorer(k: int, with_dtw: bool, radius: int, curves: bool, schema: T.S
                           cv_pred=dk.coefficient_of_variation_batch(yhat_fit), cv_gap=gap,
                           stability_score=dk.stability_score(p_score, gap))
             if with_dtw:
-                values["dtw"] = (dk.exact_dtw(y_fit, yhat_fit) if exact_dtw
-                                 else dk.fast_dtw(y_fit, yhat_fit, radius)[0])
+                fast = dk.fast_dtw(y_fit, yhat_fit, radius)[0]
+                exact = dk.exact_dtw(y_fit, yhat_fit, fast) if exact_dtw or "exact_dtw" in names else None
+                values["dtw"] = exact if exact_dtw else fast
+                if "exact_dtw" in names:
+                    values["exact_dtw"] = exact
             for n, v in values.items():
                 score_cols[n][idx] = v
         out = {
@@ -139,7 +145,7 @@ def _block_scorer(k: int, with_dtw: bool, radius: int, curves: bool, schema: T.S
             out["yhat"] = [yhat_all[j].tolist() if has_fit[j] else None for j in range(n_steps)]
             out["beta"] = [beta_of[int(f)].tolist() if not np.isnan(f) else None for f in fit_ids]
         frame = pd.DataFrame(out)
-        for n, _ in SCORE_FIELDS:
+        for n in scores:
             frame[n] = frame[n].astype("float64").replace([np.inf, -np.inf], np.nan)
         frame["fit_step"] = frame["fit_step"].astype("Int32")
         frame["step"] = frame["step"].astype("int32")
@@ -159,12 +165,13 @@ def score_steps(
     curves: bool = False,
     only_steps: DataFrame | None = None,
     exact_dtw: bool = False,
+    both_dtw: bool = False,
 ) -> DataFrame:
     """Per walk-forward step: the window's fit in force and every score of the detectors.
 
     ``only_steps`` (ticker, session_date, step) limits the work to those steps, e.g. to
-    fetch curves of a few alarms. ``exact_dtw`` replaces FastDTW by exact DTW, k times
-    the work, to measure the approximation. Blocks hold ``block_steps`` steps (k by default); a
+    fetch curves of a few alarms. ``exact_dtw`` replaces FastDTW by exact DTW; ``both_dtw``
+    adds it as a column ``exact_dtw`` beside FastDTW. Blocks hold ``block_steps`` steps (k by default); a
     bar is copied into the k / block_steps + 1 blocks whose windows it is in.
     """
     size = int(block_steps or k)
@@ -188,7 +195,7 @@ def score_steps(
     n = compute_partitions(bars.sparkSession)
     block_bars = _fresh(wanted.join(numbered, [*SESSION_KEYS, "i"], "inner")).repartition(n, *SESSION_KEYS, "block")
     block_steps = _fresh(steps.select(*SESSION_KEYS, "block", "step", "fit_step")).repartition(n, *SESSION_KEYS, "block")
-    schema = _result_schema(curves)
+    schema = _result_schema(curves, both_dtw)
     scored = (
         block_bars.groupBy(*SESSION_KEYS, "block")
         .cogroup(block_steps.groupBy(*SESSION_KEYS, "block"))
@@ -274,6 +281,93 @@ def evaluate(traces: DataFrame) -> DataFrame:
     )
 
 
+def dtw_gap(scores: DataFrame) -> DataFrame:
+    """By how much FastDTW overstates the exact warping distance, per step with a fit.
+
+    ``scores`` are those of :func:`score_steps` with ``both_dtw``.
+    """
+    gap = F.col("dtw") - F.col("exact_dtw")
+    return scores.filter(F.col("fit_step").isNotNull()).select(
+        *SESSION_KEYS, "step", "target_ts", "fit_step", F.col("exact_dtw").alias("exact_distance"),
+        F.col("dtw").alias("fast_distance"), gap.alias("gap"), F.try_divide(gap, F.col("exact_dtw")).alias("relative_gap"),
+    )
+
+
+# Per model: the first threshold of a sweep, the step to the next, how many there are, and whether a
+# score on the threshold is an alarm already.
+SWEEPS = {
+    "one_sided": (0.0, 0.01, 101, True),
+    "two_sided": (0.5, 0.005, 101, True),
+    "three_sigma": (0.0, 0.1, 101, False),
+    "dtw": (0.0, 0.05, 101, False),
+}
+
+
+def critical_thresholds(scores: DataFrame, model: str, baseline: int = DEFAULT_BASELINE) -> DataFrame:
+    """Per step, the largest threshold of a detector at which it still raises an alarm.
+
+    The threshold is the score itself for 'one_sided', its distance from the nearer end of 0..1
+    turned round for 'two_sided' (0.95 stands for below 0.05 or from 0.95 on), the number of
+    baseline deviations for 'three_sigma' and of baseline means for 'dtw'. While a baseline is
+    short, the last two keep their fixed warm-up rule: the threshold is then infinite or null.
+    """
+    always = F.lit(float("inf"))
+    if model in ("one_sided", "two_sided"):
+        s = F.col("pvalue_score")
+        df, critical = scores, s if model == "one_sided" else F.greatest(s, 1 - s)
+    elif model in ("three_sigma", "dtw"):
+        column, warm_up = ("stability_score", 0.9) if model == "three_sigma" else ("dtw", 70.0)
+        df, s = trailing_baseline(scores, column, baseline), F.col(column)
+        size = F.abs(s - F.col("base_mean")) if model == "three_sigma" else F.abs(s)
+        unit = F.col("base_std") if model == "three_sigma" else F.abs(F.col("base_mean"))
+        ready = F.when(unit > 0, size / unit).when(size > 0, always)
+        critical = F.when(F.col("base_n") >= baseline, ready).when(exceeds(s, warm_up), always)
+    else:
+        raise ValueError(f"unknown model {model!r}; expected one of {MODELS}")
+    return df.select(F.lit(model).alias("model"), *SESSION_KEYS, "step", critical.alias("critical"),
+                     F.col("target_label").alias("actual"))
+
+
+def threshold_sweep(scores: DataFrame, baseline: int = DEFAULT_BASELINE) -> DataFrame:
+    """Counts, precision, recall and F1 of every detector at each threshold of its sweep.
+
+    A step raises an alarm at all thresholds up to its critical one. So steps are counted
+    once, by how many thresholds they pass, and running totals over those few counts give
+    every threshold its alarms. ``false_alarms`` are alarms without a crash.
+    """
+    counted = None
+    for model, (first, width, n, inclusive) in SWEEPS.items():
+        c = F.col("critical")  # null if no threshold gives an alarm
+
+        def passes(j, c=c, first=first, width=width, inclusive=inclusive):
+            at = F.lit(first) + j * F.lit(width)
+            return F.when(c >= at if inclusive else c > at, 1).otherwise(0)
+
+        # The division may be off by one in its last bits; comparing with both neighbours settles it.
+        near = F.floor((F.least(c, F.lit(first + width * n)) - F.lit(first)) / F.lit(width))
+        passed = F.when(c.isNull(), 0).otherwise(F.greatest(F.least(near + passes(near) + passes(near + 1), F.lit(n)), F.lit(0)))
+        steps = critical_thresholds(scores, model, baseline).withColumn("passed", passed.cast("int"))
+        each = steps.groupBy("model", "passed").agg(
+            F.count_if(F.col("actual") == 1).alias("crashes"), F.count_if(F.col("actual") != 1).alias("others"))
+        grid = scores.sparkSession.range(n + 1).select(F.lit(model).alias("model"), F.col("id").cast("int").alias("passed"),
+                                                       (F.lit(first) + (F.col("id") - 1) * F.lit(width)).alias("threshold"))
+        rows = grid.join(each, ["model", "passed"], "left")
+        counted = rows if counted is None else counted.unionByName(rows)
+    down = Window.partitionBy("model").orderBy(F.desc("passed")).rowsBetween(Window.unboundedPreceding, 0)
+    whole = Window.partitionBy("model")
+    totals = counted.select(
+        "model", "passed", "threshold",
+        *(F.coalesce(F.sum(c).over(w), F.lit(0)).alias(f"{name}_{c}")
+          for c in ("crashes", "others") for name, w in (("alarmed", down), ("all", whole))),
+    ).filter(F.col("passed") > 0)
+    tp, fp, positives = F.col("alarmed_crashes"), F.col("alarmed_others"), F.col("all_crashes")
+    return totals.select(
+        "model", "threshold", tp.alias("tp"), fp.alias("false_alarms"), (positives - tp).alias("missed"),
+        (F.col("all_others") - fp).alias("tn"), F.try_divide(tp, tp + fp).alias("precision"),
+        F.try_divide(tp, positives).alias("recall"), F.try_divide(2 * tp, tp + fp + positives).alias("f1"),
+    )
+
+
 def alarm_log(scores: DataFrame, bars: DataFrame, *, k: int = DEFAULT_K, first_alarms: int = 10,
               start_time: str | None = None, baseline: int = DEFAULT_BASELINE) -> DataFrame:
     """Every step's trace, plus both curves for the first ``first_alarms`` alarms of each

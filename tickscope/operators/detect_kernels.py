@@ -13,6 +13,8 @@ import math
 
 import numpy as np
 
+# Prices nearer than this are equal: means of the same prices may differ in their last bits.
+PRICE_TOLERANCE = 1e-9
 # Bar columns used as regression features, in this order, followed by the window sign.
 FEATURES = ("trade_price", "trade_volume", "ask_price", "bid_price", "ask_volume", "bid_volume",
             "mid_price", "up_range", "down_range")
@@ -20,6 +22,11 @@ FEATURES = ("trade_price", "trade_volume", "ask_price", "bid_price", "ask_volume
 
 # Signing and response ------------------------------------------------------------------
 
+def direction(difference: np.ndarray) -> np.ndarray:
+    """Sign of price differences, 0 where they are within PRICE_TOLERANCE."""
+    return np.where(np.abs(difference) > PRICE_TOLERANCE, np.sign(difference), 0.0)
+
+
 def window_signs(price: np.ndarray, mid: np.ndarray, starts: np.ndarray, k: int) -> np.ndarray:
     """Signs of the bars of each window, computed afresh inside the window.
 
@@ -29,11 +36,11 @@ def window_signs(price: np.ndarray, mid: np.ndarray, starts: np.ndarray, k: int)
     """
     n = len(price)
     change = np.zeros(n)
-    change[1:] = np.sign(price[1:] - price[:-1])
+    change[1:] = direction(price[1:] - price[:-1])
     idx = np.where(change != 0, np.arange(n), -1)
     last_idx = np.maximum.accumulate(idx)           # latest bar whose move from its predecessor is non-zero
     last_dir = np.where(last_idx >= 0, change[np.maximum(last_idx, 0)], 0.0)
-    base = np.sign(price - mid)
+    base = direction(price - mid)
     pos = starts[:, None] + np.arange(k)[None, :]
     inside = last_idx[pos] >= starts[:, None] + 1   # that move must lie within the window
     tick = np.where(inside, last_dir[pos], 0.0)
@@ -398,10 +405,43 @@ def fast_dtw(x: np.ndarray, y: np.ndarray, radius: int = 1, want_path: bool = Fa
     return _band_dtw(x, y, lo, hi, want_path)
 
 
-def exact_dtw(x: np.ndarray, y: np.ndarray) -> np.ndarray:
-    """Exact DTW distances of a batch of series pairs (no band)."""
+def exact_dtw(x: np.ndarray, y: np.ndarray, bound: np.ndarray | None = None, rows: int = 64) -> np.ndarray:
+    """Exact DTW distances of a batch of series pairs, ``rows`` pairs at a time.
+
+    Cells are filled diagonal by diagonal, since those of one diagonal depend only on the two
+    before it. ``bound`` gives a distance that each pair is known to reach, such as its
+    FastDTW distance: a cell that costs more lies on no best path, and the ends of a
+    diagonal that all pairs have given up are skipped.
+    """
     x = np.atleast_2d(np.asarray(x, dtype="float64"))
     y = np.atleast_2d(np.asarray(y, dtype="float64"))
-    lo = np.zeros((x.shape[0], x.shape[1]), dtype=np.int64)
-    hi = np.full((x.shape[0], x.shape[1]), y.shape[1] - 1, dtype=np.int64)
-    return _band_dtw(x, y, lo, hi, False)[0]
+    if bound is None:
+        return np.concatenate([_diagonal_dtw(x[a:a + rows], y[a:a + rows], None) for a in range(0, len(x), rows)])
+    limit = bound * (1 + 1e-9) + 1e-12  # sums of one path differ in their last bits
+    parts = [_diagonal_dtw(x[a:a + rows], y[a:a + rows], limit[a:a + rows, None]) for a in range(0, len(x), rows)]
+    return np.minimum(np.concatenate([np.empty(0), *parts]), bound)
+
+
+def _diagonal_dtw(x: np.ndarray, y: np.ndarray, limit: np.ndarray | None) -> np.ndarray:
+    n, m = x.shape[1], y.shape[1]
+    backwards = y[:, ::-1]
+    # Column i + 1 holds row i of a diagonal; a border of infinite cost surrounds what is filled.
+    before, last = np.full((2, len(x), n + 3), np.inf)
+    lo = hi = 0
+    for d in range(n + m - 1):
+        lo, hi = max(lo, d - m + 1), min(hi, n - 1)
+        if lo > hi:
+            return np.full(len(x), np.inf)
+        cost = np.abs(x[:, lo:hi + 1] - backwards[:, m - 1 - d + lo:m - d + hi])
+        if d:
+            best = np.minimum(last[:, lo:hi + 1], last[:, lo + 1:hi + 2])
+            cost += np.minimum(best, before[:, lo:hi + 1], out=best)
+        before[:, lo], before[:, lo + 1:hi + 2], before[:, hi + 2] = np.inf, cost, np.inf
+        before, last = last, before
+        if limit is not None:
+            alive = np.flatnonzero((cost <= limit).any(axis=0))
+            if not len(alive):
+                return np.full(len(x), np.inf)
+            lo, hi = lo + alive[0], lo + alive[-1]
+        hi += 1
+    return last[:, n].copy()

@@ -26,7 +26,7 @@ from tickscope.operators.layout import DEFAULT_CHUNK_SECONDS
 from tickscope.session import new_work_dir
 from tickscope.sources import catalog as ct
 from tickscope.sources import store as st
-from tickscope.sources.tables import read_archive_members, read_quotes, read_trades
+from tickscope.sources.tables import FEED, read_archive_members, read_quotes, read_trades
 
 SIGNED_COLUMNS = sg.SIGNED_COLUMNS
 
@@ -50,14 +50,14 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
 
 
 def events(spark: SparkSession, tables_dir: str, *, tickers=None, start=None, end=None,
-           chunk_seconds: int = DEFAULT_CHUNK_SECONDS, saved: bool = True) -> DataFrame:
-    """The merged event table, keeping its (ticker, session_date, chunk) layout.
+           chunk_seconds: int = DEFAULT_CHUNK_SECONDS, saved: bool = True, feed: str = FEED) -> DataFrame:
+    """The merged event table of a feed, keeping its (ticker, session_date, chunk) layout.
 
     Jobs whose plan reads the events in several branches (ordered scans with per-chunk
     carries) get them saved once; single-pass jobs pass ``saved=False`` and read them
     lazily rather than writing the whole table only to read it back once.
     """
-    merged = ev.build_events(read_trades(spark, tables_dir), read_quotes(spark, tables_dir),
+    merged = ev.build_events(read_trades(spark, tables_dir, feed), read_quotes(spark, tables_dir, feed),
                              tickers=tickers, start=start, end=end, chunk_seconds=chunk_seconds)
     return materialize(merged, "events") if saved else merged
 
@@ -417,6 +417,21 @@ def dtw_score(spark, tables_dir, exact_dtw: bool = False, **kw):
     return s.select("ticker", "session_date", "step", "dtw")
 
 
+def dtw_approximation_gap(spark, tables_dir, k: int = dt.DEFAULT_K, start_time: str | None = None, feed: str = "paired", **kw):
+    """Per detector step, exact warping distance beside the fast approximation.
+
+    By default on the feed that sends a quote along with most trades, where bars see a crash.
+    """
+    b = bars(spark, tables_dir, feed=feed, **kw)
+    return dt.dtw_gap(dt.score_steps(b, k=k, start_time=start_time, both_dtw=True))
+
+
+def detector_threshold_sweep(spark, tables_dir, baseline: int = dt.DEFAULT_BASELINE, feed: str = "paired", **kw):
+    """Precision, recall, F1 and false alarms of the four detectors over a range of thresholds."""
+    s = materialize(detection_scores(spark, tables_dir, feed=feed, **kw), "scores")
+    return dt.threshold_sweep(s, baseline)
+
+
 def trailing_baseline(spark, tables_dir, baseline: int = dt.DEFAULT_BASELINE, **kw):
     """Baselines of the two scores that use one: the stability score and the DTW distance."""
     s = materialize(detection_scores(spark, tables_dir, with_dtw=True, **kw), "scores")

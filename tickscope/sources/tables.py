@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from tickscope.functions.missing import nan_to_null
 
-TRADES = "tick_trades"
-QUOTES = "tick_quotes"
+#: The main feed; a store may hold others with the same columns, such as ``paired_trades`` and ``paired_quotes``.
+FEED = "tick"
 ARCHIVE_MEMBERS = "archive_members"
 
 RAW_TRADE_COLUMNS = (
@@ -52,14 +52,14 @@ def typed_quotes(raw: DataFrame) -> DataFrame:
     return raw.select(*[nan_to_null(c).alias(c) if c in ("bid_price", "ask_price") else F.col(c) for c in cols])
 
 
-def read_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
+def read_trades(spark: SparkSession, tables_dir: str, feed: str = FEED) -> DataFrame:
     """Raw trade lines of a tick store."""
-    return typed_trades(read_table(spark, tables_dir, TRADES))
+    return typed_trades(read_table(spark, tables_dir, f"{feed}_trades"))
 
 
-def read_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
+def read_quotes(spark: SparkSession, tables_dir: str, feed: str = FEED) -> DataFrame:
     """Raw quote lines of a tick store."""
-    return typed_quotes(read_table(spark, tables_dir, QUOTES))
+    return typed_quotes(read_table(spark, tables_dir, f"{feed}_quotes"))
 
 
 def read_archive_members(spark: SparkSession, tables_dir: str) -> DataFrame:
