@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 
 from tickscope.llm import token_links
+from tickscope.llm.tables import BATCH_SETTING
 from tickscope.llm.token_links import PairHash, align_tokenizers
 
 
@@ -82,10 +83,10 @@ def test_equals_plain_version(spark, files, expected, monkeypatch, at_once):
 
 def test_digests_are_those_of_the_groups(spark, files, expected):
     docs = spark.createDataFrame(list(enumerate(_texts())), "doc_id long, text string")
-    before = spark.conf.get(token_links.BATCH_SETTING)
+    before = spark.conf.get(BATCH_SETTING)
     got = {r.doc_id: r.groups for r in align_tokenizers(docs, *files, digest=True).collect()}
     assert got == {i: hashlib.sha256(e[-1].encode()).hexdigest() if e[-1] else "" for i, e in enumerate(expected)}
-    assert spark.conf.get(token_links.BATCH_SETTING) == before
+    assert spark.conf.get(BATCH_SETTING) == before
 
 
 def test_every_key_has_its_own_place():

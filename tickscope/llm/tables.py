@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +14,9 @@ from pyspark.sql.types import StructType
 from tickscope.llm.words import BATCH_BYTES, Texts, pieces
 from tickscope.session import new_work_dir
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+BATCH_ROWS = 1000
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
@@ -26,6 +30,18 @@ def keep(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Send few rows to Python at a time in the jobs that run inside: ten thousand long rows, the
+    usual number, take hundreds of MB on their way."""
+    before = spark.conf.get(BATCH_SETTING)
+    spark.conf.set(BATCH_SETTING, str(BATCH_ROWS))
+    try:
+        yield
+    finally:
+        spark.conf.set(BATCH_SETTING, before)
+
+
 def sample_ids(rows: DataFrame, id_col: str, limit: int) -> list[int]:
     """At most ``limit`` ids, those first in a fixed pseudo-random order; null ids never."""
     picked = rows.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("id")).distinct()
@@ -68,21 +84,21 @@ def per_text(docs: DataFrame, fields: str, judge: Callable[[Texts, pa.RecordBatc
 
 
 def sum_counts(docs: DataFrame, cells: int, count: Callable[[Texts, pa.RecordBatch, np.ndarray], None],
-               block: int = 1 << 16, size: int = BATCH_BYTES) -> np.ndarray:
+               block: int = 1 << 16, size: int = BATCH_BYTES, kind: type = np.int64) -> np.ndarray:
     """Add up an array of ``cells`` counters over every document.
 
-    ``count`` adds a bounded run of texts to its task's array. Tasks send their arrays in
+    ``count`` adds a bounded run of texts to its task's array, of type ``kind``. Tasks send their arrays in
     blocks of counters, which are added up where they meet; the driver gets one array.
     """
 
     def tasks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(cells, dtype=np.int64)
+        total = np.zeros(cells, dtype=kind)
         for part, texts in pieces(batches, size=size):
             count(texts, part, total)
         for at in range(0, cells, block):
             part = total[at : at + block]
             if part.any():
-                yield pa.RecordBatch.from_arrays([pa.array([at]), pa.array([part.tobytes()])], names=["at", "counts"])
+                yield pa.RecordBatch.from_arrays([pa.array([at]), pa.array([part.astype(np.int64).tobytes()])], names=["at", "counts"])
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}

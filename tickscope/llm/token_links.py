@@ -13,10 +13,10 @@ id, and so many shards are counted at a time as hold PAIRS_AT_ONCE pairs.
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 import re
 from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cache
 
@@ -28,18 +28,15 @@ from pyspark.sql import functions as F
 
 from tickscope.llm.blocks import by_bucket, unpack
 from tickscope.llm.packing import WordTokenizer
-from tickscope.llm.tables import keep, read_table
-from tickscope.llm.words import Texts, distinct, mix, pieces
+from tickscope.llm.tables import keep, read_table, small_batches
+from tickscope.llm.words import Texts, distinct, mix, order_by_value, pieces
 
-BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
-BATCH_ROWS = 1000
 SHARDS = 256
 PAIRS_AT_ONCE = 8 << 20
 #: Tokens that a task aligns at a time, or one longer document.
 RUN_TOKENS = 1 << 18
-#: Bytes of text that a task tokenises at a time, and words that it encodes in one call.
+#: Bytes of text that a task tokenises at a time.
 RUN_BYTES = 1 << 20
-CALL_WORDS = 1 << 14
 #: Counters sent as one row, and how many partial sums are left after the first step.
 BLOCK = 1 << 16
 FAN_IN = 32
@@ -89,31 +86,40 @@ class SpacedTokenizer(WordTokenizer):
         return self.ids[place], upto[np.searchsorted(start, bounds)]
 
 
+#: How byte-level vocabularies of this kind cut a text before they merge bytes.
+BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
 class ByteLevelTokenizer(SpacedTokenizer):
-    """A byte-level BPE vocabulary; special tokens spelt out in texts are ordinary text."""
+    """A byte-level BPE vocabulary; special tokens spelt out in texts are ordinary text.
+
+    Its ids are in the order of its merges, which is all that tiktoken, far faster on single
+    words, needs to know.
+    """
 
     def __init__(self, path: str) -> None:
-        from tokenizers import Tokenizer
+        from tiktoken import Encoding
 
         super().__init__()
-        # Spark runs a task per core; the tokenizer's own threads would only compete with them.
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        with open(path, encoding="utf-8") as f:
+            made = json.load(f)
+        vocabulary = made["model"]["vocab"]
         # Byte-level vocabularies write the bytes that are no visible Latin-1 character as
         # the code points from 256 on.
         visible = [b for b in range(256) if 0x21 <= b <= 0x7E or 0xA1 <= b <= 0xFF and b != 0xAD]
         hidden = [b for b in range(256) if b not in visible]
         code = {chr(b): b for b in visible} | {chr(256 + k): b for k, b in enumerate(hidden)}
-        vocabulary = self.tokenizer.get_vocab(with_added_tokens=False)
-        spellings = [b""] * (self.tokenizer.get_vocab_size(with_added_tokens=True))
+        spellings = [b""] * (1 + max([*vocabulary.values(), *(t["id"] for t in made["added_tokens"])]))
+        special = {t["content"] for t in made["added_tokens"]}
         for entry, token in vocabulary.items():
-            spellings[token] = bytes(code[c] for c in entry) if all(c in code for c in entry) else entry.encode()
+            if entry not in special:
+                spellings[token] = bytes(code[c] for c in entry)
+        ranks = {spelling: token for token, spelling in enumerate(spellings) if spelling}
+        self.tokenizer = Encoding(path, pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens={})
         self._spellings(spellings)
 
     def _encode(self, texts: list[str]) -> list[list[int]]:
-        # Encodings take far more memory than the ids in them.
-        return [ids for at in range(0, len(texts), CALL_WORDS) for ids in WordTokenizer._encode(self, texts[at : at + CALL_WORDS])]
+        return list(map(self.tokenizer.encode_ordinary, texts))
 
 
 class PieceTokenizer(SpacedTokenizer):
@@ -360,13 +366,20 @@ class PairTable:
         return cls(joined, np.concatenate(keys), row, width)
 
     def find(self, keys: np.ndarray) -> np.ndarray:
-        """The place of each key, or -1 for a pair that is not in this table."""
-        out = np.full(len(keys), -1, dtype=np.int64)
-        shard = self.row[keys // self.width % SHARDS]
+        """The place of each key, or -1 for a pair that is not in this table; equal keys are hashed once."""
+        keys = keys.astype(np.uint64)
+        order = order_by_value(keys << np.uint64(64 - int(keys.max(initial=1)).bit_length()))
+        ordered = keys[order]
+        first = np.append(True, ordered[1:] != ordered[:-1])[: len(ordered)]
+        kinds = ordered[first].astype(np.int64)
+        found = np.full(len(kinds), -1, dtype=np.int64)
+        shard = self.row[kinds // self.width % SHARDS]
         here = np.flatnonzero(shard >= 0)
-        place = self.hash.place(keys[here], shard[here])
-        known = (place >= 0) & (self.keys[place] == keys[here])
-        out[here[known]] = place[known]
+        place = self.hash.place(kinds[here], shard[here])
+        known = (place >= 0) & (self.keys[place] == kinds[here])
+        found[here[known]] = place[known]
+        out = np.empty(len(keys), dtype=np.int64)
+        out[order] = found[np.cumsum(first) - 1]
         return out
 
 
@@ -409,7 +422,12 @@ def count_documents(tokens: DataFrame, pairs: PairTable, sizes: list[np.ndarray]
     return out
 
 
-def _write_groups(links: Links, digest: bool) -> pa.Array:
+def _spell_ids(n: int) -> np.ndarray:
+    """The decimal digits of the ids below ``n`` (of at most seven digits), eight bytes each."""
+    return np.array([f"{i}".encode() for i in range(n)], dtype="S8").view("<u8")
+
+
+def _write_groups(links: Links, digest: bool, spelt: np.ndarray) -> pa.Array:
     """Each document's groups as text, or its SHA-256: ids of either side joined by commas, sides by |, groups by ;."""
     group_a, group_b = (np.searchsorted(links.group_ends, e) for e in links.ends)
     every = np.arange(len(links.group_ends) + 1)
@@ -422,13 +440,9 @@ def _write_groups(links: Links, digest: bool) -> pa.Array:
         sign[where[to[1:] - 1]] = mark
     upto = links.first[0] + links.first[1]
     sign[upto[1:][np.diff(upto) > 0] - 1] = 0
-    width = len(str(ids.max(initial=0)))
-    cells = np.zeros((total, width + 1), dtype=np.uint8)
-    rest = ids
-    for k in range(width - 1, -1, -1):
-        cells[:, k] = np.where((rest > 0) | (k == width - 1), rest % 10 + ord("0"), 0)
-        rest = rest // 10
-    cells[:, width] = sign
+    # Eight bytes per id: its digits, zeros up to the seventh, and the sign after it.
+    cells = spelt[ids].view(np.uint8).reshape(-1, 8)
+    cells[:, 7] = sign
     used = cells != 0
     offsets = np.append(0, np.cumsum(used.sum(axis=1)))[upto].astype(np.int32)
     text = cells[used]
@@ -445,6 +459,7 @@ def _look_up(tokens: DataFrame, pairs: PairTable, counts: np.ndarray, sizes: lis
     """
     best = np.zeros(len(sizes[0]), dtype=np.int64)
     np.maximum.at(best, pairs.keys // pairs.width, counts)
+    spelt = _spell_ids(max(map(len, sizes)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in _runs(batches):
@@ -459,7 +474,7 @@ def _look_up(tokens: DataFrame, pairs: PairTable, counts: np.ndarray, sizes: lis
             if last:
                 sides = [pa.array(np.diff(f)) for f in links.first]
                 n_links = pa.array(np.bincount(links.owner, minlength=docs))
-                columns = [*sides, pa.array(links.n_groups), n_links, *sums, _write_groups(links, digest)]
+                columns = [*sides, pa.array(links.n_groups), n_links, *sums, _write_groups(links, digest, spelt)]
             else:
                 columns = [part["a"], part["b"], *sums]
             yield pa.RecordBatch.from_arrays([part["doc_id"], *columns], names=names)
@@ -471,17 +486,6 @@ def _look_up(tokens: DataFrame, pairs: PairTable, counts: np.ndarray, sizes: lis
     return tokens.mapInArrow(run, schema)
 
 
-@contextmanager
-def small_batches(spark: SparkSession) -> Iterator[None]:
-    """Send few rows to Python at a time: a document's ids take several times the bytes of its text."""
-    before = spark.conf.get(BATCH_SETTING)
-    spark.conf.set(BATCH_SETTING, str(BATCH_ROWS))
-    try:
-        yield
-    finally:
-        spark.conf.set(BATCH_SETTING, before)
-
-
 def align_tokenizers(docs: DataFrame, one: str, other: str, digest: bool = False) -> DataFrame:
     """Align the tokens of two tokenizer files in every document.
 
