@@ -7,8 +7,10 @@ import os
 import re
 
 from tickscope.operators import events as ev
+from tickscope.operators import profile as pf
 from tickscope.operators import response as rs
 from tickscope.operators import signing as sg
+from tickscope.plans import jobs
 from tickscope.sources.tables import read_quotes, read_trades
 
 
@@ -41,6 +43,14 @@ def test_merge_shuffles_once_on_session_chunks(spark, data_dir):
     assert re.search(r"hashpartitioning\(ticker#\d+, session_date#\d+, chunk#\d+L?", exchanges[0])
 
 
+def test_summary_statistics_scan_each_table_once(spark, data_dir):
+    counts = pf.value_counts(_events(spark, data_dir))
+    assert _plan(counts).count("FileScan parquet") == 2
+    described = jobs.describe_events(spark, os.path.join(data_dir, "sf0.001"))
+    assert not [f for f in described.inputFiles() if "tick_" in f]
+    assert not re.search(r"windowspecdefinition\(ticker#\d+, column#\d+, x#", _plan(described))
+
+
 def test_windows_are_partitioned_by_session(spark, data_dir):
     signed = sg.signed_trades(_events(spark, data_dir))
     plans = [_plan(signed), _plan(rs.response_curve(signed, tau_max=10)), _plan(rs.sign_acf(signed, max_lag=5))]

@@ -40,10 +40,6 @@ def with_chunk(df: DataFrame, chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> Dat
     return df.withColumn(CHUNK, chunk_of("ts", chunk_seconds)).repartition(*SESSION_KEYS, CHUNK)
 
 
-def drop_chunk(df: DataFrame) -> DataFrame:
-    return df.drop(CHUNK) if CHUNK in df.columns else df
-
-
 def compute_partitions(spark) -> int:
     """Partition count for stages whose cost is Python compute rather than bytes moved.
 

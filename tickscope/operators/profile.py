@@ -65,68 +65,70 @@ def counts_by_sign(signed: DataFrame, ticker: str | None = None) -> DataFrame:
     )
 
 
-def _quantile_at(p: float):
-    """Linear interpolation between order statistics at position p * (n - 1)."""
-    pos = F.lit(p) * (F.col("n") - 1)
-    lo = F.floor(pos)
-    return lo, pos - lo
+QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 
 
-def describe_events(events: DataFrame, columns: Sequence[str] = EVENT_VALUE_COLUMNS,
-                    group: Sequence[str] = ("ticker",)) -> DataFrame:
-    """Count, missing, mean, sample std, min, quartiles and max of each column per group.
+def value_counts(events: DataFrame, columns: Sequence[str] = EVENT_VALUE_COLUMNS,
+                 group: Sequence[str] = ("ticker",)) -> DataFrame:
+    """How often each value of each column occurs per group: group, column, x (null too), count.
 
-    Moments come from one aggregate over the rows. Exact quartiles come from the counts
-    of distinct values (aggregated before the shuffle), their running totals, and the two
-    order statistics around each position; no group's values are ever collected.
+    One pass over the events; counts are aggregated before the shuffle.
     """
-    group = list(group)
-    stacked = events.select(
-        *group,
-        F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("x")) for c in columns])).alias("_v"),
-    ).select(*group, "_v.column", "_v.x")
-    moments = stacked.groupBy(*group, "column").agg(
-        F.count("x").alias("n"),
-        F.count_if(F.col("x").isNull()).alias("missing"),
-        F.avg("x").alias("mean"),
-        F.stddev_samp("x").alias("std"),
-        F.min("x").alias("min"),
-        F.max("x").alias("max"),
-    )
-    hist = stacked.filter(F.col("x").isNotNull()).groupBy(*group, "column", "x").agg(F.count(F.lit(1)).alias("_c"))
-    w = Window.partitionBy(*group, "column").orderBy("x")
-    ranked = hist.select(
-        *group, "column", "x",
-        (F.sum("_c").over(w.rowsBetween(Window.unboundedPreceding, 0)) - F.col("_c")).alias("_from"),
-        (F.sum("_c").over(w.rowsBetween(Window.unboundedPreceding, 0)) - 1).alias("_to"),
-    )
-    targets = moments.filter(F.col("n") > 0).select(
-        *group, "column", "n",
-        F.explode(F.array(*[F.lit(p) for p in (0.25, 0.5, 0.75)])).alias("p"),
-    ).withColumn("_pos", F.col("p") * (F.col("n") - 1))
-    targets = targets.withColumn("_lo", F.floor("_pos").cast("long")).withColumn(
-        "_hi", F.ceil("_pos").cast("long")
-    ).withColumn("_frac", F.col("_pos") - F.col("_lo"))
-    lo = ranked.alias("r")
-    q = (
-        targets.alias("t")
-        .join(lo, [*group, "column"], "inner")
-        .filter((F.col("r._from") <= F.col("t._hi")) & (F.col("r._to") >= F.col("t._lo")))
-        .groupBy(*group, "column", "p")
-        .agg(
-            F.max(F.when((F.col("r._from") <= F.col("t._lo")) & (F.col("r._to") >= F.col("t._lo")), F.col("x"))).alias("_xlo"),
-            F.max(F.when((F.col("r._from") <= F.col("t._hi")) & (F.col("r._to") >= F.col("t._hi")), F.col("x"))).alias("_xhi"),
-            F.first("_frac").alias("_frac"),
-        )
-        .withColumn("q", F.col("_xlo") + (F.col("_xhi") - F.col("_xlo")) * F.col("_frac"))
-        .groupBy(*group, "column")
-        .agg(*[F.max(F.when(F.col("p") == p, F.col("q"))).alias(name) for p, name in ((0.25, "q25"), (0.5, "q50"), (0.75, "q75"))])
+    each = F.array(*(F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("x")) for c in columns))
+    return events.select(*group, F.explode(each).alias("_v")).groupBy(*group, "_v.column", "_v.x").count()
+
+
+def describe_counts(counts: DataFrame, group: Sequence[str] = ("ticker",)) -> DataFrame:
+    """Count, missing, mean, sample std, min, quartiles and max from :func:`value_counts`.
+
+    Values are cut into ranges about 2% wide. Totals per range, a few hundred rows per
+    column, give each range the rank of its first value, so the order statistics around a
+    quartile are found inside the ranges and no task holds all values of a column.
+    """
+    keys = [*group, "column"]
+    x, c = F.col("x"), F.col("count")
+    # Rises with x; 40,000 is more than the logarithm of any double gives, and null comes first.
+    size = F.floor(F.log2(F.abs(x)) * 32) + 40_000
+    value_range = F.when(x.isNull(), -100_000).when(x == 0, 0).otherwise(F.signum(x) * size).cast("long")
+    ranged = counts.withColumn("_range", value_range).withColumn("_n", F.when(x.isNull(), 0).otherwise(c))
+    totals = ranged.groupBy(*keys, "_range").agg(
+        F.sum("_n").alias("_n"), F.sum(c).alias("_rows"), F.sum(x * c).alias("_sum"), F.min(x).alias("_min"), F.max(x).alias("_max"))
+    whole = Window.partitionBy(*keys)
+    earlier = whole.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    n = F.sum("_n").over(whole)
+    totals = totals.select(
+        *keys, "_range", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"), n.alias("n"),
+        (F.sum("_rows").over(whole) - n).alias("missing"), F.try_divide(F.sum("_sum").over(whole), n).alias("mean"),
+        F.min("_min").over(whole).alias("min"), F.max("_max").over(whole).alias("max"),
     )
-    return moments.join(q, [*group, "column"], "left").select(
-        *group, "column", "n", "missing", "mean", "std", "min", "q25", "q50", "q75", "max"
+    inside = Window.partitionBy(*keys, "_range").orderBy("x").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = ranged.join(totals, [*keys, "_range"]).withColumn("_upto", F.col("_before") + F.sum("_n").over(inside))
+
+    def at(rank):
+        """The value of a rank, counted from 0."""
+        return F.max(F.when((F.col("_upto") - F.col("_n") <= rank) & (rank < F.col("_upto")), x))
+
+    quartiles = []
+    for name, p in QUARTILES.items():
+        place = F.lit(p) * (F.col("n") - 1)
+        quartiles += [at(F.floor(place)).alias(f"_{name}_lo"), at(F.ceil(place)).alias(f"_{name}_hi")]
+    one = ["n", "missing", "mean", "min", "max"]
+    found = ranked.groupBy(*keys, *one).agg(F.sum(c * (x - F.col("mean")) * (x - F.col("mean"))).alias("_m2"), *quartiles)
+    place = {name: F.lit(p) * (F.col("n") - 1) for name, p in QUARTILES.items()}
+    between = {name: F.col(f"_{name}_lo") + (F.col(f"_{name}_hi") - F.col(f"_{name}_lo")) * (at_ - F.floor(at_))
+               for name, at_ in place.items()}
+    return found.select(
+        *keys, "n", "missing", "mean", F.when(F.col("n") > 1, F.sqrt(F.col("_m2") / (F.col("n") - 1))).alias("std"), "min",
+        *(q.alias(name) for name, q in between.items()), "max",
     )
 
 
+def describe_events(events: DataFrame, columns: Sequence[str] = EVENT_VALUE_COLUMNS,
+                    group: Sequence[str] = ("ticker",)) -> DataFrame:
+    """Summary statistics of each column per group; see :func:`describe_counts`."""
+    return describe_counts(value_counts(events, columns, group), group)
+
+
 def distinct_groups(events: DataFrame) -> DataFrame:
     """Tickers, sessions and local hours present, with event and trade counts."""
     return events.groupBy(*SESSION_KEYS, local_hour("ts").alias("hour")).agg(

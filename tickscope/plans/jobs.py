@@ -152,7 +152,8 @@ def counts_by_sign(spark, tables_dir, ticker: str | None = None, **kw):
 
 
 def describe_events(spark, tables_dir, **kw):
-    return pf.describe_events(events(spark, tables_dir, saved=False, **kw))
+    """Summary statistics of the event columns; the value counts, read twice, are saved in between."""
+    return pf.describe_counts(materialize(pf.value_counts(events(spark, tables_dir, saved=False, **kw)), "value-counts"))
 
 
 def distinct_groups(spark, tables_dir, **kw):
