@@ -3,6 +3,11 @@
 Each stage takes (spark, docs, folder) and returns a table: the first four the documents that
 go on, with their own columns, the last one the packing plan. ``folder`` holds the other tables
 (labels, benchmark).
+
+Every row is judged by itself: rows that share an id but not their text, and rows without an id,
+are told apart by a key made of both. A null or empty text fails the quality rules, so it does
+not go on from the first stage; the others keep it. Columns other than doc_id and text may hold
+anything and have any name.
 """
 
 from __future__ import annotations
@@ -15,36 +20,56 @@ from tickscope.llm.near_copies import group_near_copies
 from tickscope.llm.packing import default_tokenizer, pack_documents
 from tickscope.llm.private import mask_private
 from tickscope.llm.quality import score_quality
-from tickscope.llm.tables import keep, read_table
+from tickscope.llm.tables import keep, read_table, small_batches
+
+
+def _plainly_named(docs: DataFrame) -> DataFrame:
+    """The same columns, those other than doc_id and text under names that no operator uses."""
+    return docs.toDF(*(c if c in ("doc_id", "text") else f"_own_{i}" for i, c in enumerate(docs.columns)))
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with a key per row: equal only for rows with the same id and text."""
+    return docs.withColumn("_key", F.xxhash64("doc_id", "text", F.col("doc_id").isNull(), F.col("text").isNull()))
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that fail the quality rules."""
-    judged = score_quality(docs, read_table(spark, folder, "labels"))
-    return judged.where("kept").select(*docs.columns)
+    """Drop documents that fail the quality rules, null and empty texts among them."""
+    plain = _plainly_named(docs)
+    judged = score_quality(plain, read_table(spark, folder, "labels"))
+    return judged.where("kept").select(*plain.columns).toDF(*docs.columns)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-copy component, once; documents
-    without an id stay."""
-    first = group_near_copies(docs).where("doc_id = component_id").select("doc_id").distinct()
-    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.union(docs.where(F.col("doc_id").isNull())).select(*docs.columns)
+    """Keep one document of each near-copy component, that with the smallest id, once.
+
+    Texts without words are near copies of nothing; equal rows of them stay once.
+    """
+    keyed = _keyed(_plainly_named(docs))
+    groups = group_near_copies(keyed.select(F.col("_key").alias("doc_id"), "text"))
+    ids = keyed.select("_key", "doc_id").join(groups.select(F.col("doc_id").alias("_key"), "component_id").distinct(), "_key")
+    first = ids.groupBy("component_id").agg(
+        F.min_by("_key", F.struct(F.col("doc_id").isNull(), "doc_id", "_key")).alias("_key"))
+    kept = keyed.join(first.select("_key"), "_key", "left_semi").dropDuplicates(["_key"])
+    return kept.drop("_key").toDF(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that contain a benchmark item."""
-    found = find_items(docs, read_table(spark, folder, "benchmark")).select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti").select(*docs.columns)
+    keyed = _keyed(_plainly_named(docs))
+    found = find_items(keyed.select(F.col("_key").alias("doc_id"), "text"), read_table(spark, folder, "benchmark"))
+    clean = keyed.join(found.select(F.col("doc_id").alias("_key")).distinct(), "_key", "left_anti")
+    return clean.drop("_key").toDF(*docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Replace personal data in the texts by the name of its kind."""
-    return mask_private(docs)
+    """Replace personal data in the texts by the name of its kind; ``n_chars``, if there, is counted again."""
+    masked = mask_private(_plainly_named(docs)).toDF(*docs.columns)
+    return masked.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else masked
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Pack the documents that are left into training sequences."""
+    """Pack the documents that are left into training sequences; a text without words is its end mark alone."""
     return pack_documents(docs, default_tokenizer())
 
 
@@ -60,6 +85,7 @@ STAGES = [
 def run(spark: SparkSession, folder: str) -> DataFrame:
     """All stages over the documents in ``folder``; each result is written and read back."""
     docs = read_table(spark, folder, "documents")
-    for name, stage in STAGES[:-1]:
-        docs = keep(stage(spark, docs, folder), name)
+    with small_batches(spark):
+        for name, stage in STAGES[:-1]:
+            docs = keep(stage(spark, docs, folder), name)
     return STAGES[-1][1](spark, docs, folder)
