@@ -18,6 +18,8 @@ from tickscope.operators import crashes as cr
 from tickscope.operators import detect as dt
 from tickscope.operators import events as ev
 from tickscope.operators import labels as lb
+from tickscope.operators import liquidity as lq
+from tickscope.operators import pauses as ps
 from tickscope.operators import profile as pf
 from tickscope.operators import reports as rp
 from tickscope.operators import response as rs
@@ -315,6 +317,17 @@ def session_report(spark, tables_dir, bucket_seconds: int = 300, **kw):
     return rp.session_report(events(spark, tables_dir, **kw), bucket_seconds=bucket_seconds)
 
 
+def liquidity_timeline(spark, tables_dir, seconds: int = 300, **kw):
+    """Spread and quoted depth of every stock in five-minute steps, beside what is normal then."""
+    return lq.liquidity_timeline(materialize(load_quotes(spark, tables_dir, **kw), "quotes"), seconds)
+
+
+def trading_pauses(spark, tables_dir, move: float = 0.10, width_seconds: int = 300, pause_seconds: int = 300, **kw):
+    """Every trading pause that a large move would have set off, and the trades it holds back."""
+    trades = materialize(load_trades(spark, tables_dir, **kw), "trades")
+    return ps.trading_pauses(trades, move=move, width_seconds=width_seconds, pause_seconds=pause_seconds)
+
+
 # Saved datasets -----------------------------------------------------------------------
 
 def build_events(spark, tables_dir, out_dir: str | None = None, fmt: str = "parquet",

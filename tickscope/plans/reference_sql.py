@@ -294,6 +294,33 @@ SELECT ticker, split, part, CAST(tau AS INTEGER) AS tau,
        avg(v) FILTER (WHERE session_date <> DATE '2010-05-06') AS normal_r
 FROM pairs GROUP BY ticker, split, part, tau"""
 
+LIQUIDITY_TIMELINE_SQL = "WITH" + _LINES + """,
+sessions AS (SELECT DISTINCT ticker, session_date,
+                    timezone('UTC', timezone('America/New_York', session_date + INTERVAL 570 MINUTE)) AS opening FROM quotes),
+steps AS (SELECT ticker, session_date, i, opening + i * INTERVAL 5 MINUTE AS lo, opening + (i + 1) * INTERVAL 5 MINUTE AS hi
+          FROM sessions, range(78) t(i)),
+filled AS (
+  SELECT ticker, session_date, ts, lead(ts) OVER (PARTITION BY ticker, session_date ORDER BY ts) AS next_ts,
+         last_value(bid_price IGNORE NULLS) OVER w AS bid, last_value(ask_price IGNORE NULLS) OVER w AS ask,
+         last_value(bid_volume IGNORE NULLS) OVER w AS bid_volume, last_value(ask_volume IGNORE NULLS) OVER w AS ask_volume
+  FROM quotes WINDOW w AS (PARTITION BY ticker, session_date ORDER BY ts ROWS UNBOUNDED PRECEDING)),
+held AS (
+  SELECT s.*, epoch_us(least(coalesce(f.next_ts, s.hi), s.hi)) - epoch_us(greatest(f.ts, s.lo)) AS held,
+         CASE WHEN ask + bid > 0 THEN (ask - bid) / ((ask + bid) / 2) END AS spread, bid_volume, ask_volume
+  FROM steps s LEFT JOIN filled f ON f.ticker = s.ticker AND f.session_date = s.session_date
+    AND f.ts < s.hi AND (f.next_ts IS NULL OR f.next_ts > s.lo)),
+means AS (
+  SELECT ticker, session_date, i, lo,
+         sum(held * spread) / nullif(sum(held) FILTER (WHERE spread IS NOT NULL), 0) AS spread,
+         sum(held * bid_volume) / nullif(sum(held) FILTER (WHERE bid_volume IS NOT NULL), 0) AS bid_depth,
+         sum(held * ask_volume) / nullif(sum(held) FILTER (WHERE ask_volume IS NOT NULL), 0) AS ask_depth
+  FROM held GROUP BY ALL)
+SELECT m.ticker, m.session_date, m.lo AS bucket_start, any_value(m.spread) AS spread, any_value(m.bid_depth) AS bid_depth,
+       any_value(m.ask_depth) AS ask_depth, median(o.spread) AS normal_spread, median(o.bid_depth) AS normal_bid_depth,
+       median(o.ask_depth) AS normal_ask_depth
+FROM means m LEFT JOIN means o ON o.ticker = m.ticker AND o.i = m.i AND o.session_date <> m.session_date
+GROUP BY m.ticker, m.session_date, m.lo"""
+
 RESPONSE_BY_BUCKET_SQL = "WITH" + _SCANNED + """,
 bk AS (SELECT *, row_number() OVER (PARTITION BY ticker, session_date, bucket_start ORDER BY ts) - 1 AS t
        FROM (SELECT *, make_timestamp(epoch_us(ts) // 900000000 * 900000000) AS bucket_start FROM signed)),
@@ -626,6 +653,7 @@ QUERY_SQL = {
     "response_by_hour": RESPONSE_BY_HOUR_SQL,
     "response_by_bucket": RESPONSE_BY_BUCKET_SQL,
     "response_by_volume": RESPONSE_BY_VOLUME_SQL,
+    "liquidity_timeline": LIQUIDITY_TIMELINE_SQL,
     "crash_response_contrast": CRASH_RESPONSE_CONTRAST_SQL,
     "sign_acf": SIGN_ACF_SQL,
     "sign_acf_by_hour": SIGN_ACF_BY_HOUR_SQL,
