@@ -32,6 +32,7 @@ KEYS = {
     "response_by_volume": ["ticker", "session_date", "trade_volume"],
     "crash_response_contrast": ["ticker", "split", "part", "tau"],
     "liquidity_timeline": ["ticker", "session_date", "bucket_start"],
+    "cross_response": ["ticker", "other_ticker", "lag"],
     "sign_acf": ["ticker", "session_date", "lag"], "sign_acf_by_hour": ["ticker", "session_date", "hour", "lag"],
     "crash_labels": ["ticker", "ts"], "crash_days": ["ticker", "session_date"],
     "time_bars": ["ticker", "bar_ts"], "label_shares": ["level", "ticker", "is_crash"],

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tickscope.functions.timefn import serial_to_timestamp, session_date
 from tickscope.operators import crashes as cr
+from tickscope.operators import cross as xr
 from tickscope.operators import detect as dt
 from tickscope.operators import events as ev
 from tickscope.operators import labels as lb
@@ -235,6 +236,12 @@ def crash_response_contrast(spark, tables_dir, crash_date="2010-05-06", tau_max:
     return rs.crash_response_contrast(signed(spark, tables_dir, **kw), crash_date=crash_date, tau_max=tau_max)
 
 
+def cross_response(spark, tables_dir, crash_date="2010-05-06", lags=(1, 10, 60, 300), **kw):
+    """How each stock's price follows the trades of every other, on the crash day and on other days."""
+    seconds = materialize(xr.by_second(events(spark, tables_dir, **kw)), "seconds")
+    return xr.cross_response(seconds, crash_date=crash_date, lags=lags)
+
+
 def response_by_volume(spark, tables_dir, tau: int = 1, **kw):
     return rs.response_by_volume(signed(spark, tables_dir, **kw), tau=tau)
 

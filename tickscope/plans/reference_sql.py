@@ -294,6 +294,29 @@ SELECT ticker, split, part, CAST(tau AS INTEGER) AS tau,
        avg(v) FILTER (WHERE session_date <> DATE '2010-05-06') AS normal_r
 FROM pairs GROUP BY ticker, split, part, tau"""
 
+CROSS_RESPONSE_SQL = "WITH" + _SCANNED + """,
+timed AS (SELECT ticker, session_date, ts, mid_price, trade_price, tick_dir,
+                 epoch_us(timezone('America/New_York', timezone('UTC', ts))) % 86400000000 // 1000000 AS sec FROM scan3),
+directions AS (
+  SELECT t.ticker, t.session_date, t.sec, sign(sum(s.sign)) AS direction
+  FROM timed t JOIN signed s USING (ticker, ts) GROUP BY t.ticker, t.session_date, t.sec HAVING sum(s.sign) <> 0),
+prices AS (SELECT ticker, session_date, sec, arg_max(mid_price, ts) AS price FROM timed
+           WHERE mid_price IS NOT NULL GROUP BY ALL),
+cases AS (
+  SELECT d.*, o.ticker AS other_ticker, lag, d.sec + lag AS later
+  FROM directions d JOIN (SELECT DISTINCT ticker, session_date FROM prices) o USING (session_date), (VALUES (1), (10), (60), (300)) l(lag)
+  WHERE d.sec + lag <= 57600),
+before_lag AS (SELECT c.*, p.price AS price_now FROM cases c ASOF JOIN prices p
+        ON c.other_ticker = p.ticker AND c.session_date = p.session_date AND c.sec >= p.sec),
+after_lag AS (SELECT c.*, direction * sign(p.price - price_now) AS v FROM before_lag c ASOF JOIN prices p
+         ON c.other_ticker = p.ticker AND c.session_date = p.session_date AND c.later >= p.sec)
+SELECT ticker, other_ticker, CAST(lag AS INTEGER) AS lag,
+       count(*) FILTER (WHERE session_date = DATE '2010-05-06') AS crash_n,
+       avg(v) FILTER (WHERE session_date = DATE '2010-05-06') AS crash_follow,
+       count(*) FILTER (WHERE session_date <> DATE '2010-05-06') AS normal_n,
+       avg(v) FILTER (WHERE session_date <> DATE '2010-05-06') AS normal_follow
+FROM after_lag GROUP BY ticker, other_ticker, lag"""
+
 LIQUIDITY_TIMELINE_SQL = "WITH" + _LINES + """,
 sessions AS (SELECT DISTINCT ticker, session_date,
                     timezone('UTC', timezone('America/New_York', session_date + INTERVAL 570 MINUTE)) AS opening FROM quotes),
@@ -653,6 +676,7 @@ QUERY_SQL = {
     "response_by_hour": RESPONSE_BY_HOUR_SQL,
     "response_by_bucket": RESPONSE_BY_BUCKET_SQL,
     "response_by_volume": RESPONSE_BY_VOLUME_SQL,
+    "cross_response": CROSS_RESPONSE_SQL,
     "liquidity_timeline": LIQUIDITY_TIMELINE_SQL,
     "crash_response_contrast": CRASH_RESPONSE_CONTRAST_SQL,
     "sign_acf": SIGN_ACF_SQL,
