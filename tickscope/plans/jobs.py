@@ -25,6 +25,7 @@ from tickscope.operators import profile as pf
 from tickscope.operators import reports as rp
 from tickscope.operators import response as rs
 from tickscope.operators import signing as sg
+from tickscope.operators import unusual as un
 from tickscope.operators.layout import DEFAULT_CHUNK_SECONDS
 from tickscope.session import new_work_dir
 from tickscope.sources import catalog as ct
@@ -335,6 +336,11 @@ def trading_pauses(spark, tables_dir, move: float = 0.10, width_seconds: int = 3
     return ps.trading_pauses(trades, move=move, width_seconds=width_seconds, pause_seconds=pause_seconds)
 
 
+def unusual_price_moves(spark, tables_dir, length: int = 30, **kw):
+    """How far each stock's price course over half an hour lies from any in its other sessions."""
+    return un.unusual_price_moves(materialize(un.minute_prices(load_trades(spark, tables_dir, **kw)), "minutes"), length=length)
+
+
 # Saved datasets -----------------------------------------------------------------------
 
 def build_events(spark, tables_dir, out_dir: str | None = None, fmt: str = "parquet",
