@@ -13,14 +13,13 @@ import os
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickscope.llm.tables import keep, read_table
+from tickscope.llm.tables import keep, read_table, remembered
 from tickscope.llm.words import Texts, hash_spans, lower, order_by_value, pieces, split_words
 
 SEQUENCE_TOKENS = 2048
@@ -107,7 +106,7 @@ class WordTokenizer:
         return self.ids[place], upto[np.searchsorted(start, texts.bounds)]
 
 
-@cache
+@remembered
 def word_tokenizer(path: str) -> WordTokenizer:
     return WordTokenizer(path)
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,21 @@ def keep(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+_REMEMBERED: list[Callable] = []
+
+
+def remembered(make: Callable) -> Callable:
+    """Like ``functools.cache``, for large things that a worker keeps from task to task until
+    a task of another kind needs the memory and calls :func:`forget_remembered`."""
+    _REMEMBERED.append(cache(make))
+    return _REMEMBERED[-1]
+
+
+def forget_remembered() -> None:
+    for made in _REMEMBERED:
+        made.cache_clear()
+
+
 @contextmanager
 def small_batches(spark: SparkSession) -> Iterator[None]:
     """Send few rows to Python at a time in the jobs that run inside: ten thousand long rows, the

@@ -18,7 +18,6 @@ import os
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +27,7 @@ from pyspark.sql import functions as F
 
 from tickscope.llm.blocks import by_bucket, unpack
 from tickscope.llm.packing import WordTokenizer
-from tickscope.llm.tables import keep, read_table, small_batches
+from tickscope.llm.tables import forget_remembered, keep, read_table, remembered, small_batches
 from tickscope.llm.words import Texts, distinct, mix, order_by_value, pieces
 
 SHARDS = 256
@@ -147,7 +146,7 @@ class PieceTokenizer(SpacedTokenizer):
         return [(ids if t[0] == " " else ids[1:]) or [self.space] for t, ids in zip(texts, coded, strict=True)]
 
 
-@cache
+@remembered
 def open_tokenizer(path: str) -> SpacedTokenizer:
     return PieceTokenizer(path) if path.endswith(".model") else ByteLevelTokenizer(path)
 
@@ -317,8 +316,7 @@ def hash_pairs(tokens: DataFrame, sizes: list[np.ndarray]) -> DataFrame:
     width = len(sizes[1])
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # This worker may have tokenised before; what it remembers only takes memory now.
-        open_tokenizer.cache_clear()
+        forget_remembered()
         seen, fresh = np.empty(0, dtype=np.int64), []
         for part in _runs(batches):
             links = align(part, sizes)
