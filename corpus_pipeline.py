@@ -35,9 +35,11 @@ def _keyed(docs: DataFrame) -> DataFrame:
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that fail the quality rules, null and empty texts among them."""
-    plain = _plainly_named(docs)
-    judged = score_quality(plain, read_table(spark, folder, "labels"))
-    return judged.where("kept").select(*plain.columns).toDF(*docs.columns)
+    keyed = _keyed(_plainly_named(docs))
+    with small_batches(spark):
+        judged = score_quality(keyed.select("doc_id", "text", "_key"), read_table(spark, folder, "labels"), carry=["_key"])
+        good = keep(judged.where("kept").select("_key").distinct(), "good")
+    return keyed.join(good, "_key", "left_semi").drop("_key").toDF(*docs.columns)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

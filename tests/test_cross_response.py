@@ -14,6 +14,7 @@ from tickscope.plans import jobs
 def test_blocks_do_not_matter(spark, data_dir, monkeypatch, size):
     seconds = jobs.materialize(cross.by_second(jobs.events(spark, os.path.join(data_dir, "sf0.001"))))
     whole = {tuple(r) for r in cross.cross_response(seconds).collect()}
+    assert cross.cross_response(seconds).count() == len(whole)
     monkeypatch.setattr(cross, "BLOCK", size)
     assert {tuple(r) for r in cross.cross_response(seconds).collect()} == whole and whole
 

@@ -73,6 +73,8 @@ def cross_response(seconds: DataFrame, *, crash_date: _dt.date | str = "2010-05-
     key = ["session_date", "block", "other_block"]
     moves = seconds.where("direction <> 0").select("session_date", own.alias("block"), every.alias("other_block"), "ticker", "second", "direction")
     prices = seconds.where("price is not null").select("session_date", every.alias("block"), own.alias("other_block"), "ticker", "second", "price")
+    # Both sides come from one table; new column identities keep them apart.
+    moves, prices = (side.select(*(F.col(c).alias(c) for c in side.columns)) for side in (moves, prices))
     names = [f.split()[0] for f in PAIRS.split(", ")]
 
     def compare(left: pa.Table, right: pa.Table) -> pa.Table:
