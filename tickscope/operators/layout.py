@@ -13,7 +13,6 @@ summaries (see :mod:`tickscope.operators.scan`).
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from tickscope.functions.timefn import MICROS_PER_SECOND, floor_micros
 

@@ -18,7 +18,7 @@ from tickscope.functions.timefn import (
     slot_start,
 )
 from tickscope.operators.events import EVENT_VALUE_COLUMNS
-from tickscope.operators.layout import CHUNK, DEFAULT_CHUNK_SECONDS, SESSION_KEYS
+from tickscope.operators.layout import DEFAULT_CHUNK_SECONDS, SESSION_KEYS
 from tickscope.operators.scan import number_rows
 
 
