@@ -130,3 +130,11 @@ def test_alarm_log_shows_the_curves_of_the_first_alarms(spark, scores):
         assert all(len(r.y) == 16 and r.y[0] == 0 for r in own if r.y is not None)
     two_sided = {r.step for r in log if r.model == "two_sided" and r.alarm}
     assert two_sided == {r.step for r in scores.collect() if r.pvalue_score >= 0.95 or r.pvalue_score <= 0.05}
+
+
+def test_curves_are_not_shuffled_once_computed(spark):
+    scored = de.score_steps(_bars(spark, 60, range(0)), k=16, columns=["yhat"])
+    assert scored.columns == ["ticker", "session_date", "step", "fit_step", "yhat", "target_ts", "target_label", "clean"]
+    plan = scored._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.startswith("FlatMapCoGroupsInArrow")
+    assert all(len(r.yhat) == 16 for r in scored.collect())
