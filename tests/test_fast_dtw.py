@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import numpy as np
 import pytest
 
@@ -69,3 +71,16 @@ def test_fast_dtw_bounds_exact_dtw(seed):
 def test_exact_dtw_of_known_pair():
     # |1-1| + |2-2| + |3-2| + |4-3| warps 1,2,3,4 onto 1,2,3 at cost 1.
     assert dk.exact_dtw(np.array([1.0, 2, 3, 4]), np.array([1.0, 2, 3]))[0] == pytest.approx(1.0)
+
+
+def test_fast_warping_is_faster_than_exact_warping():
+    rng = np.random.default_rng(3)
+    x = np.cumsum(rng.normal(size=(256, 1000)), axis=1)
+    y = x * 0.8 + rng.normal(size=x.shape)
+
+    def seconds(warp):
+        start = time.process_time()
+        warp(x, y)
+        return time.process_time() - start
+
+    assert min(seconds(dk.fast_dtw) for _ in range(3)) < 0.7 * seconds(dk.exact_dtw)

@@ -203,24 +203,22 @@ def stability_score(p_score: float, gap: float, weight_test: float = 0.5, weight
     return p_score * weight_test + gap * weight_stability
 
 
-def fit_least_squares_batch(x: np.ndarray, y: np.ndarray, chunk: int = 128) -> np.ndarray:
+def fit_least_squares_batch(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     """:func:`fit_least_squares` for a stack of problems: x (R, k, p), y (R, k) -> (R, p + 1).
 
-    Uses the pseudo-inverse with the same cut-off on small singular values as a
-    least-squares solver (machine epsilon times the larger dimension), so collinear
-    features get the same minimum-norm solution.
+    A QR decomposition of x and y together leaves a triangle of p + 1 columns with the same
+    singular values and solutions. The pseudo-inverse of that small part has the same cut-off
+    on small singular values as a least-squares solver (machine epsilon times the larger
+    dimension), so collinear features get the same minimum-norm solution.
     """
-    r_all, k, p = x.shape
-    out = np.empty((r_all, p + 1))
-    cut = np.finfo("float64").eps * max(k, p)
-    for a in range(0, r_all, chunk):
-        xs, ys = x[a:a + chunk], y[a:a + chunk]
-        xm = xs.mean(axis=1, keepdims=True)
-        ym = ys.mean(axis=1, keepdims=True)
-        coef = np.einsum("rpk,rk->rp", np.linalg.pinv(xs - xm, rcond=cut), ys - ym)
-        out[a:a + chunk, 0] = ym[:, 0] - np.einsum("rp,rp->r", xm[:, 0, :], coef)
-        out[a:a + chunk, 1:] = coef
-    return out
+    r, k, p = x.shape
+    both = np.concatenate([x.swapaxes(1, 2), y[:, None]], axis=1)
+    means = both.mean(axis=2)
+    both -= means[:, :, None]
+    triangle = np.linalg.qr(both.swapaxes(1, 2), mode="r")
+    inverse = np.linalg.pinv(triangle[:, :, :p], rcond=np.finfo("float64").eps * max(k, p))
+    coef = np.einsum("rpk,rk->rp", inverse, triangle[:, :, p])
+    return np.concatenate([means[:, p:] - np.einsum("rp,rp->r", means[:, :p], coef)[:, None], coef], axis=1)
 
 
 def welch_test_batch(a: np.ndarray, b: np.ndarray):
@@ -239,11 +237,11 @@ def rank_sum_test_batch(a: np.ndarray, b: np.ndarray):
     """Row-wise :func:`rank_sum_test`, from pair counts: the rank sum of a with midranks is
     n(n + 1)/2 plus the number of (a, b) pairs with a above b, ties counting one half."""
     na, nb = a.shape[1], b.shape[1]
-    bs = np.sort(b, axis=1)
+    a, b = np.sort(a, axis=1), np.sort(b, axis=1)  # looking up in order is faster
     u = np.empty(a.shape[0])
     for r in range(a.shape[0]):
-        below = np.searchsorted(bs[r], a[r], "left")
-        upto = np.searchsorted(bs[r], a[r], "right")
+        below = np.searchsorted(b[r], a[r], "left")
+        upto = np.searchsorted(b[r], a[r], "right")
         u[r] = below.sum() + 0.5 * (upto - below).sum()
     s = u + na * (na + 1) / 2.0
     z = (s - na * (na + nb + 1) / 2.0) / math.sqrt(na * nb * (na + nb + 1) / 12.0)
@@ -265,91 +263,82 @@ def stability_gap_batch(pred: np.ndarray, true: np.ndarray) -> np.ndarray:
 
 # Dynamic time warping --------------------------------------------------------------------
 
-def _segmented_prefix_min(v: np.ndarray, start_of: np.ndarray, pos: np.ndarray, widest: int) -> np.ndarray:
-    """Running minimum inside each segment of a flat array (log-step scan)."""
-    d = 1
-    while d < widest:
-        ok = pos - d >= start_of
-        shifted = np.full_like(v, np.inf)
-        shifted[d:] = v[:-d]
-        v = np.minimum(v, np.where(ok, shifted, np.inf))
-        d *= 2
-    return v
-
-
 def _band_dtw(x: np.ndarray, y: np.ndarray, lo: np.ndarray, hi: np.ndarray, want_path: bool):
     """Constrained DTW of a batch of series pairs, row i limited to columns lo..hi.
 
-    x: (B, n), y: (B, m), lo/hi: (B, n) inclusive column bounds. Cost is |x_i - y_j|.
-    Returns the distances (B,) and, if asked, the warping paths as (B, L, 2) arrays padded
-    with -1. Rows are processed in order; each row of the whole batch is one flat array
-    of the pairs' bands, so work follows the bands' real sizes. Inside a row the
-    left-neighbour recurrence is a segmented running minimum.
+    x: (B, n), y: (B, m), lo/hi: (B, n) inclusive column bounds that never fall. Cost is
+    |x_i - y_j|. Returns the distances (B,) and, if asked, the first and last column (B, n)
+    of each row on the best path. Cells are filled diagonal by diagonal, where a band is
+    narrow even if its path runs along a row. Of each pair only the few rows and columns
+    that meet the current diagonal are held: row i and column j in the places i and -j
+    modulo the largest number of them, so none is moved until it leaves the band.
     """
-    bsz, n = x.shape
-    m = y.shape[1]
-    rows = np.arange(bsz)
-    widths = (hi - lo + 1).astype(np.int64)
-    row_len = widths.sum(axis=0)
-    row_base = np.concatenate([[0], np.cumsum(row_len)])
-    seg_starts = np.zeros((n, bsz), dtype=np.int64)
-    moves = np.zeros(int(row_base[-1]), dtype=np.int8) if want_path else None
-    prev = prev_lo = prev_w = prev_start = None
-    with np.errstate(invalid="ignore"):
-        for i in range(n):
-            w = widths[:, i]
-            start = np.concatenate([[0], np.cumsum(w)[:-1]])
-            seg_starts[i] = start
-            owner = np.repeat(rows, w)
-            pos = np.arange(int(w.sum()))
-            j = lo[owner, i] + (pos - start[owner])
-            inside = j < m
-            cost = np.where(inside, np.abs(x[owner, i] - y[owner, np.minimum(j, m - 1)]), 0.0)
-            if prev is None:
-                up = np.full(len(pos), np.inf)
-                diag = np.where(j == 0, 0.0, np.inf)
-            else:
-                off = j - prev_lo[owner]
-                pw = prev_w[owner]
-                base = prev_start[owner]
-                up = np.where((off >= 0) & (off < pw), prev[np.clip(base + off, 0, len(prev) - 1)], np.inf)
-                od = off - 1
-                diag = np.where((od >= 0) & (od < pw), prev[np.clip(base + od, 0, len(prev) - 1)], np.inf)
-            best_in = np.minimum(up, diag)
-            total = np.cumsum(cost)
-            seg_first = start[owner]
-            csum = total - (total[seg_first] - cost[seg_first])
-            run = _segmented_prefix_min(best_in - (csum - cost), seg_first, pos, int(w.max()))
-            cur = np.where(inside, csum + run, np.inf)
-            if want_path:
-                left = np.full(len(pos), np.inf)
-                left[1:] = cur[:-1]
-                left = np.where(pos > seg_first, left, np.inf)
-                # On equal costs prefer up, then left, then the diagonal, as common FastDTW code does.
-                moves[row_base[i]:row_base[i + 1]] = np.where((up <= left) & (up <= diag), 2,
-                                                              np.where(left <= diag, 1, 0))
-            prev, prev_lo, prev_w, prev_start = cur, lo[:, i], w, start
-    last = (m - 1) - lo[:, n - 1]
-    dist = prev[prev_start + np.clip(last, 0, prev_w - 1)]
-    if not want_path:
-        return dist, None
-    paths = np.full((bsz, n + m, 2), -1, dtype=np.int64)
-    ci = np.full(bsz, n - 1)
-    cj = np.full(bsz, m - 1)
-    alive = np.ones(bsz, dtype=bool)
-    for step in range(n + m):
-        paths[alive, step, 0] = ci[alive]
-        paths[alive, step, 1] = cj[alive]
-        alive &= ~((ci == 0) & (cj == 0))
-        if not alive.any():
-            break
-        k = row_base[ci] + seg_starts[ci, rows] + np.clip(cj - lo[rows, ci], 0, widths[rows, ci] - 1)
-        mv = moves[k]
-        # 0 diagonal, 1 left, 2 up; on a border only one move is possible.
-        mv = np.where(ci == 0, 1, np.where(cj == 0, 2, mv))
-        ci = np.where(alive & (mv != 1), ci - 1, ci)
-        cj = np.where(alive & (mv != 2), cj - 1, cj)
-    return dist, paths
+    (b, n), m = x.shape, y.shape[1]
+    diagonals = n + m - 1
+    pairs, rows, columns = np.arange(b), np.arange(n), np.arange(m)
+    enters, leaves = rows + lo, rows + hi + 1
+    # The first row of each column: row i brings the columns after those of row i - 1.
+    first_row = np.repeat(np.tile(rows, b), np.diff(hi, axis=1, prepend=-1).ravel()).reshape(b, m)
+    w = int((rows - _passed(leaves, enters)).max()) + 2
+    # What changes on each diagonal: rows that enter or leave (infinitely far) and columns that enter.
+    when = np.concatenate([enters, leaves, first_row + columns], axis=1).astype(np.uint16 if diagonals < 1 << 16 else np.int64)
+    order = np.argsort(when.ravel(), kind="stable")
+    place = np.concatenate([rows % w, rows % w, w + -columns % w]) * b + pairs[:, None]
+    place = place.ravel()[order]
+    value = np.concatenate([x, np.full((b, n), np.inf), y], axis=1).ravel()[order]
+    cut = np.concatenate([[0], np.cumsum(np.bincount(when.ravel(), minlength=diagonals))]).tolist()
+    now_held = np.full((2 * w, b), np.inf)
+    now_held[w:] = 0
+    flat, xs, ys = now_held.ravel(), now_held[:w], now_held[w:]
+    # Layer d + 2 holds diagonal d; its first line repeats the last, so that the row above is one line up.
+    layers = diagonals + 2 if want_path else 3
+    total = np.full((layers, w + 1, b), np.inf)
+    total[0, 0] = 0
+    gap, best = np.empty((2, w, b))
+    for d in range(diagonals):
+        flat[place[cut[d]:cut[d + 1]]] = value[cut[d]:cut[d + 1]]
+        turn = -d % w
+        np.subtract(xs[:w - turn], ys[turn:], out=gap[:w - turn])
+        if turn:
+            np.subtract(xs[w - turn:], ys[:turn], out=gap[w - turn:])
+        np.abs(gap, out=gap)
+        before, last, now = total[d % layers], total[(d + 1) % layers], total[(d + 2) % layers]
+        np.minimum(last[:-1], last[1:], out=best)
+        np.minimum(best, before[:-1], out=best)
+        np.add(gap, best, out=now[1:])
+        now[0] = now[w]
+    distance = total[(diagonals + 1) % layers, 1 + (n - 1) % w].copy()
+    return distance, _path_columns(total, n, m) if want_path else None
+
+
+def _passed(leaves: np.ndarray, enters: np.ndarray) -> np.ndarray:
+    """Per pair and row, how many rows have left the band when it enters."""
+    b, n = leaves.shape
+    far = np.arange(b)[:, None] * (int(leaves.max()) + 1)
+    return np.searchsorted((leaves + far).ravel(), (enters + far).ravel(), "right").reshape(b, n) - np.arange(b)[:, None] * n
+
+
+def _path_columns(total: np.ndarray, n: int, m: int) -> tuple[np.ndarray, np.ndarray]:
+    """First and last column of each row on the best paths through the layers of _band_dtw."""
+    _, lines, b = total.shape
+    pairs, flat = np.arange(b), total.ravel()
+    place = np.arange(n) % (lines - 1) * b
+    i, j = np.full(b, n - 1), np.full(b, m - 1)
+    path = [(i, j)]
+    while (i + j).any() and len(path) < n + m:
+        at = (i + j + 1) * (lines * b) + place[i] + pairs
+        up, left, diagonal = flat[at], flat[at + b], flat[at - lines * b]
+        # On equal costs prefer up, then left, then the diagonal, as common FastDTW code does.
+        goes_up = (up <= left) & (up <= diagonal)
+        goes_left = ~goes_up & (left <= diagonal)
+        i, j = np.maximum(i - ~goes_left, 0), np.maximum(j - ~goes_up, 0)
+        path.append((i, j))
+    i, j = (np.array(c) for c in zip(*path))
+    turns, edge = i[1:] != i[:-1], np.ones((1, b), dtype=bool)
+    bounds = np.empty((2, b, n), dtype=np.int64)
+    for found, at in zip(bounds, (np.concatenate([turns, edge]), np.concatenate([edge, turns]))):
+        found[np.nonzero(at)[1], i[at]] = j[at]
+    return bounds[0], bounds[1]
 
 
 def _coarsen(x: np.ndarray) -> np.ndarray:
@@ -357,37 +346,31 @@ def _coarsen(x: np.ndarray) -> np.ndarray:
     return (x[:, 0:2 * half:2] + x[:, 1:2 * half:2]) / 2.0
 
 
-def _project(paths: np.ndarray, n: int, m: int, radius: int) -> tuple[np.ndarray, np.ndarray]:
-    """Column bounds per row at double resolution around low-resolution paths."""
-    bsz = paths.shape[0]
-    lo = np.full((bsz, n), m, dtype=np.int64)
-    hi = np.full((bsz, n), -1, dtype=np.int64)
-    b_idx, p_idx = np.nonzero(paths[:, :, 0] >= 0)
-    pi = paths[b_idx, p_idx, 0]
-    pj = paths[b_idx, p_idx, 1]
-    for da in range(-radius, radius + 1):
-        for half in (0, 1):
-            rows = 2 * (pi + da) + half
-            ok = (rows >= 0) & (rows < n)
-            jlo = np.clip(2 * (pj - radius), 0, m - 1)
-            jhi = np.clip(2 * (pj + radius) + 1, 0, m - 1)
-            np.minimum.at(lo, (b_idx[ok], rows[ok]), jlo[ok])
-            np.maximum.at(hi, (b_idx[ok], rows[ok]), jhi[ok])
-    # Rows no path reached inherit their neighbours' bounds, keeping the band connected.
-    for r in range(n):
-        miss = hi[:, r] < 0
-        if miss.any():
-            src = r - 1 if r > 0 else r + 1
-            lo[miss, r], hi[miss, r] = lo[miss, src], hi[miss, src]
-    lo[:, -1] = np.minimum(lo[:, -1], m - 1)
-    hi[:, -1] = m - 1
-    hi[:, 0] = np.maximum(hi[:, 0], 0)
-    lo[:, 0] = 0
+def _project(first: np.ndarray, last: np.ndarray, n: int, m: int, radius: int) -> tuple[np.ndarray, np.ndarray]:
+    """Column bounds per row at double resolution around low-resolution paths.
+
+    Paths never turn back, so the lowest coarse row near a row gives its first column and
+    the highest its last.
+    """
+    near, end = np.arange(n) // 2, first.shape[1] - 1
+    lo = np.clip(2 * (first[:, np.clip(near - radius, 0, end)] - radius), 0, m - 1)
+    hi = np.clip(2 * (last[:, np.clip(near + radius, 0, end)] + radius) + 1, 0, m - 1)
+    lo[:, 0], hi[:, -1] = 0, m - 1
     return lo, hi
 
 
-def fast_dtw(x: np.ndarray, y: np.ndarray, radius: int = 1, want_path: bool = False):
-    """FastDTW distances of a batch of equal-length series pairs (rows of x and y).
+def _fast_dtw(x: np.ndarray, y: np.ndarray, radius: int, want_path: bool):
+    n, m = x.shape[1], y.shape[1]
+    if n < radius + 2 or m < radius + 2:
+        lo = np.zeros(x.shape, dtype=np.int64)
+        return _band_dtw(x, y, lo, lo + m - 1, want_path)
+    _, path = _fast_dtw(_coarsen(x), _coarsen(y), radius, True)
+    return _band_dtw(x, y, *_project(*path, n, m, radius), want_path)
+
+
+def fast_dtw(x: np.ndarray, y: np.ndarray, radius: int = 1, want_path: bool = False, pairs: int = 512):
+    """FastDTW distances of a batch of series pairs (rows of x and y), ``pairs`` at a time, and,
+    if asked, the first and last column of each row on their paths.
 
     Coarsen both series by averaging neighbours, warp the coarse pair recursively,
     project the coarse path to the finer resolution, widen it by ``radius`` cells and run
@@ -395,14 +378,9 @@ def fast_dtw(x: np.ndarray, y: np.ndarray, radius: int = 1, want_path: bool = Fa
     """
     x = np.atleast_2d(np.asarray(x, dtype="float64"))
     y = np.atleast_2d(np.asarray(y, dtype="float64"))
-    n, m = x.shape[1], y.shape[1]
-    if n < radius + 2 or m < radius + 2:
-        lo = np.zeros((x.shape[0], n), dtype=np.int64)
-        hi = np.full((x.shape[0], n), m - 1, dtype=np.int64)
-        return _band_dtw(x, y, lo, hi, want_path)
-    _, coarse = fast_dtw(_coarsen(x), _coarsen(y), radius, want_path=True)
-    lo, hi = _project(coarse, n, m, radius)
-    return _band_dtw(x, y, lo, hi, want_path)
+    parts = [_fast_dtw(x[a:a + pairs], y[a:a + pairs], radius, want_path) for a in range(0, max(len(x), 1), pairs)]
+    distances, paths = zip(*parts)
+    return np.concatenate(distances), tuple(map(np.concatenate, zip(*paths))) if want_path else None
 
 
 def exact_dtw(x: np.ndarray, y: np.ndarray, bound: np.ndarray | None = None, rows: int = 64) -> np.ndarray:
