@@ -43,6 +43,15 @@ def test_merge_shuffles_once_on_session_chunks(spark, data_dir):
     assert re.search(r"hashpartitioning\(ticker#\d+, session_date#\d+, chunk#\d+L?", exchanges[0])
 
 
+def test_large_tables_are_merged_in_more_tasks(spark, data_dir, monkeypatch):
+    folder = os.path.join(data_dir, "sf0.001")
+    before = sorted(jobs.distinct_groups(spark, folder).collect())
+    lines = read_trades(spark, folder).count() + read_quotes(spark, folder).count()
+    monkeypatch.setattr(ev, "LINES_PER_TASK", lines // 50)
+    assert _events(spark, data_dir).rdd.getNumPartitions() >= 50
+    assert sorted(jobs.distinct_groups(spark, folder).collect()) == before
+
+
 def test_summary_statistics_scan_each_table_once(spark, data_dir):
     counts = pf.value_counts(_events(spark, data_dir))
     assert _plan(counts).count("FileScan parquet") == 2
