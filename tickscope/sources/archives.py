@@ -32,6 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tickscope.operators.layout import compute_partitions
 from tickscope.sources.catalog import tick_file_catalog
 from tickscope.sources.store import _fs
 
@@ -260,7 +261,9 @@ def read_tick_archives(
     catalog = tick_file_catalog(manifest.drop("archive_path", "data_offset"), start, end)
     members = catalog.join(manifest.select("archive", "member", "archive_path", "data_offset"),
                            ["archive", "member"], "inner")
-    members = members.repartition("archive", "member").select(
+    # An explicit number of tasks: a member's row is small, whatever its file holds, so adaptive
+    # execution would read all files in one task.
+    members = members.repartition(compute_partitions(spark), "archive", "member").select(
         "kind", "ticker", "file", "archive_path", "data_offset", "member_size"
     )
     return members.mapInArrow(_line_rows, LINE_SCHEMA)
