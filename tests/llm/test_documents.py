@@ -9,6 +9,7 @@ import zlib
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tickscope.llm.byte_repeats import remove_byte_repeats
 from tickscope.llm.class_model import score_texts
@@ -203,6 +204,18 @@ def test_quality_verdict_holds_at_any_corpus_size(spark, size):
         assert sum(k == bool(quality) for k in judged) > 0.95 * len(judged)
 
 
+def test_quality_learns_from_every_trusted_document(spark):
+    # Made-up texts, each of words of its own, so that only a document itself teaches its wording.
+    text = F.array_join(F.transform(F.sequence(F.lit(0), F.lit(11)), lambda k: F.concat(F.lit("w"), F.hex("doc_id"), F.lit("x"), k.cast("string"))), " ")
+    docs = spark.range(30_000).withColumnRenamed("id", "doc_id").withColumn("text", text)
+    labels = docs.where("doc_id < 27000").select("doc_id", F.lit(1).alias("quality"))
+    learned = F.expr("doc_id < 27000 and crc32(cast(cast(doc_id as string) as binary)) % 5 != 0")
+    scores = score_quality(docs, labels, carry=["doc_id"]).groupBy(learned.alias("learned")).agg(
+        F.min("quality_score"), F.max("quality_score")).collect()
+    (_, lowest, _), (_, _, highest) = sorted(scores, reverse=True)
+    assert lowest > highest
+
+
 def test_toxicity_of_held_out_texts(spark):
     # "grumblefoo" stands in for an insult in these made-up texts.
     rng = random.Random(1)
